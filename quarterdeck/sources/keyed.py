@@ -1,0 +1,83 @@
+"""A persistent keyed table that batches are merged into, with a commit log for restarts.
+
+Merging keeps, per key, the first row under a total order (for example the latest filing), so
+merging is associative, commutative and idempotent: re-merging a batch changes nothing and the
+final table does not depend on batch boundaries or arrival order. Each merge writes the new
+content completely and switches it in (see :class:`~quarterdeck.sources.storage.Table`), then
+records the batch in the commit log, so a restart resumes after the last committed batch.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from quarterdeck.operators.ordering import keep_first
+from quarterdeck.sources.storage import Table
+
+
+class KeyedTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[Column],
+        schema: T.StructType,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.order = list(order)
+        self.schema = schema
+        self.data = Table(spark, f"{self.path}/data", schema)
+        self.quarantine = Table(spark, f"{self.path}/quarantine")
+        self._log = f"{self.path}/_commits"
+
+    def read(self) -> DataFrame:
+        if not self.data.exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.data.read()
+
+    def _marker(self, batch_id: str) -> str:
+        return f"{self._log}/{batch_id}.json"
+
+    def is_committed(self, batch_id: str) -> bool:
+        return self.data.fs.exists(self._marker(batch_id))
+
+    def last_committed(self) -> str | None:
+        names = [n for n in self._log_entries()]
+        return max(names) if names else None
+
+    def _log_entries(self) -> list[str]:
+        fs = self.data.fs
+        p = fs._p(self._log)
+        if not fs._fs.exists(p):
+            return []
+        return [s.getPath().getName()[: -len(".json")] for s in fs._fs.listStatus(p) if s.getPath().getName().endswith(".json")]
+
+    def merge(self, batch: DataFrame, batch_id: str, unkeyed: DataFrame | None = None) -> bool:
+        """Merge ``batch`` (already restricted to keyed rows) as batch ``batch_id``.
+
+        Returns False when that batch was already committed. Rows in ``unkeyed`` are appended
+        to the quarantine table once per batch.
+        """
+        if self.is_committed(batch_id):
+            return False
+        current = self.read()
+        incoming = batch.select(*self.schema.fieldNames())
+        merged = keep_first(current.unionByName(incoming), self.keys, self.order)
+        staged = self.data.stage(merged)
+        q_staged = self.quarantine.stage(unkeyed) if unkeyed is not None else None
+        self.data.commit(staged)
+        if q_staged is not None:
+            if self.quarantine.exists():
+                # Append the staged rows as a further segment of the quarantine table.
+                self.quarantine.append(self.spark.read.parquet(q_staged))
+            else:
+                self.quarantine.commit(q_staged)
+        self.data.fs.write_text(self._marker(batch_id), json.dumps({"batch": batch_id}))
+        return True
