@@ -23,9 +23,13 @@ def fits_amount(col: Column | str, int_digits: int) -> Column:
 
 
 def exact_ratio(num: Column | str, den: Column | str) -> Column:
-    """``num / den`` as a double, divided in decimal first; NULL when den is NULL or 0."""
+    """``num / den`` as a double; NULL when den is NULL or 0.
+
+    Operands are computed exactly in decimal and divided as doubles: Spark's decimal division
+    of wide sums would keep only six decimal places.
+    """
     n, d = _c(num), _c(den)
-    return F.when(d != 0, (n / d).cast("double"))
+    return F.when(d != 0, n.cast("double") / d.cast("double"))
 
 
 def growth(current: Column | str, previous: Column | str) -> Column:
@@ -34,4 +38,4 @@ def growth(current: Column | str, previous: Column | str) -> Column:
     The absolute value keeps the sign meaningful across losses: a move from -10 to 5 is 1.5.
     """
     a, b = _c(current), _c(previous)
-    return F.when(b != 0, ((a - b) / F.abs(b)).cast("double"))
+    return F.when(b != 0, (a - b).cast("double") / F.abs(b).cast("double"))

@@ -116,7 +116,7 @@ def missing_market_data(spark: SparkSession, source_dir: str) -> DataFrame:
     g = gold_from_source(spark, source_dir)
     reports = g.fact_results.where(F.col("fiscal_period").isNotNull())
     priced = g.fact_stockprice.where(F.col("fiscal_period").isNotNull()).select("company_id")
-    return reports.join(priced, "company_id", "left_anti")
+    return reports.join(priced, "company_id", "left_anti").select(*g.fact_results.columns)
 
 
 def missing_market_data_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,4 +124,4 @@ def missing_market_data_by_quarter(spark: SparkSession, source_dir: str) -> Data
     g = gold_from_source(spark, source_dir)
     reports = g.fact_results.where(F.col("fiscal_period").isNotNull())
     priced = g.fact_stockprice.where(F.col("fiscal_period").isNotNull()).select("company_id", "fiscal_period")
-    return reports.join(priced, ["company_id", "fiscal_period"], "left_anti")
+    return reports.join(priced, ["company_id", "fiscal_period"], "left_anti").select(*g.fact_results.columns)
