@@ -101,9 +101,10 @@ def conform_reports(df: DataFrame, fill_revenue: bool = False) -> DataFrame:
         checks.append((m, ~ok))
         rounded[m] = F.when(ok, r).cast(S.AMOUNT)
     reasons = _reasons(checks)
-    return df.withColumns(rounded).withColumns(
-        {"reasons": reasons, "rejected": reasons.isNotNull()}
-    )
+    # One projection over the input columns: the checks must see the amounts before rounding
+    # replaces them.
+    out = [rounded[c].alias(c) if c in rounded else F.col(c) for c in df.columns]
+    return df.select(*out, reasons.alias("reasons"), reasons.isNotNull().alias("rejected"))
 
 
 def silver_report_rows(raw: DataFrame) -> DataFrame:

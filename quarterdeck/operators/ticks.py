@@ -18,17 +18,24 @@ from quarterdeck.functions.dates import close_time, utc_date
 TRADE_FIELDS = ["company_id", "traded_at", "price", "volume", "venue"]
 
 
+def first_known(col: str, order: str = "received_at"):
+    """The value of ``col`` from the earliest row (by ``order``) where it is not NULL."""
+    return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order)))
+
+
 def unique_trades(ticks: DataFrame) -> DataFrame:
-    """One row per tick_id: the trade as first received, plus its earliest ``received_at``.
+    """One row per tick_id with its earliest ``received_at`` and number of copies.
 
-    Copies of a trade share all trade fields, so taking them from the earliest delivery is
-    only a deterministic choice among equal values.
+    Copies of a trade may differ only in which fields a delivery left NULL, so each field is
+    taken from the earliest copy that has it.
     """
-    first = F.min_by(F.struct(*TRADE_FIELDS), "received_at")
     return (
         ticks.groupBy("tick_id")
-        .agg(first.alias("_t"), F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
-        .select("tick_id", *[F.col(f"_t.{f}").alias(f) for f in TRADE_FIELDS], "received_at", "copies")
+        .agg(
+            *[first_known(f).alias(f) for f in TRADE_FIELDS],
+            F.min("received_at").alias("received_at"),
+            F.count(F.lit(1)).alias("copies"),
+        )
         .withColumn("session_date", utc_date("traded_at"))
     )
 

@@ -229,7 +229,7 @@ fact_stockprice AS (
     c.company_id, p.fiscal_period, p.stock_price_open, p.stock_price_min, p.stock_price_max, p.stock_price_close
   FROM silver_companies c LEFT JOIN silver_prices p ON p.company_id = c.company_id)"""
 
-# Unique trades.
+# Unique trades: each field from the earliest copy that has it (arg_min skips NULL values).
 UNIQUE_TRADES = """
 unique_trades AS (
   SELECT tick_id, arg_min(company_id, received_at) AS company_id, arg_min(traded_at, received_at) AS traded_at,
@@ -471,3 +471,26 @@ def reference_sql() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
     return dict(sorted(out.items()))
+
+# Streaming jobs: their final results restated as batch queries over the whole feed.
+STREAM_DAILY_BARS_SQL = _q(UNIQUE_TRADES, """
+SELECT company_id, session_date,
+  arg_min(price, (traded_at, tick_id)) AS open, max(price) AS high, min(price) AS low,
+  arg_max(price, (traded_at, tick_id)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades
+FROM unique_trades
+WHERE price > 0 AND received_at < CAST(session_date AS TIMESTAMP) + INTERVAL 26 HOUR
+GROUP BY ALL
+""")
+STREAM_REPORT_UPSERTS_SQL = UPSERT_REPORT_RESTATEMENTS_SQL
+STREAM_QUOTE_UPSERTS_SQL = UPSERT_DAILY_QUOTES_SQL
+STREAM_TICK_QUALITY_SQL = _q(SILVER_COMPANIES, """
+, per_trade AS (
+  SELECT tick_id, CAST(traded_at AS DATE) AS session_date, count(*) AS n, count(price) = 0 AS null_price,
+    count(volume) = 0 AS null_volume, min(received_at) AS first_received, arg_min(company_id, received_at) AS company_id
+  FROM quote_ticks GROUP BY ALL)
+SELECT session_date, sum(n) AS n_rows, count(*) AS trades, sum(n) - count(*) AS duplicate_rows,
+  count(*) FILTER (WHERE null_price) AS null_price, count(*) FILTER (WHERE null_volume) AS null_volume,
+  count(*) FILTER (WHERE first_received >= CAST(session_date AS TIMESTAMP) + INTERVAL 26 HOUR) AS late_trades,
+  count(*) FILTER (WHERE company_id IS NULL OR company_id NOT IN (SELECT company_id FROM silver_companies)) AS unknown_company
+FROM per_trade GROUP BY session_date
+""").replace("\n, per_trade", ", per_trade")

@@ -18,21 +18,27 @@ from quarterdeck.plans.raw import raw_tables
 from quarterdeck.session import warehouse_root
 from quarterdeck.sources.keyed import KeyedTable
 
-REPORT_ORDER: list[Column] = [
-    desc("filed_at"), *[desc(m) for m in S.MEASURES], asc("fiscal_period"), asc("currency"), asc("unit")
-]
-QUOTE_ORDER: list[Column] = [
-    desc("delivered_at"), desc("stock_price_close"), desc("stock_price_open"), desc("stock_price_min"),
-    desc("stock_price_max"), asc("feed"),
-]
+def report_order() -> list[Column]:
+    """Which filing a key keeps: the latest, then the greatest amounts, then the smallest label,
+    currency and unit."""
+    return [desc("filed_at"), *[desc(m) for m in S.MEASURES], asc("fiscal_period"), asc("currency"), asc("unit")]
+
+
+def quote_order() -> list[Column]:
+    """Which delivery a key keeps: the latest, then the greatest close, open, min and max, then
+    the smallest feed."""
+    return [
+        desc("delivered_at"), desc("stock_price_close"), desc("stock_price_open"), desc("stock_price_min"),
+        desc("stock_price_max"), asc("feed"),
+    ]
 
 
 def report_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["company_id", "fiscal_eoq"], REPORT_ORDER, S.REPORT_FILINGS)
+    return KeyedTable(spark, path, ["company_id", "fiscal_eoq"], report_order(), S.REPORT_FILINGS)
 
 
 def quote_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["company_id", "session_date"], QUOTE_ORDER, S.DAILY_QUOTES)
+    return KeyedTable(spark, path, ["company_id", "session_date"], quote_order(), S.DAILY_QUOTES)
 
 
 def keyed_reports(filings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -99,7 +99,9 @@ class DailyBarsSink:
         bars.select(*BAR_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.out}/bars/batch=flush")
 
     def bars(self) -> DataFrame:
-        return self.spark.read.schema(BAR_SCHEMA).parquet(f"{self.out}/bars") if self.fs.exists(f"{self.out}/bars") else self.spark.createDataFrame([], BAR_SCHEMA)
+        if not self.fs.exists(f"{self.out}/bars"):
+            return self.spark.createDataFrame([], BAR_SCHEMA)
+        return self.spark.read.parquet(f"{self.out}/bars").select(*BAR_SCHEMA.fieldNames())
 
     def late(self) -> DataFrame:
         return read_batches(self.spark, f"{self.out}/late", LATE_SCHEMA)

@@ -26,8 +26,8 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("tick_id", T.LongType()),
     T.StructField("company_id", T.LongType()),
     T.StructField("rows", T.LongType()),
-    T.StructField("null_price", T.BooleanType()),
-    T.StructField("null_volume", T.BooleanType()),
+    T.StructField("has_price", T.BooleanType()),
+    T.StructField("has_volume", T.BooleanType()),
     T.StructField("first_received", T.TimestampType()),
     T.StructField("session_date", T.DateType()),
 ])
@@ -39,11 +39,13 @@ def day_counts(summaries: DataFrame, companies: DataFrame, close_hour: int = 2)
     """Quality counts per day from per-batch trade summaries (several per trade id possible)."""
     per_trade = summaries.groupBy("tick_id", "session_date").agg(
         F.sum("rows").alias("rows"),
-        F.min_by(F.struct("company_id", "null_price", "null_volume"), "first_received").alias("_t"),
+        F.min_by("company_id", F.when(F.col("company_id").isNotNull(), F.col("first_received"))).alias("company_id"),
+        (~F.bool_or("has_price")).alias("null_price"),
+        (~F.bool_or("has_volume")).alias("null_volume"),
         F.min("first_received").alias("first_received"),
     )
     known = companies.select("company_id", F.lit(True).alias("_known"))
-    t = per_trade.select("tick_id", "session_date", "rows", "first_received", "_t.*").join(known, "company_id", "left")
+    t = per_trade.join(known, "company_id", "left")
     late = F.col("first_received") >= close_time("session_date", close_hour)
     return t.groupBy("session_date").agg(
         F.sum("rows").cast("long").alias("n_rows"),
@@ -71,13 +73,12 @@ class TickQualitySink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         summary = batch.withColumn("session_date", utc_date("traded_at")).groupBy("tick_id", "session_date").agg(
+            F.min_by("company_id", F.when(F.col("company_id").isNotNull(), F.col("received_at"))).alias("company_id"),
             F.count(F.lit(1)).alias("rows"),
-            F.min_by(F.struct("company_id", "price", "volume"), "received_at").alias("_t"),
+            (F.count("price") > 0).alias("has_price"),
+            (F.count("volume") > 0).alias("has_volume"),
             F.min("received_at").alias("first_received"),
-        ).select(
-            "tick_id", "_t.company_id", "rows", F.col("_t.price").isNull().alias("null_price"),
-            F.col("_t.volume").isNull().alias("null_volume"), "first_received", "session_date",
-        )
+        ).select(*SUMMARY_SCHEMA.fieldNames())
         summary.write.mode("overwrite").partitionBy("session_date").parquet(batch_dir(f"{self.out}/_trades", batch_id))
         touched = self.spark.read.parquet(batch_dir(f"{self.out}/_trades", batch_id)).select("session_date").distinct()
         days = self._summaries().join(F.broadcast(touched), "session_date", "left_semi")
