@@ -53,8 +53,8 @@ rounded_reports AS (
   FROM dated_reports),
 silver_reports AS (
   SELECT company_id, fiscal_period, fiscal_eoq,
-    CAST(r AS DECIMAL(10,2)) AS revenue_pln_mln, CAST(n AS DECIMAL(10,2)) AS net_income_pln_mln,
-    CAST(e AS DECIMAL(10,2)) AS ebitda_pln_mln, CAST(b AS DECIMAL(10,2)) AS ebit_pln_mln
+    TRY_CAST(r AS DECIMAL(10,2)) AS revenue_pln_mln, TRY_CAST(n AS DECIMAL(10,2)) AS net_income_pln_mln,
+    TRY_CAST(e AS DECIMAL(10,2)) AS ebitda_pln_mln, TRY_CAST(b AS DECIMAL(10,2)) AS ebit_pln_mln
   FROM rounded_reports
   WHERE coalesce(length(fiscal_period), 0) <= 10 AND abs(r) < 100000000
     AND coalesce(abs(n) < 100000000, true) AND coalesce(abs(e) < 100000000, true)
@@ -109,21 +109,21 @@ standardized AS (
   SELECT company_id, fiscal_period, fiscal_eoq, filed_at,
     (_exp IS NULL OR _rate IS NULL) AS flagged,
     CASE WHEN _exp IS NOT NULL AND _rate IS NOT NULL THEN CAST(
-      CASE _exp WHEN 0 THEN round(revenue_pln_mln * _rate, 6)
-                WHEN 3 THEN round(revenue_pln_mln * _rate, 3) / 1000
-                ELSE round(revenue_pln_mln * _rate, 0) / 1000000 END AS DECIMAL(18,6)) END AS revenue,
+      CASE _exp WHEN 0 THEN round(CAST(revenue_pln_mln AS DECIMAL(30,6)) * _rate, 6)
+                WHEN 3 THEN CAST(round(CAST(revenue_pln_mln AS DECIMAL(30,6)) * _rate, 3) AS DECIMAL(30,3)) * CAST(0.001 AS DECIMAL(4,3))
+                ELSE CAST(round(CAST(revenue_pln_mln AS DECIMAL(30,6)) * _rate, 0) AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) END AS DECIMAL(18,6)) END AS revenue,
     CASE WHEN _exp IS NOT NULL AND _rate IS NOT NULL THEN CAST(
-      CASE _exp WHEN 0 THEN round(net_income_pln_mln * _rate, 6)
-                WHEN 3 THEN round(net_income_pln_mln * _rate, 3) / 1000
-                ELSE round(net_income_pln_mln * _rate, 0) / 1000000 END AS DECIMAL(18,6)) END AS net_income,
+      CASE _exp WHEN 0 THEN round(CAST(net_income_pln_mln AS DECIMAL(30,6)) * _rate, 6)
+                WHEN 3 THEN CAST(round(CAST(net_income_pln_mln AS DECIMAL(30,6)) * _rate, 3) AS DECIMAL(30,3)) * CAST(0.001 AS DECIMAL(4,3))
+                ELSE CAST(round(CAST(net_income_pln_mln AS DECIMAL(30,6)) * _rate, 0) AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) END AS DECIMAL(18,6)) END AS net_income,
     CASE WHEN _exp IS NOT NULL AND _rate IS NOT NULL THEN CAST(
-      CASE _exp WHEN 0 THEN round(ebitda_pln_mln * _rate, 6)
-                WHEN 3 THEN round(ebitda_pln_mln * _rate, 3) / 1000
-                ELSE round(ebitda_pln_mln * _rate, 0) / 1000000 END AS DECIMAL(18,6)) END AS ebitda,
+      CASE _exp WHEN 0 THEN round(CAST(ebitda_pln_mln AS DECIMAL(30,6)) * _rate, 6)
+                WHEN 3 THEN CAST(round(CAST(ebitda_pln_mln AS DECIMAL(30,6)) * _rate, 3) AS DECIMAL(30,3)) * CAST(0.001 AS DECIMAL(4,3))
+                ELSE CAST(round(CAST(ebitda_pln_mln AS DECIMAL(30,6)) * _rate, 0) AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) END AS DECIMAL(18,6)) END AS ebitda,
     CASE WHEN _exp IS NOT NULL AND _rate IS NOT NULL THEN CAST(
-      CASE _exp WHEN 0 THEN round(ebit_pln_mln * _rate, 6)
-                WHEN 3 THEN round(ebit_pln_mln * _rate, 3) / 1000
-                ELSE round(ebit_pln_mln * _rate, 0) / 1000000 END AS DECIMAL(18,6)) END AS ebit
+      CASE _exp WHEN 0 THEN round(CAST(ebit_pln_mln AS DECIMAL(30,6)) * _rate, 6)
+                WHEN 3 THEN CAST(round(CAST(ebit_pln_mln AS DECIMAL(30,6)) * _rate, 3) AS DECIMAL(30,3)) * CAST(0.001 AS DECIMAL(4,3))
+                ELSE CAST(round(CAST(ebit_pln_mln AS DECIMAL(30,6)) * _rate, 0) AS DECIMAL(30,0)) * CAST(0.000001 AS DECIMAL(7,6)) END AS DECIMAL(18,6)) END AS ebit
   FROM std_inputs)"""
 
 # The analytic base: latest standardized filing per known company and quarter.
