@@ -22,6 +22,7 @@ from quarterdeck.functions.dates import quarter_end_from_index, quarter_end_from
 from quarterdeck.functions.numeric import exact_ratio, growth, round_half_up
 from quarterdeck.functions.text import trim_spaces
 from quarterdeck.operators.ordering import asc, desc, keep_first
+from quarterdeck.operators.ranking import percent_ranks
 
 CLEAN_MEASURES = ["revenue", "net_income", "ebitda", "ebit"]
 AMOUNT2 = T.DecimalType(18, 2)
@@ -194,51 +195,64 @@ def ttm_financials(clean: DataFrame) -> DataFrame:
     )
 
 
-def shares_at_quarter_end(clean: DataFrame, shares: DataFrame) -> DataFrame:
+def shares_at_quarter_end(clean: DataFrame, shares: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Shares outstanding in force at each quarter end: an as-of lookup.
 
     Share changes and report rows are merged into one timeline per company and the last known
     count is carried forward, so no pairs of rows are ever formed. On one effective date the
-    largest count wins; NULL counts are ignored.
+    largest count wins; NULL counts are ignored. ``keep`` names clean columns to carry along.
     """
+    keep = list(keep)
+    types = dict(clean.dtypes)
     changes = (
         shares.where(F.col("shares_mln").isNotNull())
         .groupBy("company_id", "effective_date")
         .agg(F.max("shares_mln").alias("shares_mln"))
-        .select("company_id", F.col("effective_date").alias("_d"), F.lit(0).alias("_kind"), "shares_mln")
+        .select(
+            "company_id", F.col("effective_date").alias("_d"), F.lit(0).alias("_kind"), "shares_mln",
+            *[F.lit(None).cast(types[c]).alias(c) for c in keep],
+        )
     )
     rows = clean.select(
-        "company_id", F.col("fiscal_eoq").alias("_d"), F.lit(1).alias("_kind"), F.lit(None).cast(AMOUNT6).alias("shares_mln")
+        "company_id", F.col("fiscal_eoq").alias("_d"), F.lit(1).alias("_kind"), F.lit(None).cast(AMOUNT6).alias("shares_mln"),
+        *keep,
     )
     w = Window.partitionBy("company_id").orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     timeline = changes.unionByName(rows).withColumn("_in_force", F.last("shares_mln", ignorenulls=True).over(w))
     return timeline.where(F.col("_kind") == 1).select(
-        "company_id", F.col("_d").alias("fiscal_eoq"), F.col("_in_force").cast(AMOUNT6).alias("shares_mln")
+        "company_id", F.col("_d").alias("fiscal_eoq"), *keep, F.col("_in_force").cast(AMOUNT6).alias("shares_mln")
     )
 
 
 def eps_trend(clean: DataFrame, shares: DataFrame) -> DataFrame:
     """EPS per quarter and trailing twelve months (PLN per share), and the yearly growth of the
     trailing figure."""
-    sh = shares_at_quarter_end(clean, shares)
-    base = clean.select("company_id", "fiscal_eoq", "q", "net_income").join(sh, ["company_id", "fiscal_eoq"], "left")
-    with_eps = base.withColumn("eps", exact_ratio("net_income", "shares_mln"))
-    with_ttm = with_eps.withColumn("eps_ttm", trailing_sum("eps"))
-    return with_ttm.select(
-        "company_id", "fiscal_eoq", "eps", "eps_ttm", growth(F.col("eps_ttm"), at_offset("eps_ttm", 4)).alias("eps_ttm_yoy")
+    return company_quarters(clean, shares).select("company_id", "fiscal_eoq", "eps", "eps_ttm", "eps_ttm_yoy")
+
+
+def company_quarters(clean: DataFrame, shares: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every clean row with the per-company time-series figures the valuation needs.
+
+    Shares in force, EPS, trailing EPS and its yearly growth, trailing net income and its
+    yearly growth. All windows share ``partitionBy('company_id')``, so the rows are shuffled
+    once by company and every window after the first reuses that partitioning. ``keep`` names
+    further clean columns to carry along.
+    """
+    with_shares = shares_at_quarter_end(clean, shares, keep=["q", "net_income", *keep])
+    eps = with_shares.withColumn("eps", exact_ratio("net_income", "shares_mln")).withColumns(
+        {"eps_ttm": trailing_sum("eps"), "net_income_ttm": trailing_sum("net_income")}
+    )
+    return eps.withColumns(
+        {
+            "eps_ttm_yoy": growth(F.col("eps_ttm"), at_offset("eps_ttm", 4)),
+            "income_growth": growth(F.col("net_income_ttm"), at_offset("net_income_ttm", 4)),
+        }
     )
 
 
-def valuation_multiples(clean: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
-    """Market cap (close x shares, PLN millions) and P/E (close / trailing EPS) at each quarter
-    end with both a report and a quarterly close. P/E is NULL unless trailing EPS > 0."""
-    eps = eps_trend(clean, shares)
-    sh = shares_at_quarter_end(clean, shares)
+def _multiples(quarters: DataFrame, prices: DataFrame) -> DataFrame:
     close = prices.select("company_id", F.col("fiscal_period").alias("fiscal_eoq"), F.col("stock_price_close").alias("close"))
-    keys = clean.select("company_id", "fiscal_eoq").join(close, ["company_id", "fiscal_eoq"])
-    joined = keys.join(sh, ["company_id", "fiscal_eoq"], "left").join(
-        eps.select("company_id", "fiscal_eoq", "eps_ttm"), ["company_id", "fiscal_eoq"], "left"
-    )
+    joined = quarters.join(close, ["company_id", "fiscal_eoq"])
     return joined.select(
         "company_id",
         "fiscal_eoq",
@@ -247,7 +261,24 @@ def valuation_multiples(clean: DataFrame, prices: DataFrame, shares: DataFrame)
         (F.col("close") * F.col("shares_mln")).cast("double").alias("market_cap"),
         "eps_ttm",
         F.when(F.col("eps_ttm") > 0, F.col("close").cast("double") / F.col("eps_ttm")).alias("pe"),
+        "income_growth",
+    )
+
+
+def valuation_multiples(clean: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
+    """Market cap (close x shares, PLN millions) and P/E (close / trailing EPS) at each quarter
+    end with both a report and a quarterly close. P/E is NULL unless trailing EPS > 0."""
+    return _multiples(company_quarters(clean, shares), prices).drop("income_growth")
+
+
+def _score(multiples: DataFrame, pe_weight: float, growth_weight: float, threshold: float) -> DataFrame:
+    rows = multiples.where(F.col("pe").isNotNull() & F.col("income_growth").isNotNull()).select(
+        "company_id", "fiscal_eoq", "pe", "income_growth"
     )
+    specs = [("pe", "pe_rank", False), ("income_growth", "growth_rank", True)]
+    ranked = percent_ranks(rows, specs, partition_cols=["fiscal_eoq"])
+    score = F.lit(pe_weight) * F.col("pe_rank") + F.lit(growth_weight) * F.col("growth_rank")
+    return ranked.withColumn("score", score).withColumn("undervalued", F.col("score") >= threshold)
 
 
 def valuation_score(
@@ -257,30 +288,11 @@ def valuation_score(
     """Score each quarter's companies from 0 to 100 on cheapness and trailing earnings growth.
 
     ``pe_rank`` is the share of the quarter's other companies with a higher P/E and
-    ``growth_rank`` the share with lower trailing net-income growth (``percent_rank``, ties
-    sharing the lower rank). ``undervalued`` is a score of at least ``threshold``.
+    ``growth_rank`` the share with lower trailing net-income growth (ties share the lower rank).
+    ``undervalued`` is a score of at least ``threshold``. Ranks are computed without gathering a
+    quarter's companies into one task (see :mod:`quarterdeck.operators.ranking`).
     """
-    multiples = valuation_multiples(clean, prices, shares)
-    ttm_ni = clean.select("company_id", "fiscal_eoq", "q").join(
-        ttm_financials(clean).select("company_id", "fiscal_eoq", "net_income_ttm"), ["company_id", "fiscal_eoq"]
-    )
-    inc = ttm_ni.select(
-        "company_id", "fiscal_eoq", growth(F.col("net_income_ttm"), at_offset("net_income_ttm", 4)).alias("income_growth")
-    )
-    rows = multiples.join(inc, ["company_id", "fiscal_eoq"]).where(
-        F.col("pe").isNotNull() & F.col("income_growth").isNotNull()
-    )
-    by_quarter = Window.partitionBy("fiscal_eoq")
-    scored = rows.select(
-        "company_id",
-        "fiscal_eoq",
-        "pe",
-        "income_growth",
-        F.percent_rank().over(by_quarter.orderBy(F.col("pe").desc())).alias("pe_rank"),
-        F.percent_rank().over(by_quarter.orderBy(F.col("income_growth").asc())).alias("growth_rank"),
-    )
-    score = F.lit(pe_weight) * F.col("pe_rank") + F.lit(growth_weight) * F.col("growth_rank")
-    return scored.withColumn("score", score).withColumn("undervalued", F.col("score") >= threshold)
+    return _score(_multiples(company_quarters(clean, shares), prices), pe_weight, growth_weight, threshold)
 
 
 def undervalued_companies(scores: DataFrame, companies: DataFrame) -> DataFrame:
@@ -334,9 +346,9 @@ def change_score(clean: DataFrame, start: dt.date = dt.date(2024, 9, 30), end: d
         "company_id", *[growth(F.col(f"{m}_end"), F.col(f"{m}_start")).alias(f"{m}_growth") for m in CLEAN_MEASURES]
     )
     complete = grown.dropna(subset=[f"{m}_growth" for m in CLEAN_MEASURES])
-    ranks = [F.percent_rank().over(Window.orderBy(f"{m}_growth")) for m in CLEAN_MEASURES]
-    score = (ranks[0] + ranks[1] + ranks[2] + ranks[3]) * F.lit(25.0)
-    return complete.select("company_id", *[f"{m}_growth" for m in CLEAN_MEASURES], score.alias("score"))
+    ranked = percent_ranks(complete, [(f"{m}_growth", f"_{m}_rank", True) for m in CLEAN_MEASURES])
+    score = sum((F.col(f"_{m}_rank") for m in CLEAN_MEASURES), F.lit(0.0)) * F.lit(25.0)
+    return ranked.select("company_id", *[f"{m}_growth" for m in CLEAN_MEASURES], score.alias("score"))
 
 
 def top_indicator_changes(clean: DataFrame, k: int = 3) -> DataFrame:
@@ -358,19 +370,19 @@ def company_scorecard(
 ) -> DataFrame:
     """One line per company at its latest reported quarter: revenue, net margin, revenue growth,
     trailing EPS, P/E and valuation score (NULL where a source has no value)."""
-    latest = keep_first(clean, ["company_id"], [desc("fiscal_eoq")]).select("company_id", "fiscal_eoq", "revenue")
-    keys = ["company_id", "fiscal_eoq"]
-    margins = profit_margins(clean).select(*keys, "net_margin")
-    yoy = growth_yoy(clean).select(*keys, "revenue_yoy")
-    eps = eps_trend(clean, shares).select(*keys, "eps_ttm")
-    score = valuation_score(clean, prices, shares).select(*keys, "pe", "score")
-    card = (
-        latest.join(companies.select("company_id", "ticker", "sector"), "company_id")
-        .join(margins, keys, "left")
-        .join(yoy, keys, "left")
-        .join(eps, keys, "left")
-        .join(score, keys, "left")
+    quarters = company_quarters(clean, shares, keep=["revenue"])
+    by_company = Window.partitionBy("company_id")
+    wide = quarters.withColumns(
+        {
+            "net_margin": F.when(F.col("revenue") > 0, exact_ratio("net_income", "revenue")),
+            "revenue_yoy": growth(F.col("revenue"), at_offset("revenue", 4)),
+            "_latest": F.max("q").over(by_company),
+        }
     )
+    keys = ["company_id", "fiscal_eoq"]
+    scores = _score(_multiples(quarters, prices), 50.0, 50.0, 75.0).select(*keys, "pe", "score")
+    latest = wide.where(F.col("q") == F.col("_latest"))
+    card = latest.join(companies.select("company_id", "ticker", "sector"), "company_id").join(scores, keys, "left")
     return card.select(
         "company_id", "ticker", "sector", "fiscal_eoq", "revenue", "net_margin", "revenue_yoy", "eps_ttm", "pe", "score"
     )

@@ -9,6 +9,7 @@ its rows to one partial bar per key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,18 +46,29 @@ def priced(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("price").isNotNull() & (F.col("price") > 0))
 
 
+def trade_sequence(traded_at: str = "traded_at", tick_id: str = "tick_id"):
+    """One decimal ordering ``traded_at`` first and ``tick_id`` second.
+
+    A single fixed-width value (instead of a struct) keeps ``min_by``/``max_by`` in Spark's hash
+    aggregation, which combines map-side without sorting the trades.
+    """
+    micros = F.unix_micros(F.col(traded_at)).cast("decimal(38,0)")
+    shifted_id = F.col(tick_id).cast("decimal(38,0)") + F.lit(Decimal(10**19))
+    return (micros * F.lit(Decimal(10**20)) + shifted_id).cast("decimal(38,0)")
+
+
 def bars_from_trades(trades: DataFrame) -> DataFrame:
     """Daily OHLC bars with volume per company and UTC session date from unique trades.
 
     Open is the earliest trade (ties to the smallest tick_id), close the latest (ties to the
     largest tick_id).
     """
-    t = priced(trades)
+    t = priced(trades).withColumn("_seq", trade_sequence())
     return t.groupBy("company_id", "session_date").agg(
-        F.min_by("price", F.struct("traded_at", "tick_id")).alias("open"),
+        F.min_by("price", "_seq").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", F.struct("traded_at", "tick_id")).alias("close"),
+        F.max_by("price", "_seq").alias("close"),
         F.sum("volume").cast("long").alias("volume"),
         F.count(F.lit(1)).cast("long").alias("trades"),
     )

@@ -494,3 +494,36 @@ SELECT session_date, sum(n) AS n_rows, count(*) AS trades, sum(n) - count(*) AS
   count(*) FILTER (WHERE company_id IS NULL OR company_id NOT IN (SELECT company_id FROM silver_companies)) AS unknown_company
 FROM per_trade GROUP BY session_date
 """).replace("\n, per_trade", ", per_trade")
+
+UNDERVALUED_COMPANIES_SQL = _q(VALUATION_SCORE, """
+SELECT v.company_id, v.fiscal_eoq, s.ticker, s.company_name, s.sector, v.score, v.pe
+FROM valuation_score v JOIN silver_companies s USING (company_id)
+WHERE v.undervalued AND v.fiscal_eoq = (SELECT max(fiscal_eoq) FROM valuation_score)
+""")
+COMPANY_SCORECARD_SQL = _q(VALUATION_SCORE, """
+SELECT c.company_id, s.ticker, s.sector, c.fiscal_eoq, c.revenue,
+  CASE WHEN c.revenue > 0 THEN c.net_income / c.revenue END AS net_margin,
+  CASE WHEN p.revenue <> 0 THEN (c.revenue - p.revenue) / abs(p.revenue) END AS revenue_yoy,
+  e.eps_ttm, v.pe, v.score
+FROM clean_results c JOIN silver_companies s USING (company_id)
+LEFT JOIN clean_results p ON p.company_id = c.company_id AND p.q = c.q - 4
+LEFT JOIN eps_trend e ON e.company_id = c.company_id AND e.fiscal_eoq = c.fiscal_eoq
+LEFT JOIN valuation_score v ON v.company_id = c.company_id AND v.fiscal_eoq = c.fiscal_eoq
+WHERE c.q = (SELECT max(q) FROM clean_results m WHERE m.company_id = c.company_id)
+""")
+MARGIN_TREND_SQL = _q(CLEAN_RESULTS, """
+, m AS (
+  SELECT company_id, fiscal_eoq, q,
+    CASE WHEN revenue > 0 THEN net_income / revenue END AS net_margin,
+    CASE WHEN revenue > 0 THEN ebit / revenue END AS operating_margin,
+    max(q) OVER (PARTITION BY company_id) AS last_q, max(fiscal_eoq) OVER (PARTITION BY company_id) AS last_eoq
+  FROM clean_results)
+SELECT company_id, last_eoq,
+  CAST(count(net_margin) AS INTEGER) AS n_net,
+  CASE WHEN count(net_margin) >= 6 THEN avg(net_margin) END AS net_margin_mean,
+  CASE WHEN count(net_margin) >= 6 THEN regr_slope(net_margin, q) END AS net_margin_slope,
+  CAST(count(operating_margin) AS INTEGER) AS n_operating,
+  CASE WHEN count(operating_margin) >= 6 THEN avg(operating_margin) END AS operating_margin_mean,
+  CASE WHEN count(operating_margin) >= 6 THEN regr_slope(operating_margin, q) END AS operating_margin_slope
+FROM m WHERE q > last_q - 8 GROUP BY company_id, last_eoq
+""").replace("\n, m AS", ", m AS")
