@@ -107,3 +107,9 @@ def company_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_sector_margin_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     _, s, clean = _inputs(spark, source_dir)
     return A.sector_margin_quantiles(clean, s.companies)
+
+
+def dividend_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capacity to pay dividends per company and sector, from trailing earnings."""
+    _, s, clean = _inputs(spark, source_dir)
+    return A.dividend_capacity(clean, s.companies)

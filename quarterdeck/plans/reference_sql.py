@@ -527,3 +527,98 @@ SELECT company_id, last_eoq,
   CASE WHEN count(operating_margin) >= 6 THEN regr_slope(operating_margin, q) END AS operating_margin_slope
 FROM m WHERE q > last_q - 8 GROUP BY company_id, last_eoq
 """).replace("\n, m AS", ", m AS")
+
+DIVIDEND_ANALYSIS_SQL = _q(CLEAN_RESULTS, """
+, last4 AS (
+  SELECT a.company_id, a.fiscal_eoq, a.q, count(b.q) AS reported,
+    CAST(count(*) FILTER (WHERE b.net_income > 0) AS INTEGER) AS profitable_quarters,
+    CAST(CASE WHEN count(b.net_income) = 4 THEN sum(b.net_income) END AS DECIMAL(22,2)) AS net_income_ttm
+  FROM clean_results a JOIN clean_results b ON b.company_id = a.company_id AND b.q BETWEEN a.q - 3 AND a.q
+  WHERE a.q = (SELECT max(q) FROM clean_results m WHERE m.company_id = a.company_id)
+  GROUP BY a.company_id, a.fiscal_eoq, a.q),
+per_company AS (
+  SELECT l.company_id, s.ticker, s.sector, l.fiscal_eoq, l.net_income_ttm, l.profitable_quarters,
+    (l.reported = 4 AND l.profitable_quarters = 4) AS payout_capacity
+  FROM last4 l JOIN silver_companies s USING (company_id))
+SELECT p.*, count(*) OVER w AS sector_companies, count(*) FILTER (WHERE payout_capacity) OVER w AS sector_capable,
+  CAST(sum(net_income_ttm) OVER w AS DECIMAL(28,2)) AS sector_net_income_ttm
+FROM per_company p WINDOW w AS (PARTITION BY sector)
+""").replace("\n, last4 AS", ", last4 AS")
+
+SURROGATE_KEY_SQL = """
+SELECT row_number() OVER (ORDER BY company_id NULLS FIRST, fiscal_period NULLS FIRST, filed_at NULLS FIRST,
+    revenue_pln_mln NULLS FIRST, net_income_pln_mln NULLS FIRST, ebitda_pln_mln NULLS FIRST, ebit_pln_mln NULLS FIRST,
+    currency NULLS FIRST, unit NULLS FIRST) AS row_key,
+  company_id, fiscal_period, revenue_pln_mln, net_income_pln_mln, ebitda_pln_mln, ebit_pln_mln, currency, unit, filed_at
+FROM fin_reports
+"""
+LOAD_DIMENSION_SQL = """
+SELECT row_number() OVER (ORDER BY loaded_at NULLS FIRST, load_seq NULLS FIRST, ticker NULLS FIRST,
+    company_name NULLS FIRST, sector NULLS FIRST, industry NULLS FIRST) AS row_id,
+  ticker, company_name, sector, industry, load_seq, loaded_at
+FROM company_info
+"""
+ENFORCE_KEYS_SQL = _q(LATEST_COMPANY_ROWS, """
+SELECT 'null_key' AS violation, CAST(NULL AS BIGINT) AS company_id, count(*) AS n_rows
+FROM latest_company_rows WHERE company_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'repeated_key', company_id, count(*) FROM latest_company_rows WHERE company_id IS NOT NULL
+GROUP BY company_id HAVING count(*) > 1
+UNION ALL
+SELECT 'null_ticker', company_id, count(*) FROM latest_company_rows WHERE ticker IS NULL GROUP BY company_id
+""")
+FULL_REFRESH_SQL = "SELECT * FROM fin_reports\n"
+APPEND_ROWS_SQL = """
+SELECT * FROM fin_reports
+UNION ALL
+SELECT company_id, fiscal_period, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM fin_reports
+"""
+CROSS_FACT_AUDIT_SQL = _q(FACT_RESULTS + "," + FACT_STOCKPRICE.replace(SILVER_COMPANIES + ",", "", 1).replace(SILVER_REPORTS + ",", "", 1), """
+SELECT f.*, c.ticker, c.company_name, c.sector, c.industry
+FROM fact_results f JOIN silver_companies c USING (company_id)
+WHERE f.company_id NOT IN (SELECT company_id FROM fact_stockprice)
+""")
+PUBLISH_GOLD_SQL = _q(FACT_RESULTS + "," + FACT_STOCKPRICE.replace(SILVER_COMPANIES + ",", "", 1).replace(SILVER_REPORTS + ",", "", 1), """
+SELECT 'dim_company' AS relation, count(*) AS row_count FROM silver_companies
+UNION ALL SELECT 'fact_results', count(*) FROM fact_results
+UNION ALL SELECT 'fact_stockprice', count(*) FROM fact_stockprice
+""")
+LOAD_SILVER_SQL = _q(SILVER_PRICES + "," + SILVER_COMPANIES.replace(LATEST_COMPANY_ROWS, LATEST_COMPANY_ROWS, 1), """
+SELECT 'companies_info' AS table_name, (SELECT count(*) FROM silver_companies) AS rows_written,
+  (SELECT count(*) FROM cleansed_companies) - (SELECT count(*) FROM silver_companies) AS rows_quarantined
+UNION ALL
+SELECT 'fin_reports', (SELECT count(*) FROM silver_reports), (SELECT count(*) FROM fin_reports) - (SELECT count(*) FROM silver_reports)
+UNION ALL
+SELECT 'key_metrics', (SELECT count(*) FROM silver_prices), (SELECT count(*) FROM dated_quotes WHERE session_date IS NULL)
+""")
+REFRESH_WAREHOUSE_SQL = _q(FACT_RESULTS + "," + FACT_STOCKPRICE.replace(SILVER_COMPANIES + ",", "", 1).replace(SILVER_REPORTS + ",", "", 1), """
+SELECT 'bronze' AS layer, 'companies_info' AS relation, (SELECT count(*) FROM company_info) AS row_count
+UNION ALL SELECT 'bronze', 'fin_reports', (SELECT count(*) FROM fin_reports)
+UNION ALL SELECT 'bronze', 'key_metrics', (SELECT count(*) FROM key_metrics)
+UNION ALL SELECT 'silver', 'companies_info', (SELECT count(*) FROM silver_companies)
+UNION ALL SELECT 'silver', 'fin_reports', (SELECT count(*) FROM silver_reports)
+UNION ALL SELECT 'silver', 'key_metrics', (SELECT count(*) FROM silver_prices)
+UNION ALL SELECT 'gold', 'dim_company', (SELECT count(*) FROM silver_companies)
+UNION ALL SELECT 'gold', 'fact_results', (SELECT count(*) FROM fact_results)
+UNION ALL SELECT 'gold', 'fact_stockprice', (SELECT count(*) FROM fact_stockprice)
+""")
+QUARANTINE_INVALID_ROWS_SQL = _q(SILVER_COMPANIES + "," + STANDARDIZED.replace(DATED_REPORTS, DATED_REPORTS + """,
+numbered_reports AS (SELECT row_number() OVER () AS _rid, * FROM dated_reports)""", 1).replace(
+    "FROM dated_reports d LEFT JOIN fx_rates fx", "FROM numbered_reports d LEFT JOIN fx_rates fx").replace(
+    "SELECT company_id, fiscal_period, fiscal_eoq, filed_at,\n    (_exp IS NULL", "SELECT _rid, company_id, fiscal_period, fiscal_eoq, filed_at,\n    (_exp IS NULL"), """
+, checked AS (
+  SELECT n.company_id, n.fiscal_period, n.revenue_pln_mln, n.net_income_pln_mln, n.ebitda_pln_mln, n.ebit_pln_mln,
+    n.currency, n.unit, n.filed_at,
+    nullif(concat_ws(',',
+      CASE WHEN n.company_id IS NULL THEN 'missing_company_id' END,
+      CASE WHEN n.company_id IS NOT NULL AND n.company_id NOT IN (SELECT company_id FROM silver_companies) THEN 'unknown_company' END,
+      CASE WHEN n.fiscal_eoq IS NULL THEN 'bad_period' END,
+      CASE WHEN length(n.fiscal_period) > 10 THEN 'period_too_long' END,
+      CASE WHEN n.revenue_pln_mln IS NULL OR n.revenue_pln_mln < 0 THEN 'invalid_revenue' END,
+      CASE WHEN abs(round(n.revenue_pln_mln, 2)) >= 100000000 OR abs(round(n.net_income_pln_mln, 2)) >= 100000000
+             OR abs(round(n.ebitda_pln_mln, 2)) >= 100000000 OR abs(round(n.ebit_pln_mln, 2)) >= 100000000 THEN 'overflow' END,
+      CASE WHEN s.flagged THEN 'bad_unit_or_currency' END), '') AS reasons
+  FROM numbered_reports n JOIN standardized s USING (_rid))
+SELECT company_id, fiscal_period, revenue_pln_mln, net_income_pln_mln, ebitda_pln_mln, ebit_pln_mln, currency, unit,
+  filed_at, reasons IS NULL AS accepted, reasons FROM checked
+""").replace("\n, checked AS", ", checked AS")
