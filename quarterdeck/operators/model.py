@@ -99,11 +99,8 @@ def prune_off_calendar(quotes: DataFrame, reports: DataFrame) -> DataFrame:
     q = dated_quotes(quotes)
     ends = reported_quarter_ends(reports)
     on_calendar = q.join(F.broadcast(ends), q["fiscal_period"] == ends["_eoq"], "left_semi")
-    undated = q.where(F.col("fiscal_period").isNull())
-    any_end = ends.limit(1).select(F.lit(1).alias("_k"))
-    undated_kept = (
-        undated.withColumn("_k", F.lit(1)).join(F.broadcast(any_end), "_k", "left_semi").drop("_k")
-    )
+    # An EXISTS subquery: evaluated once, not joined row by row.
+    undated_kept = q.where(F.col("fiscal_period").isNull() & ends.exists())
     return on_calendar.unionByName(undated_kept)
 
 
@@ -114,15 +111,13 @@ def find_off_calendar(quotes: DataFrame, reports: DataFrame) -> DataFrame:
     NULL, matches no quarter end, and no report has a NULL quarter end.
     """
     q = dated_quotes(quotes)
-    stats = reports.agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("fiscal_eoq").isNull()).alias("_nulls")
-    ).withColumn("_k", F.lit(1))
+    # Scalar subqueries: each is computed once and used as a constant by the filter.
+    n_reports = reports.select(F.count(F.lit(1))).scalar()
+    n_null_ends = reports.select(F.count_if(F.col("fiscal_eoq").isNull())).scalar()
     ends = reported_quarter_ends(reports)
     off = q.join(F.broadcast(ends), q["fiscal_period"] == ends["_eoq"], "left_anti")
-    # ``stats`` is a single row, so joining it on a constant key never fans out.
-    flagged = off.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k", "inner")
-    listed = (F.col("_n") == 0) | (F.col("fiscal_period").isNotNull() & (F.col("_nulls") == 0))
-    return flagged.where(listed).select(*q.columns)
+    listed = (n_reports == 0) | (F.col("fiscal_period").isNotNull() & (n_null_ends == 0))
+    return off.where(listed).select(*q.columns)
 
 
 def dim_company(companies: DataFrame) -> DataFrame:

@@ -151,7 +151,8 @@ def percent_rank(
             *[groups[p] for p in parts]
         )
     else:
-        groups = placed.agg(F.min("_gpos").alias("_gstart"), F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-        joined = placed.withColumn("_k", F.lit(1)).join(F.broadcast(groups), "_k").drop("_k")
+        joined = placed.withColumns(
+            {"_gstart": F.lit(0).cast("long"), "_n": stable.select(F.count(F.lit(1))).scalar()}
+        )
     rank = F.when(F.col("_n") > 1, (F.col("_gfirst") - F.col("_gstart")) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return joined.select(*df.columns, rank.cast("double").alias(out))
