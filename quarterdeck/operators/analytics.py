@@ -318,7 +318,8 @@ def sector_efficiency(clean: DataFrame, companies: DataFrame, shares: DataFrame)
         return exact_ratio(n, d)
 
     return rows.groupBy("sector", "fiscal_eoq").agg(
-        F.count_distinct("company_id").cast("long").alias("companies"),
+        # Clean results hold one row per company and quarter, so rows are companies.
+        F.count(F.lit(1)).cast("long").alias("companies"),
         ratio_of_sums("ebit", "revenue", F.col("ebit").isNotNull() & pos_rev).alias("ebit_margin"),
         ratio_of_sums("ebitda", "revenue", F.col("ebitda").isNotNull() & pos_rev).alias("ebitda_margin"),
         ratio_of_sums("net_income", "shares_mln", F.col("net_income").isNotNull() & (F.col("shares_mln") > 0)).alias("eps"),

@@ -2,9 +2,14 @@
 
 Merging keeps, per key, the first row under a total order (for example the latest filing), so
 merging is associative, commutative and idempotent: re-merging a batch changes nothing and the
-final table does not depend on batch boundaries or arrival order. Each merge writes the new
-content completely and switches it in (see :class:`~quarterdeck.sources.storage.Table`), then
-records the batch in the commit log, so a restart resumes after the last committed batch.
+final table does not depend on batch boundaries or arrival order.
+
+The table is merge-on-read. A merge appends the batch's own best row per key as one more
+segment, so its cost grows with the batch rather than with the table. Reading keeps the best
+row per key over all segments, and every ``compact_every`` merges the segments are folded into
+one new generation. After the segment is written the batch is recorded in the commit log, so a
+restart resumes after the last committed batch; a batch replayed before its record only adds
+rows that reading folds away.
 """
 
 from __future__ import annotations
@@ -27,20 +32,32 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[Column],
         schema: T.StructType,
+        compact_every: int = 32,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
         self.schema = schema
+        self.compact_every = compact_every
         self.data = Table(spark, f"{self.path}/data", schema)
         self.quarantine = Table(spark, f"{self.path}/quarantine")
         self._log = f"{self.path}/_commits"
 
     def read(self) -> DataFrame:
+        """The table: the best row per key over all committed segments."""
         if not self.data.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.data.read()
+        return keep_first(self.data.read(), self.keys, self.order)
+
+    def _segment_count(self) -> int:
+        gen = self.data.current_generation()
+        return 0 if gen is None else len(self.data._segments(gen))
+
+    def compact(self) -> None:
+        """Fold all segments into one new generation holding one row per key."""
+        if self.data.exists():
+            self.data.overwrite(self.read())
 
     def _marker(self, batch_id: str) -> str:
         return f"{self._log}/{batch_id}.json"
@@ -67,17 +84,11 @@ class KeyedTable:
         """
         if self.is_committed(batch_id):
             return False
-        current = self.read()
-        incoming = batch.select(*self.schema.fieldNames())
-        merged = keep_first(current.unionByName(incoming), self.keys, self.order)
-        staged = self.data.stage(merged)
-        q_staged = self.quarantine.stage(unkeyed) if unkeyed is not None else None
-        self.data.commit(staged)
-        if q_staged is not None:
-            if self.quarantine.exists():
-                # Append the staged rows as a further segment of the quarantine table.
-                self.quarantine.append(self.spark.read.parquet(q_staged))
-            else:
-                self.quarantine.commit(q_staged)
+        incoming = keep_first(batch.select(*self.schema.fieldNames()), self.keys, self.order)
+        self.data.append(incoming)
+        if unkeyed is not None:
+            self.quarantine.append(unkeyed)
         self.data.fs.write_text(self._marker(batch_id), json.dumps({"batch": batch_id}))
+        if self._segment_count() >= self.compact_every:
+            self.compact()
         return True

@@ -55,6 +55,14 @@ class DailyBarsSink:
         return prior.agg(F.max("clock")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is read by three writes and one aggregate: keep it for their duration.
+        batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         rows = batch.withColumn("session_date", utc_date("traded_at"))
         close_at = close_time("session_date", self.close_hour)

@@ -72,18 +72,23 @@ class TickQualitySink:
         return self.spark.read.schema(SUMMARY_SCHEMA).option("basePath", base).parquet(*dirs)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        summary = batch.withColumn("session_date", utc_date("traded_at")).groupBy("tick_id", "session_date").agg(
+        summary = self._summary(batch)
+        summary.write.mode("overwrite").partitionBy("session_date").parquet(batch_dir(f"{self.out}/_trades", batch_id))
+        touched = self.spark.read.parquet(batch_dir(f"{self.out}/_trades", batch_id)).select("session_date").distinct()
+        days = self._summaries().join(F.broadcast(touched), "session_date", "left_semi")
+        counts = day_counts(days, self.companies, self.close_hour).withColumn("batch", F.lit(batch_id).cast("long"))
+        counts.write.mode("overwrite").parquet(batch_dir(f"{self.out}/counts", batch_id))
+
+    def _summary(self, batch: DataFrame) -> DataFrame:
+        """One row per trade id and day in the batch: copies, whether any copy has a price or a
+        volume, and the earliest arrival."""
+        return batch.withColumn("session_date", utc_date("traded_at")).groupBy("tick_id", "session_date").agg(
             F.min_by("company_id", F.when(F.col("company_id").isNotNull(), F.col("received_at"))).alias("company_id"),
             F.count(F.lit(1)).alias("rows"),
             (F.count("price") > 0).alias("has_price"),
             (F.count("volume") > 0).alias("has_volume"),
             F.min("received_at").alias("first_received"),
         ).select(*SUMMARY_SCHEMA.fieldNames())
-        summary.write.mode("overwrite").partitionBy("session_date").parquet(batch_dir(f"{self.out}/_trades", batch_id))
-        touched = self.spark.read.parquet(batch_dir(f"{self.out}/_trades", batch_id)).select("session_date").distinct()
-        days = self._summaries().join(F.broadcast(touched), "session_date", "left_semi")
-        counts = day_counts(days, self.companies, self.close_hour).withColumn("batch", F.lit(batch_id).cast("long"))
-        counts.write.mode("overwrite").parquet(batch_dir(f"{self.out}/counts", batch_id))
 
     def counts(self) -> DataFrame:
         base = f"{self.out}/counts"

@@ -21,8 +21,13 @@ from quarterdeck.streaming.feeds import read_feed, run_to_end, stream_path
 
 def _merge_sink(table: KeyedTable, split):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed, unkeyed = split(batch)
-        table.merge(keyed, f"{batch_id:012d}", unkeyed)
+        # Keyed and unkeyed rows both come from the batch: read it once.
+        batch.persist()
+        try:
+            keyed, unkeyed = split(batch)
+            table.merge(keyed, f"{batch_id:012d}", unkeyed)
+        finally:
+            batch.unpersist()
 
     return merge
 

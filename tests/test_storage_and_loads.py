@@ -129,3 +129,20 @@ def test_warehouse_root_is_per_source(spark, data_dir):
     a = warehouse_root(spark, os.path.join(data_dir, "sf0.001"))
     b = warehouse_root(spark, os.path.join(data_dir, "sf0.01"))
     assert a != b
+
+
+def test_keyed_merge_is_order_free_idempotent_and_compacts(spark, data_dir, tmp_path):
+    from quarterdeck.operators.ordering import keep_first
+    from quarterdeck.plans import upserts
+    from quarterdeck.sources.keyed import KeyedTable
+
+    raw = raw_tables(spark, os.path.join(data_dir, "odd")).fin_reports
+    keyed, unkeyed = upserts.keyed_reports(raw)
+    table = KeyedTable(spark, str(tmp_path / "k"), ["company_id", "fiscal_eoq"], upserts.report_order(), S.REPORT_FILINGS, compact_every=3)
+    slices = keyed.withColumn("_b", F.pmod(F.hash("fiscal_period", "filed_at"), F.lit(5)))
+    for b in [4, 2, 0, 3, 1]:
+        assert table.merge(slices.where(F.col("_b") == b).drop("_b"), f"b{b}")
+    assert not table.merge(slices.where(F.col("_b") == 0).drop("_b"), "b0")
+    expected = keep_first(keyed, ["company_id", "fiscal_eoq"], upserts.report_order())
+    assert sorted(table.read().collect()) == sorted(expected.collect())
+    assert table.data.current_generation() > 1
