@@ -41,6 +41,20 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     return best.select("company_id", "session_date", *S.PRICES, "feed", "delivered_at")
 
 
+def retype_date(df: DataFrame, col: str, fmt_pattern: str = "yyyy-MM-dd") -> DataFrame:
+    """Replace text column ``col`` by its date; any present value that is not a valid date
+    fails the job when it runs (NULL stays NULL).
+
+    The check is part of the same projection, so the data is read once and a failing job
+    writes nothing.
+    """
+    parsed = strict_iso_date(col) if fmt_pattern == "yyyy-MM-dd" else F.try_to_date(F.col(col), fmt_pattern)
+    bad = F.col(col).isNotNull() & parsed.isNull()
+    message = F.concat(F.lit(f"{col}: invalid date text '"), F.col(col), F.lit("'"))
+    value = F.when(bad, F.raise_error(message).cast("date")).otherwise(parsed)
+    return df.withColumn(col, value)
+
+
 def invalid_quote_dates(quotes: DataFrame) -> DataFrame:
     """Raw quotes whose date text is NULL or not a valid ``yyyy-MM-dd`` date."""
     return with_session_date(quotes).where(F.col("session_date").isNull()).drop("session_date")

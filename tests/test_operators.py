@@ -216,3 +216,28 @@ def test_daily_bars_dedup_and_ties(spark):
     bar = ticks.daily_bars(df).first()
     assert (bar.open, bar.close, bar.high, bar.low) == (Decimal("10"), Decimal("9"), Decimal("12"), Decimal("9"))
     assert (bar.volume, bar.trades) == (12, 3)
+
+
+def test_retype_date_converts_or_fails_whole(spark):
+    good = spark.createDataFrame([("2020-03-31",), (None,)], "d string")
+    assert [r.d for r in model.retype_date(good, "d").collect()] == [dt.date(2020, 3, 31), None]
+    bad = spark.createDataFrame([("2020-03-31",), ("2020-02-30",)], "d string")
+    with pytest.raises(Exception, match="invalid date text"):
+        model.retype_date(bad, "d").collect()
+
+
+@pytest.mark.parametrize("ascending", [True, False])
+@pytest.mark.parametrize("parts", [[], ["g"]])
+def test_distributed_percent_rank_equals_window(spark, ascending, parts):
+    from pyspark.sql import Window
+
+    from quarterdeck.operators.ranking import percent_rank, percent_ranks
+
+    rows = [(i, [1, 2, None][i % 3], float(i % 11) if i % 13 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, g int, x double")
+    o = F.col("x").asc_nulls_first() if ascending else F.col("x").desc_nulls_last()
+    w = Window.partitionBy(*parts).orderBy(o) if parts else Window.orderBy(o)
+    expected = {r.id: r.pr for r in df.withColumn("pr", F.percent_rank().over(w)).collect()}
+    direct = {r.id: r.pr for r in percent_rank(df, "x", "pr", ascending, parts, num_partitions=5).collect()}
+    forced = {r.id: r.pr for r in percent_ranks(df, [("x", "pr", ascending)], parts, single_task_rows=0).collect()}
+    assert direct == pytest.approx(expected) and forced == pytest.approx(expected)
