@@ -20,7 +20,7 @@ from quarterdeck import schemas as S
 from quarterdeck.functions.dates import close_time, utc_date
 from quarterdeck.operators import ticks
 from quarterdeck.session import checkpoint_root
-from quarterdeck.streaming.feeds import batch_dir, read_batches, read_feed, run_to_end, stream_path
+from quarterdeck.streaming.feeds import committed_batches, read_batches, read_feed, run_to_end, stream_path, write_batch
 from quarterdeck.sources.storage import _FileSystem
 
 BAR_SCHEMA = T.StructType([
@@ -47,12 +47,8 @@ class DailyBarsSink:
         self.fs = _FileSystem(spark, self.out)
 
     def _previous_clock(self, batch_id: int) -> dt.datetime | None:
-        clocks = read_batches(self.spark, f"{self.out}/_clock", CLOCK_SCHEMA)
-        ids = F.input_file_name()
-        prior = clocks.withColumn("_f", ids).where(
-            F.regexp_extract("_f", r"batch=(\d+)", 1).cast("long") < batch_id
-        )
-        return prior.agg(F.max("clock")).first()[0]
+        clocks = read_batches(self.spark, f"{self.out}/_clock", CLOCK_SCHEMA, before=batch_id)
+        return clocks.agg(F.max("clock")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is read by three writes and one aggregate: keep it for their duration.
@@ -66,27 +62,18 @@ class DailyBarsSink:
         spark = self.spark
         rows = batch.withColumn("session_date", utc_date("traded_at"))
         close_at = close_time("session_date", self.close_hour)
-        rows.where(F.col("received_at") >= close_at).write.mode("overwrite").parquet(batch_dir(f"{self.out}/late", batch_id))
-        (
-            rows.where(F.col("received_at") < close_at)
-            .write.mode("overwrite")
-            .partitionBy("session_date")
-            .parquet(batch_dir(f"{self.out}/_pending", batch_id))
-        )
+        write_batch(rows.where(F.col("received_at") >= close_at), f"{self.out}/late", batch_id)
+        write_batch(rows.where(F.col("received_at") < close_at), f"{self.out}/_pending", batch_id, ["session_date"])
         before = self._previous_clock(batch_id)
         newest = rows.agg(F.max("received_at")).first()[0]
         clock = max([c for c in (before, newest) if c is not None], default=None)
-        spark.createDataFrame([(clock,)], CLOCK_SCHEMA).write.mode("overwrite").parquet(batch_dir(f"{self.out}/_clock", batch_id))
+        write_batch(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), f"{self.out}/_clock", batch_id)
         if clock is None:
             return
         self._close_days(batch_id, before, clock)
 
     def _pending(self) -> DataFrame:
-        base = f"{self.out}/_pending"
-        dirs = [f"{base}/{d}" for d in sorted(self.fs.children(base)) if self.fs.exists(f"{base}/{d}/_SUCCESS")]
-        if not dirs:
-            return self.spark.createDataFrame([], LATE_SCHEMA)
-        return self.spark.read.schema(LATE_SCHEMA).option("basePath", base).parquet(*dirs)
+        return read_batches(self.spark, f"{self.out}/_pending", LATE_SCHEMA)
 
     def _close_days(self, batch_id: int, before: dt.datetime | None, clock: dt.datetime) -> None:
         """Emit the bars of days whose close falls in (previous clock, clock]."""
@@ -96,20 +83,22 @@ class DailyBarsSink:
         if before is not None:
             closing = closing.where(close_at > F.lit(before))
         bars = ticks.bars_from_trades(ticks.unique_trades(closing))
-        bars.select(*BAR_SCHEMA.fieldNames()).write.mode("overwrite").parquet(batch_dir(f"{self.out}/bars", batch_id))
+        write_batch(bars.select(*BAR_SCHEMA.fieldNames()), f"{self.out}/bars", batch_id)
 
     def flush(self) -> None:
-        """Close every still-open day; for the end of a finite feed."""
-        clocks = read_batches(self.spark, f"{self.out}/_clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
-        pending = self._pending()
-        open_days = pending.where(F.lit(clocks).isNull() | (close_time("session_date", self.close_hour) > F.lit(clocks)))
+        """Close every still-open day; for the end of a finite feed. Its output counts as the
+        batch after the last one."""
+        done = committed_batches(self.spark, f"{self.out}/_clock")
+        last = max((int(d.rsplit("/bid=", 1)[1].split("-")[0]) for d in done), default=-1)
+        clock = read_batches(self.spark, f"{self.out}/_clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
+        open_days = self._pending()
+        if clock is not None:
+            open_days = open_days.where(close_time("session_date", self.close_hour) > F.lit(clock))
         bars = ticks.bars_from_trades(ticks.unique_trades(open_days))
-        bars.select(*BAR_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.out}/bars/batch=flush")
+        write_batch(bars.select(*BAR_SCHEMA.fieldNames()), f"{self.out}/bars", last + 1)
 
     def bars(self) -> DataFrame:
-        if not self.fs.exists(f"{self.out}/bars"):
-            return self.spark.createDataFrame([], BAR_SCHEMA)
-        return self.spark.read.parquet(f"{self.out}/bars").select(*BAR_SCHEMA.fieldNames())
+        return read_batches(self.spark, f"{self.out}/bars", BAR_SCHEMA).select(*BAR_SCHEMA.fieldNames())
 
     def late(self) -> DataFrame:
         return read_batches(self.spark, f"{self.out}/late", LATE_SCHEMA)

@@ -20,7 +20,7 @@ from quarterdeck.plans.raw import raw_tables
 from quarterdeck.plans.silver import silver_companies_frames
 from quarterdeck.session import checkpoint_root
 from quarterdeck.sources.storage import _FileSystem
-from quarterdeck.streaming.feeds import batch_dir, read_feed, run_to_end, stream_path
+from quarterdeck.streaming.feeds import read_batches, read_feed, run_to_end, stream_path, write_batch
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("tick_id", T.LongType()),
@@ -67,17 +67,15 @@ class TickQualitySink:
         self.fs = _FileSystem(spark, self.out)
 
     def _summaries(self) -> DataFrame:
-        base = f"{self.out}/_trades"
-        dirs = [f"{base}/{d}" for d in sorted(self.fs.children(base)) if self.fs.exists(f"{base}/{d}/_SUCCESS")]
-        return self.spark.read.schema(SUMMARY_SCHEMA).option("basePath", base).parquet(*dirs)
+        return read_batches(self.spark, f"{self.out}/_trades", SUMMARY_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        summary = self._summary(batch)
-        summary.write.mode("overwrite").partitionBy("session_date").parquet(batch_dir(f"{self.out}/_trades", batch_id))
-        touched = self.spark.read.parquet(batch_dir(f"{self.out}/_trades", batch_id)).select("session_date").distinct()
+        written = write_batch(self._summary(batch), f"{self.out}/_trades", batch_id, ["session_date"])
+        # The batch's days: distinct calendar dates, a set bounded by the calendar.
+        touched = self.spark.read.parquet(written).select("session_date").distinct()
         days = self._summaries().join(F.broadcast(touched), "session_date", "left_semi")
         counts = day_counts(days, self.companies, self.close_hour).withColumn("batch", F.lit(batch_id).cast("long"))
-        counts.write.mode("overwrite").parquet(batch_dir(f"{self.out}/counts", batch_id))
+        write_batch(counts, f"{self.out}/counts", batch_id)
 
     def _summary(self, batch: DataFrame) -> DataFrame:
         """One row per trade id and day in the batch: copies, whether any copy has a price or a
@@ -91,12 +89,8 @@ class TickQualitySink:
         ).select(*SUMMARY_SCHEMA.fieldNames())
 
     def counts(self) -> DataFrame:
-        base = f"{self.out}/counts"
-        dirs = [f"{base}/{d}" for d in sorted(self.fs.children(base)) if self.fs.exists(f"{base}/{d}/_SUCCESS")]
-        if not dirs:
-            return self.spark.createDataFrame([], COUNT_SCHEMA)
         schema = T.StructType(COUNT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-        allc = self.spark.read.schema(schema).parquet(*dirs)
+        allc = read_batches(self.spark, f"{self.out}/counts", schema)
         w = Window.partitionBy("session_date").orderBy(F.col("batch").desc())
         return allc.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*COUNT_SCHEMA.fieldNames())
 

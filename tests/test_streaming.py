@@ -52,6 +52,9 @@ def test_daily_bars_stream_equals_batch_over_on_time_trades(spark, data_dir, tmp
     assert spark_rows(sink.bars()) == spark_rows(expected.select(*sink.bars().columns))
     late = sink.late().select("tick_id").distinct().count()
     assert late > 0
+    # Every day has closed by the end of this feed, so closing the remaining days adds nothing.
+    sink.flush()
+    assert spark_rows(sink.bars()) == spark_rows(expected.select(*sink.bars().columns))
 
 
 def test_quote_upserts_stream_restart_equals_batch(spark, data_dir, tmp_path):
