@@ -522,3 +522,58 @@ def dividend_capacity(clean: DataFrame, companies: DataFrame, quarters: int = 4)
         "company_id", "ticker", "sector", "fiscal_eoq", "net_income_ttm", "profitable_quarters", "payout_capacity",
         "sector_companies", "sector_capable", "sector_net_income_ttm",
     )
+
+
+def price_return_vs_earnings(clean: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
+    """Quarterly share-price return set against trailing-EPS growth, per company and quarter.
+
+    ``price_return`` is the change of the quarter-end close against the same company's close
+    one quarter earlier (NULL when that bar is missing or its close is not positive);
+    ``eps_ttm_yoy`` is the yearly growth of trailing EPS. ``same_direction`` tells whether price
+    and earnings moved the same way (NULL when either is unknown or flat). Rows are the quarter
+    ends with both a report and a bar.
+    """
+    quarters = company_quarters(clean, shares)
+    bars = prices.select(
+        "company_id",
+        F.col("fiscal_period").alias("fiscal_eoq"),
+        quarter_index("fiscal_period").alias("_pq"),
+        F.col("stock_price_close").alias("close"),
+    )
+    prev_close = F.max("close").over(Window.partitionBy("company_id").orderBy("_pq").rangeBetween(-1, -1))
+    returns = bars.withColumn("price_return", F.when(prev_close > 0, growth(F.col("close"), prev_close)))
+    joined = quarters.select("company_id", "fiscal_eoq", "eps_ttm_yoy").join(
+        returns.select("company_id", "fiscal_eoq", "close", "price_return"), ["company_id", "fiscal_eoq"]
+    )
+    direction = F.signum("price_return") * F.signum("eps_ttm_yoy")
+    return joined.select(
+        "company_id",
+        "fiscal_eoq",
+        "close",
+        "price_return",
+        "eps_ttm_yoy",
+        F.when(direction != 0, direction > 0).alias("same_direction"),
+    )
+
+
+def sector_valuation(clean: DataFrame, companies: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per sector (NULL as its own) and quarter: companies valued, total market cap, and the
+    cap-weighted earnings yield and P/E (a ratio of sums over companies with positive shares
+    and known trailing EPS)."""
+    m = _multiples(company_quarters(clean, shares), prices).join(companies.select("company_id", "sector"), "company_id")
+    usable = F.col("eps_ttm").isNotNull() & (F.col("shares_mln") > 0)
+    # Market caps are summed exactly in decimal; only earnings (from double EPS) sum as doubles.
+    cap = F.col("close") * F.col("shares_mln")
+    earnings = F.col("eps_ttm") * F.col("shares_mln").cast("double")
+    agg = m.groupBy("sector", "fiscal_eoq").agg(
+        F.count(F.lit(1)).cast("long").alias("companies"),
+        F.sum(cap).cast("double").alias("market_cap"),
+        F.sum(F.when(usable, earnings)).alias("_earn"),
+        F.sum(F.when(usable, cap)).cast("double").alias("_cap"),
+    )
+    yield_ = F.when(F.col("_cap") > 0, F.col("_earn") / F.col("_cap"))
+    return agg.select(
+        "sector", "fiscal_eoq", "companies", "market_cap",
+        yield_.alias("earnings_yield"),
+        F.when(yield_ > 0, F.lit(1.0) / yield_).alias("pe"),
+    )

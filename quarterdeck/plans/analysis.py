@@ -113,3 +113,15 @@ def dividend_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Capacity to pay dividends per company and sector, from trailing earnings."""
     _, s, clean = _inputs(spark, source_dir)
     return A.dividend_capacity(clean, s.companies)
+
+
+def price_return_vs_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly price return against trailing-EPS growth per company."""
+    raw, s, clean = _inputs(spark, source_dir)
+    return A.price_return_vs_earnings(clean, s.prices, raw.shares_history)
+
+
+def sector_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cap-weighted earnings yield and P/E per sector and quarter."""
+    raw, s, clean = _inputs(spark, source_dir)
+    return A.sector_valuation(clean, s.companies, s.prices, raw.shares_history)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterdeck import schemas as S
 from quarterdeck.operators import model
 from quarterdeck.plans.raw import raw_tables
 from quarterdeck.plans.silver import silver_frames
@@ -61,7 +62,7 @@ def register_gold(spark: SparkSession, tables: dict[str, Table], root: str, name
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/catalog/{namespace}.db'")
     rows = []
     for name, table in tables.items():
-        paths = table._segments(table.current_generation())
+        paths = table.paths()
         sources = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {sources}")
         rows.append((name, spark.table(f"{namespace}.{name}").count()))
@@ -106,7 +107,7 @@ def cross_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     with_dim = g.fact_results.join(g.dim_company, "company_id")
     absent = with_dim.join(g.fact_stockprice.select("company_id"), "company_id", "left_anti")
     return absent.select(
-        "result_key", "company_id", "fiscal_period", *model.S.MEASURES, "ticker", "company_name", "sector", "industry"
+        "result_key", "company_id", "fiscal_period", *S.MEASURES, "ticker", "company_name", "sector", "industry"
     )
 
 

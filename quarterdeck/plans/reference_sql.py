@@ -622,3 +622,30 @@ numbered_reports AS (SELECT row_number() OVER () AS _rid, * FROM dated_reports)"
 SELECT company_id, fiscal_period, revenue_pln_mln, net_income_pln_mln, ebitda_pln_mln, ebit_pln_mln, currency, unit,
   filed_at, reasons IS NULL AS accepted, reasons FROM checked
 """).replace("\n, checked AS", ", checked AS")
+
+PRICE_RETURN_VS_EARNINGS_SQL = _q(VALUATION_MULTIPLES, """
+, bars AS (
+  SELECT company_id, fiscal_period, year(fiscal_period) * 4 + quarter(fiscal_period) - 1 AS pq, stock_price_close AS close
+  FROM silver_prices),
+returns AS (
+  SELECT a.company_id, a.fiscal_period AS fiscal_eoq, a.close,
+    CASE WHEN b.close > 0 THEN (a.close - b.close) / abs(b.close) END AS price_return
+  FROM bars a LEFT JOIN bars b ON b.company_id = a.company_id AND b.pq = a.pq - 1)
+SELECT r.company_id, r.fiscal_eoq, r.close, r.price_return, e.eps_ttm_yoy,
+  CASE WHEN sign(r.price_return) * sign(e.eps_ttm_yoy) <> 0 THEN sign(r.price_return) * sign(e.eps_ttm_yoy) > 0 END AS same_direction
+FROM returns r JOIN eps_trend e USING (company_id, fiscal_eoq)
+""").replace("\n, bars AS", ", bars AS")
+SECTOR_VALUATION_SQL = _q(VALUATION_MULTIPLES, """
+, m AS (
+  SELECT v.*, s.sector FROM valuation_multiples v JOIN silver_companies s USING (company_id)),
+agg AS (
+  SELECT sector, fiscal_eoq, count(*) AS companies,
+    CAST(sum(CAST(close AS DECIMAL(38,2)) * shares_mln) AS DOUBLE) AS market_cap,
+    sum(eps_ttm * CAST(shares_mln AS DOUBLE)) FILTER (WHERE eps_ttm IS NOT NULL AND shares_mln > 0) AS earn,
+    CAST(sum(CAST(close AS DECIMAL(38,2)) * shares_mln) FILTER (WHERE eps_ttm IS NOT NULL AND shares_mln > 0) AS DOUBLE) AS cap
+  FROM m GROUP BY sector, fiscal_eoq)
+SELECT sector, fiscal_eoq, companies, market_cap,
+  CASE WHEN cap > 0 THEN earn / cap END AS earnings_yield,
+  CASE WHEN cap > 0 AND earn / cap > 0 THEN 1.0 / (earn / cap) END AS pe
+FROM agg
+""").replace("\n, m AS", ", m AS")

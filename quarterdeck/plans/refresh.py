@@ -22,19 +22,17 @@ from quarterdeck.plans.checks import quality_report_frame
 from quarterdeck.plans.raw import RawTables, raw_tables
 from quarterdeck.plans.silver import silver_frames
 from quarterdeck.session import warehouse_root
-from quarterdeck.sources.storage import Table, _FileSystem
+from quarterdeck.sources.storage import Table, FileSystem
 
 STEPS = ["bronze", "silver", "gold", "quality"]
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    fs = _FileSystem(spark, source_dir)
-    jfs = fs._fs
+    fs = FileSystem(spark, source_dir)
     parts = []
     for name in ["company_info", "fin_reports", "key_metrics"]:
-        p = fs._p(f"{source_dir.rstrip('/')}/{name}.parquet")
-        for st in jfs.listStatus(p) if jfs.exists(p) else []:
-            parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+        for path, length, mtime in fs.listing(f"{source_dir.rstrip('/')}/{name}.parquet"):
+            parts.append(f"{path}|{length}|{mtime}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
 
 
@@ -42,7 +40,7 @@ class RunState:
     """Finished steps of the current run, kept next to the warehouse."""
 
     def __init__(self, spark: SparkSession, root: str, fingerprint: str):
-        self.fs = _FileSystem(spark, root)
+        self.fs = FileSystem(spark, root)
         self.path = f"{root}/runs/state.json"
         self.fingerprint = fingerprint
         text = self.fs.read_text(self.path)

@@ -51,8 +51,7 @@ class KeyedTable:
         return keep_first(self.data.read(), self.keys, self.order)
 
     def _segment_count(self) -> int:
-        gen = self.data.current_generation()
-        return 0 if gen is None else len(self.data._segments(gen))
+        return len(self.data.paths())
 
     def compact(self) -> None:
         """Fold all segments into one new generation holding one row per key."""
@@ -66,16 +65,10 @@ class KeyedTable:
         return self.data.fs.exists(self._marker(batch_id))
 
     def last_committed(self) -> str | None:
-        names = [n for n in self._log_entries()]
+        """The greatest batch id in the commit log."""
+        names = [n[: -len(".json")] for n in self.data.fs.files(self._log) if n.endswith(".json")]
         return max(names) if names else None
 
-    def _log_entries(self) -> list[str]:
-        fs = self.data.fs
-        p = fs._p(self._log)
-        if not fs._fs.exists(p):
-            return []
-        return [s.getPath().getName()[: -len(".json")] for s in fs._fs.listStatus(p) if s.getPath().getName().endswith(".json")]
-
     def merge(self, batch: DataFrame, batch_id: str, unkeyed: DataFrame | None = None) -> bool:
         """Merge ``batch`` (already restricted to keyed rows) as batch ``batch_id``.
 

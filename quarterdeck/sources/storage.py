@@ -20,7 +20,7 @@ _GEN = re.compile(r"^g=(\d+)$")
 _SEG = re.compile(r"^s=(\d+)$")
 
 
-class _FileSystem:
+class FileSystem:
     """Minimal access to the Hadoop file system that the session's paths live on."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -41,6 +41,23 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def files(self, path: str) -> list[str]:
+        p = self._p(path)
+        if not self._fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isFile()]
+
+    def is_dir(self, path: str) -> bool:
+        return bool(self._fs.getFileStatus(self._p(path)).isDirectory())
+
+    def listing(self, path: str) -> list[tuple[str, int, int]]:
+        """(path, length, modification time) of the entries under ``path``, or of ``path``
+        itself when it is a file."""
+        p = self._p(path)
+        if not self._fs.exists(p):
+            return []
+        return [(str(st.getPath()), int(st.getLen()), int(st.getModificationTime())) for st in self._fs.listStatus(p)]
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 
@@ -78,7 +95,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.fs = _FileSystem(spark, self.path)
+        self.fs = FileSystem(spark, self.path)
 
     def _numbers(self, path: str, pattern: re.Pattern) -> list[int]:
         return sorted(int(m.group(1)) for name in self.fs.children(path) if (m := pattern.match(name)))
@@ -102,14 +119,19 @@ class Table:
     def exists(self) -> bool:
         return self.current_generation() is not None
 
-    def read(self) -> DataFrame:
+    def paths(self) -> list[str]:
+        """Folders holding the current content."""
         gen = self.current_generation()
-        if gen is None:
+        return [] if gen is None else self._segments(gen)
+
+    def read(self) -> DataFrame:
+        paths = self.paths()
+        if not paths:
             raise FileNotFoundError(f"table {self.path} has no committed content")
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(*self._segments(gen))
+        return reader.parquet(*paths)
 
     def _write(self, df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("errorifexists")

@@ -21,7 +21,7 @@ from quarterdeck.functions.dates import close_time, utc_date
 from quarterdeck.operators import ticks
 from quarterdeck.session import checkpoint_root
 from quarterdeck.streaming.feeds import committed_batches, read_batches, read_feed, run_to_end, stream_path, write_batch
-from quarterdeck.sources.storage import _FileSystem
+from quarterdeck.sources.storage import FileSystem
 
 BAR_SCHEMA = T.StructType([
     T.StructField("company_id", T.LongType()),
@@ -44,7 +44,7 @@ class DailyBarsSink:
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.close_hour = close_hour
-        self.fs = _FileSystem(spark, self.out)
+        self.fs = FileSystem(spark, self.out)
 
     def _previous_clock(self, batch_id: int) -> dt.datetime | None:
         clocks = read_batches(self.spark, f"{self.out}/_clock", CLOCK_SCHEMA, before=batch_id)

@@ -8,14 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quarterdeck.sources.storage import _FileSystem
+from quarterdeck.sources.storage import FileSystem
 
 
 def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Path to read table ``name`` as a file stream: its folder, or a glob naming its one file."""
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    fs = _FileSystem(spark, path)
-    if fs._fs.getFileStatus(fs._p(path)).isDirectory():
+    fs = FileSystem(spark, path)
+    if fs.is_dir(path):
         return path
     return f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
 
@@ -27,7 +27,7 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_ba
     return reader.parquet(path)
 
 
-def _attempts(fs: _FileSystem, base: str) -> dict[int, str]:
+def _attempts(fs: FileSystem, base: str) -> dict[int, str]:
     """Committed output folder per batch id: ``bid=<id>-a<attempt>`` holding ``_SUCCESS``."""
     found: dict[int, str] = {}
     for name in sorted(fs.children(base)):
@@ -39,7 +39,7 @@ def _attempts(fs: _FileSystem, base: str) -> dict[int, str]:
 
 def batch_output(spark: SparkSession, base: str, batch_id: int) -> str | None:
     """The committed output of ``batch_id`` under ``base``, if any."""
-    return _attempts(_FileSystem(spark, base), base).get(batch_id)
+    return _attempts(FileSystem(spark, base), base).get(batch_id)
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> str:
@@ -62,7 +62,7 @@ def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str]
 
 def committed_batches(spark: SparkSession, base: str, before: int | None = None) -> list[str]:
     """Committed output folders under ``base``, one per batch id, optionally only earlier ones."""
-    found = _attempts(_FileSystem(spark, base), base)
+    found = _attempts(FileSystem(spark, base), base)
     return [found[b] for b in sorted(found) if before is None or b < before]
 
 

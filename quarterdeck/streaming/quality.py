@@ -19,7 +19,7 @@ from quarterdeck.functions.dates import close_time, utc_date
 from quarterdeck.plans.raw import raw_tables
 from quarterdeck.plans.silver import silver_companies_frames
 from quarterdeck.session import checkpoint_root
-from quarterdeck.sources.storage import _FileSystem
+from quarterdeck.sources.storage import FileSystem
 from quarterdeck.streaming.feeds import read_batches, read_feed, run_to_end, stream_path, write_batch
 
 SUMMARY_SCHEMA = T.StructType([
@@ -64,7 +64,7 @@ class TickQualitySink:
         self.out = out_dir.rstrip("/")
         self.companies = companies
         self.close_hour = close_hour
-        self.fs = _FileSystem(spark, self.out)
+        self.fs = FileSystem(spark, self.out)
 
     def _summaries(self) -> DataFrame:
         return read_batches(self.spark, f"{self.out}/_trades", SUMMARY_SCHEMA)
