@@ -20,7 +20,7 @@ from quarterdeck.plans import bronze, gold, silver
 from quarterdeck.plans.audit import AuditLog
 from quarterdeck.plans.checks import quality_report_frame
 from quarterdeck.plans.raw import RawTables, raw_tables
-from quarterdeck.plans.silver import silver_frames
+from quarterdeck.plans.silver import SilverFrames
 from quarterdeck.session import warehouse_root
 from quarterdeck.sources.storage import Table, FileSystem
 
@@ -79,9 +79,12 @@ def run_refresh(spark: SparkSession, raw: RawTables, root: str, state: RunState)
         state.mark("gold")
     gold.register_gold(spark, g_tables, root)
     if "quality" not in state.done:
+        # Checks read the tables as written: raw checks the bronze copies, silver checks silver.
         bronze_raw = RawTables(b["companies_info"], b["fin_reports"], b["key_metrics"], raw.quote_ticks, raw.shares_history, raw.fx_rates)
-        frames = silver_frames(b["companies_info"], b["fin_reports"], b["key_metrics"])
-        Table(spark, f"{root}/reports/quality_report").overwrite(quality_report_frame(bronze_raw, frames).coalesce(1))
+        written = SilverFrames(
+            s["companies_info"], None, s["fin_reports"], None, s["key_metrics"], None
+        )
+        Table(spark, f"{root}/reports/quality_report").overwrite(quality_report_frame(bronze_raw, written).coalesce(1))
         state.mark("quality")
     counts = []
     for layer, tables in [("bronze", b_tables), ("silver", s_tables), ("gold", g_tables)]:
