@@ -146,3 +146,13 @@ def test_keyed_merge_is_order_free_idempotent_and_compacts(spark, data_dir, tmp_
     expected = keep_first(keyed, ["company_id", "fiscal_eoq"], upserts.report_order())
     assert sorted(table.read().collect()) == sorted(expected.collect())
     assert table.data.current_generation() > 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_accepted_plus_quarantined_is_the_input(spark, data_dir, folder):
+    raw = raw_tables(spark, os.path.join(data_dir, folder))
+    s = silver_frames(raw.company_info, raw.fin_reports, raw.key_metrics)
+    assert s.reports.count() + s.reports_quarantine.count() == raw.fin_reports.count()
+    companies_kept = raw.company_info.select("company_id").distinct().count()
+    assert s.companies.count() + s.companies_quarantine.count() == companies_kept
+    assert s.companies.count() == s.companies.select("company_id").distinct().count()
