@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterdeck.operators import analytics as A
 from quarterdeck.plans.raw import RawTables, raw_tables
