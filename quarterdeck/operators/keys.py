@@ -7,16 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterdeck.session import checkpoint_root, sized_partitions
+
 _PID = "_part"
 _POS = "_pos"
 
 
-def _target_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    conf = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
-
-
 def surrogate_key(
     df: DataFrame,
     name: str,
@@ -34,7 +30,8 @@ def surrogate_key(
     ``order`` should be total up to identical rows; then the keys are the same on every run and
     under every partitioning.
     """
-    n = num_partitions or _target_partitions(df)
+    n = num_partitions or sized_partitions(df)
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # Reliable checkpoint: the numbering below reads the partitions twice, so they must not be
     # recomputed with different boundaries, and a lost executor must not lose them.

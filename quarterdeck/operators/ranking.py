@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarterdeck.session import checkpoint_root
+from quarterdeck.session import checkpoint_root, sized_partitions
 
 _PID, _POS, _FIRST = "_rk_part", "_rk_pos", "_rk_first"
 
@@ -131,7 +131,7 @@ def percent_rank(
     parts = list(partition_cols)
     key = F.col(order_col).asc_nulls_first() if ascending else F.col(order_col).desc_nulls_last()
     order = [F.col(p).asc_nulls_first() for p in parts] + [key]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = num_partitions or sized_partitions(df)
     stable = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     schema = T.StructType(
         stable.schema.fields

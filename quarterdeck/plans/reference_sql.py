@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the jobs return, over the raw tables registered
-as views under their own names and with the session time zone set to UTC.
+as views under their own names. Calendar dates of instants are taken in UTC explicitly, so the
+statements do not depend on the session time zone.
 
 The statements are written independently of the Spark plans, row by row from the rules of each
 job, so that tests can compare the two. Shared steps are kept as CTE fragments below.
@@ -234,7 +235,7 @@ UNIQUE_TRADES = """
 unique_trades AS (
   SELECT tick_id, arg_min(company_id, received_at) AS company_id, arg_min(traded_at, received_at) AS traded_at,
     arg_min(price, received_at) AS price, arg_min(volume, received_at) AS volume,
-    min(received_at) AS received_at, CAST(arg_min(traded_at, received_at) AS DATE) AS session_date
+    min(received_at) AS received_at, CAST(arg_min(traded_at, received_at) AT TIME ZONE 'UTC' AS DATE) AS session_date
   FROM quote_ticks GROUP BY tick_id)"""
 
 DAILY_BARS = UNIQUE_TRADES + """,
@@ -478,19 +479,19 @@ SELECT company_id, session_date,
   arg_min(price, (traded_at, tick_id)) AS open, max(price) AS high, min(price) AS low,
   arg_max(price, (traded_at, tick_id)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades
 FROM unique_trades
-WHERE price > 0 AND received_at < CAST(session_date AS TIMESTAMP) + INTERVAL 26 HOUR
+WHERE price > 0 AND received_at AT TIME ZONE 'UTC' < CAST(session_date AS TIMESTAMP) + INTERVAL 26 HOUR
 GROUP BY ALL
 """)
 STREAM_REPORT_UPSERTS_SQL = UPSERT_REPORT_RESTATEMENTS_SQL
 STREAM_QUOTE_UPSERTS_SQL = UPSERT_DAILY_QUOTES_SQL
 STREAM_TICK_QUALITY_SQL = _q(SILVER_COMPANIES, """
 , per_trade AS (
-  SELECT tick_id, CAST(traded_at AS DATE) AS session_date, count(*) AS n, count(price) = 0 AS null_price,
+  SELECT tick_id, CAST(traded_at AT TIME ZONE 'UTC' AS DATE) AS session_date, count(*) AS n, count(price) = 0 AS null_price,
     count(volume) = 0 AS null_volume, min(received_at) AS first_received, arg_min(company_id, received_at) AS company_id
   FROM quote_ticks GROUP BY ALL)
 SELECT session_date, sum(n) AS n_rows, count(*) AS trades, sum(n) - count(*) AS duplicate_rows,
   count(*) FILTER (WHERE null_price) AS null_price, count(*) FILTER (WHERE null_volume) AS null_volume,
-  count(*) FILTER (WHERE first_received >= CAST(session_date AS TIMESTAMP) + INTERVAL 26 HOUR) AS late_trades,
+  count(*) FILTER (WHERE first_received AT TIME ZONE 'UTC' >= CAST(session_date AS TIMESTAMP) + INTERVAL 26 HOUR) AS late_trades,
   count(*) FILTER (WHERE company_id IS NULL OR company_id NOT IN (SELECT company_id FROM silver_companies)) AS unknown_company
 FROM per_trade GROUP BY session_date
 """).replace("\n, per_trade", ", per_trade")

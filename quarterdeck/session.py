@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -66,3 +67,18 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(source_dir)) or "source"
     return f"{base.rstrip('/')}/{name}-{tag}"
+
+
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_partitions(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partitions for an explicit repartition of ``df``: one per ``target_bytes`` of its
+    estimated size, and never fewer than ``spark.sql.shuffle.partitions``."""
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return floor
+    return max(floor, min(1_000_000, -(-size // target_bytes)))

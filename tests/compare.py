@@ -15,7 +15,8 @@ RAW = ["company_info", "fin_reports", "key_metrics", "quote_ticks", "shares_hist
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone far from UTC, so any statement that relied on the session zone would show it.
+    con.execute("SET TimeZone = 'Asia/Tokyo'")
     for name in RAW:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(source_dir, name + '.parquet')}')")
     return con
