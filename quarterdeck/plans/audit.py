@@ -34,7 +34,7 @@ class AuditLog:
 
     def _record(self, layer: str, name: str, rows: int | None, seconds: float, status: str, error: str | None, started: dt.datetime) -> None:
         row = [(self.run_id, layer, name, rows, max(0.0, seconds), status, error, started)]
-        self.table.append(self.spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1))
+        self.table.append(self.spark.createDataFrame(row, AUDIT_SCHEMA).coalesce(1), compact_at=64)
 
     def stage(self, layer: str, name: str, table: Table, df: DataFrame) -> tuple[str, int]:
         """Write ``df`` to a staging folder of ``table``, counting its rows on the way.

@@ -33,7 +33,7 @@ def gold_frames(companies: DataFrame, reports: DataFrame, prices: DataFrame) ->
     )
 
 
-def gold_from_source(spark: SparkSession, source_dir: str) -> GoldFrames:
+def _gold_from_source(spark: SparkSession, source_dir: str) -> GoldFrames:
     raw = raw_tables(spark, source_dir)
     s = silver_frames(raw.company_info, raw.fin_reports, raw.key_metrics)
     return gold_frames(s.companies, s.reports, s.prices)
@@ -93,7 +93,7 @@ def gold_fact_stockprice(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the gold relations and register them in the ``gold`` namespace; row count per name."""
     root = warehouse_root(spark, source_dir)
-    tables = write_gold(spark, gold_from_source(spark, source_dir), root)
+    tables = write_gold(spark, _gold_from_source(spark, source_dir), root)
     return register_gold(spark, tables, root)
 
 
@@ -103,7 +103,7 @@ def cross_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     Because the price fact pads every dimension company, this is empty by construction; it
     keeps the warehouse's original audit query runnable.
     """
-    g = gold_from_source(spark, source_dir)
+    g = _gold_from_source(spark, source_dir)
     with_dim = g.fact_results.join(g.dim_company, "company_id")
     absent = with_dim.join(g.fact_stockprice.select("company_id"), "company_id", "left_anti")
     return absent.select(
@@ -114,7 +114,7 @@ def cross_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_market_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reports of companies with no real share-price bar at all; padded rows on either side
     do not count."""
-    g = gold_from_source(spark, source_dir)
+    g = _gold_from_source(spark, source_dir)
     reports = g.fact_results.where(F.col("fiscal_period").isNotNull())
     priced = g.fact_stockprice.where(F.col("fiscal_period").isNotNull()).select("company_id")
     return reports.join(priced, "company_id", "left_anti").select(*g.fact_results.columns)
@@ -122,7 +122,7 @@ def missing_market_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def missing_market_data_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reports whose company has no share-price bar for that same quarter end."""
-    g = gold_from_source(spark, source_dir)
+    g = _gold_from_source(spark, source_dir)
     reports = g.fact_results.where(F.col("fiscal_period").isNotNull())
     priced = g.fact_stockprice.where(F.col("fiscal_period").isNotNull()).select("company_id", "fiscal_period")
     return reports.join(priced, ["company_id", "fiscal_period"], "left_anti").select(*g.fact_results.columns)

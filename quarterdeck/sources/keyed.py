@@ -80,7 +80,7 @@ class KeyedTable:
         incoming = keep_first(batch.select(*self.schema.fieldNames()), self.keys, self.order)
         self.data.append(incoming)
         if unkeyed is not None:
-            self.quarantine.append(unkeyed)
+            self.quarantine.append(unkeyed, compact_at=self.compact_every)
         self.data.fs.write_text(self._marker(batch_id), json.dumps({"batch": batch_id}))
         if self._segment_count() >= self.compact_every:
             self.compact()

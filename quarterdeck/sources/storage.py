@@ -162,8 +162,12 @@ class Table:
         """
         return self.commit(self.stage(df, partition_by))
 
-    def append(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Add ``df``'s rows as a new segment of the current generation."""
+    def append(self, df: DataFrame, partition_by: list[str] | None = None, compact_at: int | None = None) -> None:
+        """Add ``df``'s rows as a new segment of the current generation.
+
+        With ``compact_at``, a generation that reaches that many segments is rewritten as one
+        new generation, so small appends do not pile up into many small files.
+        """
         gen = self.current_generation()
         if gen is None:
             self.overwrite(df, partition_by)
@@ -171,6 +175,8 @@ class Table:
         base = f"{self.path}/g={gen:06d}"
         segs = self._numbers(base, _SEG)
         self._write(df, f"{base}/s={segs[-1] + 1:06d}", partition_by)
+        if compact_at is not None and len(self.paths()) >= compact_at:
+            self.overwrite(self.read().coalesce(max(1, len(self.paths()) // compact_at)), partition_by)
 
     def create_empty(self, schema: T.StructType) -> None:
         """Start an empty generation with ``schema``."""

@@ -156,3 +156,11 @@ def test_silver_accepted_plus_quarantined_is_the_input(spark, data_dir, folder):
     companies_kept = raw.company_info.select("company_id").distinct().count()
     assert s.companies.count() + s.companies_quarantine.count() == companies_kept
     assert s.companies.count() == s.companies.select("company_id").distinct().count()
+
+
+def test_small_appends_are_compacted(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "log"))
+    for i in range(7):
+        table.append(spark.range(i, i + 1), compact_at=3)
+    assert sorted(r.id for r in table.read().collect()) == list(range(7))
+    assert len(table.paths()) < 3
