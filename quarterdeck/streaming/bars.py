@@ -86,8 +86,11 @@ class DailyBarsSink:
         write_batch(bars.select(*BAR_SCHEMA.fieldNames()), f"{self.out}/bars", batch_id)
 
     def flush(self) -> None:
-        """Close every still-open day; for the end of a finite feed. Its output counts as the
-        batch after the last one."""
+        """Close every still-open day, for a feed that has ended for good.
+
+        The bars go to their own area, keyed by the last batch seen, so flushing twice writes
+        them once.
+        """
         done = committed_batches(self.spark, f"{self.out}/_clock")
         last = max((int(d.rsplit("/bid=", 1)[1].split("-")[0]) for d in done), default=-1)
         clock = read_batches(self.spark, f"{self.out}/_clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
@@ -95,10 +98,11 @@ class DailyBarsSink:
         if clock is not None:
             open_days = open_days.where(close_time("session_date", self.close_hour) > F.lit(clock))
         bars = ticks.bars_from_trades(ticks.unique_trades(open_days))
-        write_batch(bars.select(*BAR_SCHEMA.fieldNames()), f"{self.out}/bars", last + 1)
+        write_batch(bars.select(*BAR_SCHEMA.fieldNames()), f"{self.out}/bars_flushed", max(last, 0))
 
     def bars(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.out}/bars", BAR_SCHEMA).select(*BAR_SCHEMA.fieldNames())
+        emitted = read_batches(self.spark, f"{self.out}/bars", BAR_SCHEMA)
+        return emitted.unionByName(read_batches(self.spark, f"{self.out}/bars_flushed", BAR_SCHEMA))
 
     def late(self) -> DataFrame:
         return read_batches(self.spark, f"{self.out}/late", LATE_SCHEMA)

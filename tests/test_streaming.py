@@ -83,3 +83,18 @@ def test_report_upserts_out_of_order_batches(spark, data_dir, tmp_path):
     assert spark_rows(result) == spark_rows(expected.select(*result.columns))
     assert result.count() == result.select("company_id", "fiscal_eoq").distinct().count()
     assert set(S.REPORT_FILINGS.fieldNames()) == set(result.columns)
+
+
+def test_flush_closes_the_days_left_open_by_a_cut_feed(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    raw = raw_tables(spark, source).quote_ticks
+    folder, staged = feed_dir(spark, tmp_path, raw, "received_at", 6)
+    move_in(staged, folder, 0, 3)
+    received = spark.read.schema(S.QUOTE_TICKS).parquet(folder)
+    sink = run_daily_bars(spark, folder, str(tmp_path / "out"), str(tmp_path / "cp"), files_per_batch=1)
+    before = sink.bars().count()
+    sink.flush()
+    sink.flush()
+    expected = ticks.bars_from_trades(ticks.on_time(ticks.unique_trades(received)))
+    assert sink.bars().count() > before
+    assert spark_rows(sink.bars()) == spark_rows(expected.select(*sink.bars().columns))
