@@ -297,9 +297,8 @@ def valuation_score(
 
 def undervalued_companies(scores: DataFrame, companies: DataFrame) -> DataFrame:
     """Companies flagged undervalued in the latest scored quarter, with name and sector."""
-    latest = scores.agg(F.max("fiscal_eoq").alias("_latest"))
-    at_latest = scores.join(F.broadcast(latest), scores["fiscal_eoq"] == latest["_latest"], "left_semi")
-    flagged = at_latest.where(F.col("undervalued"))
+    latest = scores.select(F.max("fiscal_eoq")).scalar()
+    flagged = scores.where((F.col("fiscal_eoq") == latest) & F.col("undervalued"))
     return flagged.join(companies.select("company_id", "ticker", "company_name", "sector"), "company_id").select(
         "company_id", "fiscal_eoq", "ticker", "company_name", "sector", "score", "pe"
     )
