@@ -98,3 +98,30 @@ def test_flush_closes_the_days_left_open_by_a_cut_feed(spark, data_dir, tmp_path
     expected = ticks.bars_from_trades(ticks.on_time(ticks.unique_trades(received)))
     assert sink.bars().count() > before
     assert spark_rows(sink.bars()) == spark_rows(expected.select(*sink.bars().columns))
+
+
+def test_tick_quality_stream_restart_counts_each_row_once(spark, data_dir, tmp_path):
+    from quarterdeck.plans.silver import silver_companies_frames
+    from quarterdeck.streaming.quality import day_counts, run_tick_quality
+
+    source = os.path.join(data_dir, "odd")
+    raw = raw_tables(spark, source)
+    companies, _ = silver_companies_frames(raw.company_info)
+    known = companies.select("company_id")
+    folder, staged = feed_dir(spark, tmp_path, raw.quote_ticks, "received_at", 5)
+    out, cp = str(tmp_path / "q_out"), str(tmp_path / "q_cp")
+    move_in(staged, folder, 0, 2)
+    run_tick_quality(spark, folder, known, out, cp, files_per_batch=1)
+    move_in(staged, folder, 2, 5)
+    sink = run_tick_quality(spark, folder, known, out, cp, files_per_batch=2)
+    whole = raw.quote_ticks.withColumn("session_date", F.to_date("traded_at")).groupBy("tick_id", "session_date").agg(
+        F.first("company_id", ignorenulls=True).alias("company_id"),
+        F.count(F.lit(1)).alias("rows"),
+        (F.count("price") > 0).alias("has_price"),
+        (F.count("volume") > 0).alias("has_volume"),
+        F.min("received_at").alias("first_received"),
+    )
+    expected = day_counts(whole, known)
+    got = sink.counts()
+    assert spark_rows(got) == spark_rows(expected.select(*got.columns))
+    assert got.agg(F.sum("n_rows")).first()[0] == raw.quote_ticks.count()
