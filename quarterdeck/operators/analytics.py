@@ -307,8 +307,9 @@ def undervalued_companies(scores: DataFrame, companies: DataFrame) -> DataFrame:
 def sector_efficiency(clean: DataFrame, companies: DataFrame, shares: DataFrame) -> DataFrame:
     """Per sector (NULL as its own) and quarter: company count, EBIT and EBITDA margins and EPS,
     each a ratio of sums over the rows that qualify for it."""
-    sh = shares_at_quarter_end(clean, shares)
-    rows = clean.join(companies.select("company_id", "sector"), "company_id").join(sh, ["company_id", "fiscal_eoq"], "left")
+    # The as-of lookup carries the measures along, so the clean rows are shuffled by company once.
+    with_shares = shares_at_quarter_end(clean, shares, keep=["revenue", "net_income", "ebitda", "ebit"])
+    rows = with_shares.join(companies.select("company_id", "sector"), "company_id")
     pos_rev = F.col("revenue") > 0
 
     def ratio_of_sums(num: str, den: str, cond: Column) -> Column:
