@@ -650,3 +650,33 @@ SELECT sector, fiscal_eoq, companies, market_cap,
   CASE WHEN cap > 0 AND earn / cap > 0 THEN 1.0 / (earn / cap) END AS pe
 FROM agg
 """).replace("\n, m AS", ", m AS")
+
+DATES_OUT_OF_BOUNDS_SQL = _q(SILVER_PRICES, """
+SELECT DISTINCT fiscal_period FROM silver_prices
+WHERE fiscal_period < DATE '2022-03-31' OR fiscal_period > current_date
+""")
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql.strip()}) AS counted)"
+
+
+# Every check: checked relation, rule, the relation's rows and the check's violations.
+_QUALITY_CHECKS = [
+    ("company_info", "duplicate_companies", "SELECT * FROM company_info", DUPLICATE_COMPANIES_SQL),
+    ("company_info", "untrimmed_text", "SELECT * FROM company_info", UNTRIMMED_TEXT_SQL),
+    ("silver_financials", "duplicate_reports", SILVER_FINANCIALS_SQL, DUPLICATE_REPORTS_SQL),
+    ("silver_financials", "keys_out_of_range", SILVER_FINANCIALS_SQL, KEYS_OUT_OF_RANGE_SQL),
+    ("silver_financials", "invalid_revenue", SILVER_FINANCIALS_SQL, INVALID_REVENUE_SQL),
+    ("key_metrics", "negative_prices", "SELECT * FROM key_metrics", NEGATIVE_PRICES_SQL),
+    ("key_metrics", "invalid_dates", "SELECT * FROM key_metrics", INVALID_DATES_SQL),
+    ("key_metrics", "duplicate_quotes", "SELECT * FROM key_metrics", DUPLICATE_QUOTES_SQL),
+    ("silver_prices", "dates_out_of_bounds", SILVER_PRICES_SQL, DATES_OUT_OF_BOUNDS_SQL),
+    ("upsert_daily_quotes", "ohlc_consistency", UPSERT_DAILY_QUOTES_SQL, OHLC_CONSISTENCY_SQL),
+    ("key_metrics", "find_off_calendar", "SELECT * FROM key_metrics", FIND_OFF_CALENDAR_SQL),
+]
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{rule}' AS rule, {_count(checked)} AS rows_checked, "
+    f"{_count(found)} AS violations, {_count(found)} = 0 AS passed"
+    for table, rule, checked, found in _QUALITY_CHECKS
+) + "\n"
