@@ -56,6 +56,11 @@ class AuditLog:
         self._pending[(layer, name)] = (rows, time.monotonic() - t0, started)
         return staged, rows
 
+    def failed(self, layer: str, name: str, error: str) -> None:
+        """Record a staged write that was refused before it was switched in."""
+        rows, seconds, started = self._pending.pop((layer, name))
+        self._record(layer, name, rows, seconds, "failed", error[:2000], started)
+
     def committed(self, layer: str, name: str) -> None:
         rows, seconds, started = self._pending.pop((layer, name))
         self._record(layer, name, rows, seconds, "ok", None, started)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quarterdeck import schemas as S
 from quarterdeck.plans.audit import AuditLog
-from quarterdeck.sources.csv import csv_bulk_load
+from quarterdeck.sources.csv import TooManyRejects, parse_delimited
 from quarterdeck.sources.storage import Table
 
 BRONZE_TABLES = ["companies_info", "fin_reports", "key_metrics"]
@@ -29,23 +32,40 @@ def run_bronze(
 
     Each source is either a DataFrame of rows taken as they are, or the path of a
     comma-separated file read by position with the table's declared schema, header skipped.
-    A file with more than ``max_errors`` rejected lines fails the load before anything of it is
-    written. Written rows equal the accepted source rows, repeats included.
+    A file with more than ``max_errors`` rejected lines fails the load and leaves that table as
+    it was. Written rows equal the accepted source rows, repeats included.
     """
     tables = bronze_tables(spark, root)
     summary = []
     for name in BRONZE_TABLES:
         src = sources[name]
         if isinstance(src, str):
-            load = csv_bulk_load(spark, src, BRONZE_SCHEMAS[name], max_errors)
-            rows, read, rejected = load.rows, load.rows_read, load.rows_rejected
+            read, rejected, written = _load_file(spark, src, name, tables[name], audit, max_errors)
         else:
-            rows, read, rejected = src.select(*BRONZE_SCHEMAS[name].fieldNames()), None, 0
-        written = audit.write("bronze", name, tables[name], rows)
-        summary.append((name, written if read is None else read, rejected, written))
+            written = audit.write("bronze", name, tables[name], src.select(*BRONZE_SCHEMAS[name].fieldNames()))
+            read, rejected = written, 0
+        summary.append((name, read, rejected, written))
     return spark.createDataFrame(summary, SUMMARY)
 
 
+def _load_file(spark: SparkSession, path: str, name: str, table: Table, audit: AuditLog, max_errors: int) -> tuple[int, int, int]:
+    """Load one file in a single pass: lines read and rejected are counted as metrics of the
+    staged write, and the table switches to the new rows only when the rejects are within the
+    limit."""
+    parsed = parse_delimited(spark, path, BRONZE_SCHEMAS[name])
+    lines = Observation(f"lines_{name}_{uuid.uuid4().hex[:8]}")
+    observed = parsed.observe(lines, F.count(F.lit(1)).alias("read"), F.count_if("_rejected").alias("rejected"))
+    accepted = observed.where(~F.col("_rejected")).drop("_rejected")
+    staged, written = audit.stage("bronze", name, table, accepted)
+    read, rejected = int(lines.get["read"]), int(lines.get["rejected"])
+    if rejected > max_errors:
+        audit.failed("bronze", name, f"{path}: {rejected} rejected lines exceed the limit of {max_errors}")
+        raise TooManyRejects(f"{path}: {rejected} rejected lines exceed the limit of {max_errors}")
+    table.commit(staged)
+    audit.committed("bronze", name)
+    return read, rejected, written
+
+
 def load_bronze_files(
     spark: SparkSession, company_rows: DataFrame, reports_csv: str, metrics_csv: str, root: str, max_errors: int = 10
 ) -> DataFrame:

@@ -68,6 +68,11 @@ def csv_bulk_load(spark: SparkSession, path: str, schema: T.StructType, max_erro
     return CsvLoad(rows=rows, rows_read=read, rows_rejected=rejected)
 
 
+def parse_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every data line of ``path`` converted to ``schema``, with a ``_rejected`` flag."""
+    return _parse(spark, path, schema)
+
+
 def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as comma-separated text: one header line, CRLF line ends, NULL as an empty
     field, ISO timestamps, and field values exactly as they are (no trimming)."""

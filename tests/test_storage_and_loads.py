@@ -164,3 +164,23 @@ def test_small_appends_are_compacted(spark, tmp_path):
         table.append(spark.range(i, i + 1), compact_at=3)
     assert sorted(r.id for r in table.read().collect()) == list(range(7))
     assert len(table.paths()) < 3
+
+
+def test_bronze_file_load_refuses_too_many_rejects(spark, data_dir, tmp_path):
+    from quarterdeck.plans.audit import AuditLog
+    from quarterdeck.plans.bronze import bronze_tables, run_bronze
+
+    raw = raw_tables(spark, os.path.join(data_dir, "sf0.001"))
+    root = str(tmp_path / "wh")
+    audit = AuditLog(spark, f"{root}/audit/load_audit")
+    # Made-up price lines for the test: one good, two with text in a price column.
+    lines = [PRICE_HEADER, "1,2024-01-02,10.5,9,11,10,vendor_a,2024-01-02T18:00:00Z",
+             "1,2024-01-03,x,9,11,10,vendor_a,2024-01-03T18:00:00Z", "1,2024-01-04,y,9,11,10,vendor_a,2024-01-04T18:00:00Z"]
+    prices = write_lines(str(tmp_path / "prices"), lines)
+    sources = {"companies_info": raw.company_info, "fin_reports": raw.fin_reports, "key_metrics": prices}
+    summary = {r.table_name: r for r in run_bronze(spark, sources, root, audit, max_errors=2).collect()}
+    assert (summary["key_metrics"].rows_read, summary["key_metrics"].rows_rejected, summary["key_metrics"].rows_written) == (3, 2, 1)
+    with pytest.raises(TooManyRejects):
+        run_bronze(spark, sources, root, audit, max_errors=1)
+    assert bronze_tables(spark, root)["key_metrics"].read().count() == 1
+    assert audit.rows().where("status = 'failed'").count() == 1
