@@ -86,3 +86,16 @@ def test_sector_margin_quantiles_within_tolerance(spark, data_dir):
         assert r.companies == len(values) and r.p25 <= r.p50 <= r.p75
         for p, v in [(0.25, r.p25), (0.5, r.p50), (0.75, r.p75)]:
             assert _within(values, v, p)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_single_partition_steps_only_combine_small_summaries(spark, data_dir, name):
+    """A single-partition exchange may feed only a keyless aggregate (one partial row per task)
+    or the running offset over per-partition counts, never a window over the rows themselves."""
+    lines = plan_text(JOBS[name](spark, os.path.join(data_dir, "sf0.001"))).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            parent = lines[i - 1]
+            keyless_aggregate = "HashAggregate(keys=[]" in parent
+            partition_offsets = "_part" in parent and ("Window [sum(_rows" in parent or "Sort [" in parent)
+            assert keyless_aggregate or partition_offsets, parent
