@@ -408,16 +408,26 @@ def report_coverage(clean: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def fill_missing_quarters(clean: DataFrame) -> DataFrame:
+def fill_missing_quarters(clean: DataFrame, strategy: str = "null") -> DataFrame:
     """Every calendar quarter from each company's first to last report; missing quarters get
-    NULL amounts and ``is_filled`` true."""
+    ``is_filled`` true and amounts NULL (``strategy='null'``) or carried forward from the last
+    reported quarter (``strategy='carry_forward'``). Quarters outside a company's span are not
+    added, so each company gets at most one row per calendar quarter."""
+    if strategy not in ("null", "carry_forward"):
+        raise ValueError(f"unknown fill strategy {strategy!r}")
     span = clean.groupBy("company_id").agg(F.min("q").alias("_lo"), F.max("q").alias("_hi"))
     grid = span.select("company_id", F.explode(F.sequence("_lo", "_hi")).alias("q"))
     joined = grid.join(clean, ["company_id", "q"], "left")
+    amounts = [F.col(m) for m in CLEAN_MEASURES]
+    if strategy == "carry_forward":
+        w = _company_q().rowsBetween(Window.unboundedPreceding, 0)
+        amounts = [
+            F.when(F.col("filed_at").isNull(), F.last(m, ignorenulls=True).over(w)).otherwise(F.col(m)) for m in CLEAN_MEASURES
+        ]
     return joined.select(
         "company_id",
         quarter_end_from_index("q").alias("fiscal_eoq"),
-        *CLEAN_MEASURES,
+        *[a.alias(m) for a, m in zip(amounts, CLEAN_MEASURES)],
         F.col("filed_at").isNull().alias("is_filled"),
     )
 

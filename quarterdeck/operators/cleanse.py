@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarterdeck import schemas as S
 from quarterdeck.functions.dates import quarter_end_from_label
@@ -82,31 +83,60 @@ def cleanse_companies(raw: DataFrame) -> DataFrame:
     return company_rules(cleaned)
 
 
-def conform_reports(df: DataFrame, fill_revenue: bool = False) -> DataFrame:
-    """Fit report rows to the silver types.
-
-    Amounts are rounded half away from zero to two places; an amount needing more than eight
-    digits before the point becomes NULL and its column is named in ``reasons``, as is a label
-    longer than ten characters (the label itself is kept). ``rejected`` tells whether any rule
-    failed. With ``fill_revenue`` a NULL revenue becomes 0 before rounding.
+def conform_schema(
+    df: DataFrame,
+    schema: T.StructType,
+    max_lengths: Mapping[str, int] | None = None,
+    defaults: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Fit ``df``'s columns to ``schema`` and name every value that does not fit.
+
+    Decimal columns are rounded half away from zero to the target scale; a value needing more
+    digits before the point than the target allows becomes NULL. Text columns listed in
+    ``max_lengths`` are kept as they are but flagged when longer (in characters). Other columns
+    are cast. ``defaults`` replace NULLs before rounding. ``reasons`` joins the names of the
+    failing columns in schema order (NULL when all fit) and ``rejected`` tells whether any
+    failed. NULL values never fail. Columns of ``df`` outside ``schema`` are kept unchanged.
     """
-    rounded = {}
-    checks: list[tuple[str, Column]] = [("fiscal_period", F.length("fiscal_period") > S.LABEL_MAX)]
-    for m in S.MEASURES:
-        value = F.col(m)
-        if fill_revenue and m == "revenue_pln_mln":
-            value = F.coalesce(value, F.lit(0).cast(S.AMOUNT_RAW))
-        r = round_half_up(value, 2)
-        ok = fits_amount(r, S.AMOUNT_INT_DIGITS)
-        checks.append((m, ~ok))
-        rounded[m] = F.when(ok, r).cast(S.AMOUNT)
+    max_lengths = dict(max_lengths or {})
+    defaults = dict(defaults or {})
+    fitted: dict[str, Column] = {}
+    checks: list[tuple[str, Column]] = []
+    for field in schema.fields:
+        value = F.col(field.name)
+        if field.name in defaults:
+            value = F.coalesce(value, F.lit(defaults[field.name]).cast(dict(df.dtypes)[field.name]))
+        dtype = field.dataType
+        if isinstance(dtype, T.DecimalType):
+            r = round_half_up(value, dtype.scale)
+            ok = fits_amount(r, dtype.precision - dtype.scale)
+            checks.append((field.name, ~ok))
+            fitted[field.name] = F.when(ok, r).cast(dtype)
+        elif isinstance(dtype, T.StringType) and field.name in max_lengths:
+            checks.append((field.name, F.length(value) > max_lengths[field.name]))
+            fitted[field.name] = value.cast(dtype)
+        else:
+            fitted[field.name] = value.cast(dtype)
     reasons = _reasons(checks)
-    # One projection over the input columns: the checks must see the amounts before rounding
-    # replaces them.
-    out = [rounded[c].alias(c) if c in rounded else F.col(c) for c in df.columns]
+    # One projection over the input columns: the checks must see the values before they are
+    # replaced.
+    out = [fitted[c].alias(c) if c in fitted else F.col(c) for c in df.columns]
     return df.select(*out, reasons.alias("reasons"), reasons.isNotNull().alias("rejected"))
 
 
+REPORT_TYPES = T.StructType(
+    [T.StructField("fiscal_period", T.StringType())] + [T.StructField(m, S.AMOUNT) for m in S.MEASURES]
+)
+
+
+def conform_reports(df: DataFrame, fill_revenue: bool = False) -> DataFrame:
+    """Fit report rows to the silver types: amounts to two places (at most eight digits before
+    the point), labels up to ten characters. With ``fill_revenue`` a NULL revenue becomes 0
+    before rounding."""
+    defaults = {"revenue_pln_mln": 0} if fill_revenue else None
+    return conform_schema(df, REPORT_TYPES, {"fiscal_period": S.LABEL_MAX}, defaults)
+
+
 def silver_report_rows(raw: DataFrame) -> DataFrame:
     """Typed report rows with their quarantine verdict in ``reasons``; nothing is filtered."""
     dated = derive_quarter_end(raw)

@@ -163,3 +163,19 @@ def fact_stockprice(companies: DataFrame, prices: DataFrame) -> DataFrame:
     fact = _padded_fact(companies, prices, "fiscal_period", S.PRICES)
     order = [F.col(c).asc_nulls_first() for c in ["company_id", "fiscal_period", *S.PRICES]]
     return surrogate_key(fact, "stockprice_key", order)
+
+
+def cross_fact_audit(results: DataFrame, dim: DataFrame, prices: DataFrame) -> DataFrame:
+    """Result rows, with their company attributes, whose company has no row at all in the
+    price fact (padded rows count as rows)."""
+    with_dim = results.join(dim, "company_id")
+    absent = with_dim.join(prices.select("company_id"), "company_id", "left_anti")
+    return absent.select(*results.columns, *[c for c in dim.columns if c != "company_id"])
+
+
+def missing_market_data(results: DataFrame, prices: DataFrame, keys: tuple[str, ...] = ("company_id",)) -> DataFrame:
+    """Real result rows with no real price row on ``keys``: by company (the default), or by
+    company and period. Padded rows (NULL period) on either side never count."""
+    real = results.where(F.col("fiscal_period").isNotNull())
+    priced = prices.where(F.col("fiscal_period").isNotNull()).select(*keys)
+    return real.join(priced, list(keys), "left_anti").select(*results.columns)

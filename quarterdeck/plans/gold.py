@@ -5,9 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarterdeck import schemas as S
 from quarterdeck.operators import model
 from quarterdeck.plans.raw import raw_tables
 from quarterdeck.plans.silver import silver_frames
@@ -104,25 +102,17 @@ def cross_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     keeps the warehouse's original audit query runnable.
     """
     g = _gold_from_source(spark, source_dir)
-    with_dim = g.fact_results.join(g.dim_company, "company_id")
-    absent = with_dim.join(g.fact_stockprice.select("company_id"), "company_id", "left_anti")
-    return absent.select(
-        "result_key", "company_id", "fiscal_period", *S.MEASURES, "ticker", "company_name", "sector", "industry"
-    )
+    return model.cross_fact_audit(g.fact_results, g.dim_company, g.fact_stockprice)
 
 
 def missing_market_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reports of companies with no real share-price bar at all; padded rows on either side
     do not count."""
     g = _gold_from_source(spark, source_dir)
-    reports = g.fact_results.where(F.col("fiscal_period").isNotNull())
-    priced = g.fact_stockprice.where(F.col("fiscal_period").isNotNull()).select("company_id")
-    return reports.join(priced, "company_id", "left_anti").select(*g.fact_results.columns)
+    return model.missing_market_data(g.fact_results, g.fact_stockprice)
 
 
 def missing_market_data_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reports whose company has no share-price bar for that same quarter end."""
     g = _gold_from_source(spark, source_dir)
-    reports = g.fact_results.where(F.col("fiscal_period").isNotNull())
-    priced = g.fact_stockprice.where(F.col("fiscal_period").isNotNull()).select("company_id", "fiscal_period")
-    return reports.join(priced, ["company_id", "fiscal_period"], "left_anti").select(*g.fact_results.columns)
+    return model.missing_market_data(g.fact_results, g.fact_stockprice, ("company_id", "fiscal_period"))

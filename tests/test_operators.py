@@ -241,3 +241,22 @@ def test_distributed_percent_rank_equals_window(spark, ascending, parts):
     direct = {r.id: r.pr for r in percent_rank(df, "x", "pr", ascending, parts, num_partitions=5).collect()}
     forced = {r.id: r.pr for r in percent_ranks(df, [("x", "pr", ascending)], parts, single_task_rows=0).collect()}
     assert direct == pytest.approx(expected) and forced == pytest.approx(expected)
+
+
+def test_fill_missing_quarters_carry_forward(spark):
+    clean = clean_rows(spark, [(1, 2020, 1, "10", "1"), (1, 2020, 4, "40", "4")])
+    got = {r.fiscal_eoq.month: (r.revenue, r.is_filled) for r in A.fill_missing_quarters(clean, "carry_forward").collect()}
+    assert got == {3: (Decimal("10"), False), 6: (Decimal("10"), True), 9: (Decimal("10"), True), 12: (Decimal("40"), False)}
+    nulls = {r.fiscal_eoq.month: r.revenue for r in A.fill_missing_quarters(clean).collect()}
+    assert nulls[6] is None and nulls[9] is None
+
+
+def test_conform_schema_generic(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([("abcdef", Decimal("12.345"), "x")], "name string, amount decimal(18,6), other string")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("amount", T.DecimalType(4, 2))])
+    r = cleanse.conform_schema(df, schema, {"name": 5}).first()
+    assert r.amount == Decimal("12.35") and r.reasons == "name" and r.rejected and r.other == "x"
+    r = cleanse.conform_schema(df.withColumn("amount", F.lit(Decimal("123.456")).cast("decimal(18,6)")), schema).first()
+    assert r.amount is None and r.reasons == "amount"
