@@ -46,12 +46,19 @@ def check_frames(raw: RawTables, s: SilverFrames, as_of: dt.date | None = None)
 
 
 def quality_report_frame(raw: RawTables, s: SilverFrames, as_of: dt.date | None = None) -> DataFrame:
-    """One row per check: rows checked, violations and whether it passed.
+    """The warehouse's own checks, reported by :func:`report_checks`."""
+    return report_checks(check_frames(raw, s, as_of))
 
-    Each check contributes one aggregate row; the union runs as a single job.
+
+def report_checks(checks: list[tuple[str, str, DataFrame, DataFrame]]) -> DataFrame:
+    """One row per check ``(checked table, rule, checked relation, violations)``: rows checked,
+    violations and whether it passed.
+
+    Each check contributes one aggregate row; the union runs as a single job. Any check that
+    returns its violating rows as a DataFrame can be added to the list.
     """
     parts = []
-    for table_name, rule, checked, violations in check_frames(raw, s, as_of):
+    for table_name, rule, checked, violations in checks:
         n_checked = checked.select(F.count(F.lit(1)).alias("_n")).select("_n").scalar()
         parts.append(
             violations.agg(F.count(F.lit(1)).alias("violations")).select(

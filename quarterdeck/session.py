@@ -78,7 +78,8 @@ def sized_partitions(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        raw = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = raw if isinstance(raw, int) else int(raw.toString())
     except Exception:
         return floor
     return max(floor, min(1_000_000, -(-size // target_bytes)))

@@ -260,3 +260,12 @@ def test_conform_schema_generic(spark):
     assert r.amount == Decimal("12.35") and r.reasons == "name" and r.rejected and r.other == "x"
     r = cleanse.conform_schema(df.withColumn("amount", F.lit(Decimal("123.456")).cast("decimal(18,6)")), schema).first()
     assert r.amount is None and r.reasons == "amount"
+
+
+def test_sized_partitions_grows_with_the_input(spark):
+    from quarterdeck.session import sized_partitions
+
+    small = spark.range(10)
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sized_partitions(small) == floor
+    assert sized_partitions(spark.range(10_000_000), target_bytes=1024) > floor
