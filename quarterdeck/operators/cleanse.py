@@ -56,7 +56,7 @@ def latest_company_rows(df: DataFrame) -> DataFrame:
     return keep_first(df, ["company_id"], order)
 
 
-def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
+def reasons_of(checks: Sequence[tuple[str, Column]]) -> Column:
     """Names of the true checks joined by ',' in the given order, or NULL when none holds."""
     joined = F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in checks])
     return F.when(joined != "", joined)
@@ -73,7 +73,7 @@ def company_rules(df: DataFrame) -> DataFrame:
         ("sector_too_long", F.length("sector") > S.CODE_MAX),
         ("industry_too_long", F.length("industry") > S.CODE_MAX),
     ]
-    return df.withColumn("reasons", _reasons(checks))
+    return df.withColumn("reasons", reasons_of(checks))
 
 
 def cleanse_companies(raw: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def conform_schema(
             fitted[field.name] = value.cast(dtype)
         else:
             fitted[field.name] = value.cast(dtype)
-    reasons = _reasons(checks)
+    reasons = reasons_of(checks)
     # One projection over the input columns: the checks must see the values before they are
     # replaced.
     out = [fitted[c].alias(c) if c in fitted else F.col(c) for c in df.columns]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterdeck import schemas as S
 from quarterdeck.functions.dates import strict_iso_date
-from quarterdeck.operators.cleanse import TEXT_COLUMNS, _reasons
+from quarterdeck.operators.cleanse import TEXT_COLUMNS, reasons_of
 
 
 def duplicates(df: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
@@ -105,7 +105,7 @@ def ohlc_consistency(daily: DataFrame) -> DataFrame:
         ("open_outside", true(o < lo) | true(o > hi)),
         ("close_outside", true(c < lo) | true(c > hi)),
     ]
-    reasons = _reasons(checks)
+    reasons = reasons_of(checks)
     return daily.withColumn("reasons", reasons).where(F.col("reasons").isNotNull()).select(
         "company_id", "session_date", *S.PRICES, "feed", "reasons"
     )
