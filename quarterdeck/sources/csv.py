@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CORRUPT = "_corrupt_record"
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -62,6 +64,7 @@ def csv_bulk_load(spark: SparkSession, path: str, schema: T.StructType, max_erro
     parsed = _parse(spark, path, schema)
     counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if("_rejected").alias("bad")).first()
     read, rejected = int(counts["n"]), int(counts["bad"])
+    log.info("%s: %d data lines read, %d rejected (limit %d)", path, read, rejected, max_errors)
     if rejected > max_errors:
         raise TooManyRejects(f"{path}: {rejected} rejected lines exceed the limit of {max_errors}")
     rows = parsed.where(~F.col("_rejected")).drop("_rejected")
