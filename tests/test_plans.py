@@ -99,3 +99,12 @@ def test_single_partition_steps_only_combine_small_summaries(spark, data_dir, na
             keyless_aggregate = "HashAggregate(keys=[]" in parent
             partition_offsets = "_part" in parent and ("Window [sum(_rows" in parent or "Sort [" in parent)
             assert keyless_aggregate or partition_offsets, parent
+
+
+def test_command_line_lists_the_named_jobs(capsys):
+    from quarterdeck.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    for name in ["refresh_warehouse", "valuation_score", "stream_daily_bars", "quality_report"]:
+        assert name in listed
