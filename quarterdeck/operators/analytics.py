@@ -149,10 +149,22 @@ def profit_margins(clean: DataFrame) -> DataFrame:
 
 def margin_trend(clean: DataFrame, quarters: int = 8, min_values: int = 6) -> DataFrame:
     """Mean and least-squares slope (per quarter) of each margin over a company's last
-    ``quarters`` calendar quarters; NULL when fewer than ``min_values`` values exist."""
-    margins = profit_margins(clean).join(clean.select("company_id", "fiscal_eoq", "q"), ["company_id", "fiscal_eoq"])
-    last = margins.groupBy("company_id").agg(F.max("q").alias("_last_q"), F.max("fiscal_eoq").alias("last_eoq"))
-    window = margins.join(last, "company_id").where(F.col("q") > F.col("_last_q") - quarters)
+    ``quarters`` calendar quarters; NULL when fewer than ``min_values`` values exist.
+
+    The latest quarter comes from a window over the company, and the aggregation groups by the
+    same company key, so the rows are shuffled once.
+    """
+    positive = F.col("revenue") > 0
+    by_company = Window.partitionBy("company_id")
+    margins = clean.select(
+        "company_id",
+        "q",
+        F.when(positive, exact_ratio("net_income", "revenue")).alias("net_margin"),
+        F.when(positive, exact_ratio("ebit", "revenue")).alias("operating_margin"),
+        F.max("q").over(by_company).alias("_last_q"),
+        F.max("fiscal_eoq").over(by_company).alias("last_eoq"),
+    )
+    window = margins.where(F.col("q") > F.col("_last_q") - quarters)
 
     def stats(col: str, prefix: str) -> list[Column]:
         n = F.count(col)
