@@ -459,15 +459,18 @@ def restatement_changes(reports: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min("filed_at").alias("_first"), F.max("filed_at").alias("_last")
     )
     rev = F.col("revenue_pln_mln")
-    first_key = F.struct(F.col("_first"), rev.isNull(), -rev)
-    last_key = F.struct(F.col("_last"), rev.isNotNull(), rev)
-    per_quarter = versions.groupBy("company_id", "fiscal_eoq").agg(
+    quarter = Window.partitionBy("company_id", "fiscal_eoq")
+    # Versions are few per quarter; a window gives each version its quarter's first and last
+    # filing time, so the revenues filed then can be picked with plain (hash) aggregates.
+    timed = versions.withColumns({"_qfirst": F.min("_first").over(quarter), "_qlast": F.max("_last").over(quarter)})
+    per_quarter = timed.groupBy("company_id", "fiscal_eoq").agg(
         F.count(F.lit(1)).cast("long").alias("versions"),
         F.sum("_n").cast("long").alias("n_rows"),
         F.min("_first").alias("first_filed_at"),
         F.max("_last").alias("last_filed_at"),
-        F.min_by(rev, first_key).alias("first_revenue"),
-        F.max_by(rev, last_key).alias("last_revenue"),
+        # Greatest revenue among the rows filed at that time, NULLs last.
+        F.max(F.when(F.col("_first") == F.col("_qfirst"), rev)).alias("first_revenue"),
+        F.max(F.when(F.col("_last") == F.col("_qlast"), rev)).alias("last_revenue"),
     )
     return per_quarter.where(F.col("versions") >= 2)
 
