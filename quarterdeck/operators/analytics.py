@@ -368,8 +368,14 @@ def top_indicator_changes(clean: DataFrame, k: int = 3) -> DataFrame:
     """Each company's ``k`` largest absolute year-on-year growths over all measures and
     quarters; ties go to the earlier quarter, then the measure name."""
     yoy = growth_over(clean, 4, CLEAN_MEASURES, "g")
-    long = yoy.unpivot(["company_id", "fiscal_eoq"], [f"{m}_g" for m in CLEAN_MEASURES], "measure", "growth")
-    long = long.where(F.col("growth").isNotNull()).withColumn("measure", F.regexp_replace("measure", "_g$", ""))
+    # Exploding an array keeps the rows where the growth window put them (partitioned by
+    # company), so the ranking window below needs no second shuffle; unpivot would lose that.
+    items = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"{m}_g").alias("growth")) for m in CLEAN_MEASURES])
+    long = (
+        yoy.select("company_id", "fiscal_eoq", F.explode(items).alias("_item"))
+        .select("company_id", "fiscal_eoq", "_item.measure", "_item.growth")
+        .where(F.col("growth").isNotNull())
+    )
     w = Window.partitionBy("company_id").orderBy(F.abs("growth").desc(), F.col("fiscal_eoq").asc(), F.col("measure").asc())
     return (
         long.withColumn("position", F.row_number().over(w))
