@@ -430,23 +430,32 @@ def fill_missing_quarters(clean: DataFrame, strategy: str = "null") -> DataFrame
     """Every calendar quarter from each company's first to last report; missing quarters get
     ``is_filled`` true and amounts NULL (``strategy='null'``) or carried forward from the last
     reported quarter (``strategy='carry_forward'``). Quarters outside a company's span are not
-    added, so each company gets at most one row per calendar quarter."""
+    added, so each company gets at most one row per calendar quarter.
+
+    Each report row emits itself and the missing quarters up to the company's next report
+    (``lead`` over the company, then one explode), so the rows are shuffled once and never
+    joined back to a generated calendar.
+    """
     if strategy not in ("null", "carry_forward"):
         raise ValueError(f"unknown fill strategy {strategy!r}")
-    span = clean.groupBy("company_id").agg(F.min("q").alias("_lo"), F.max("q").alias("_hi"))
-    grid = span.select("company_id", F.explode(F.sequence("_lo", "_hi")).alias("q"))
-    joined = grid.join(clean, ["company_id", "q"], "left")
-    amounts = [F.col(m) for m in CLEAN_MEASURES]
+    with_next = clean.withColumn("_next", F.lead("q").over(_company_q()))
+    nxt = F.col("_next")
+    own = F.array(F.struct(F.col("q").alias("q"), F.lit(False).alias("filled")))
+    gaps = F.when(
+        nxt > F.col("q") + 1,
+        F.transform(F.sequence(F.col("q") + 1, nxt - 1), lambda x: F.struct(x.alias("q"), F.lit(True).alias("filled"))),
+    ).otherwise(F.array().cast("array<struct<q:int,filled:boolean>>"))
+    rows = with_next.select("company_id", *CLEAN_MEASURES, F.explode(F.concat(own, gaps)).alias("_slot"))
+    filled = F.col("_slot.filled")
     if strategy == "carry_forward":
-        w = _company_q().rowsBetween(Window.unboundedPreceding, 0)
-        amounts = [
-            F.when(F.col("filed_at").isNull(), F.last(m, ignorenulls=True).over(w)).otherwise(F.col(m)) for m in CLEAN_MEASURES
-        ]
-    return joined.select(
+        amounts = [F.col(m) for m in CLEAN_MEASURES]
+    else:
+        amounts = [F.when(~filled, F.col(m)) for m in CLEAN_MEASURES]
+    return rows.select(
         "company_id",
-        quarter_end_from_index("q").alias("fiscal_eoq"),
+        quarter_end_from_index("_slot.q").alias("fiscal_eoq"),
         *[a.alias(m) for a, m in zip(amounts, CLEAN_MEASURES)],
-        F.col("filed_at").isNull().alias("is_filled"),
+        filled.alias("is_filled"),
     )
 
 
