@@ -142,21 +142,13 @@ def dim_company(companies: DataFrame) -> DataFrame:
 def _padded_fact(companies: DataFrame, facts: DataFrame, date_col: str, columns: list[str]) -> DataFrame:
     """Every company with its fact rows; a company with none gets one NULL-padded row.
 
-    Written as an inner join plus padding rather than a left join: in an inner join either side
-    can be split when one company is hot (AQE skew handling), or the company keys can be
-    broadcast when they are small, so the fact rows never have to be shuffled by company. The
-    padding needs only the distinct company ids of the facts, a partial aggregation. Fact rows
-    of unknown or NULL companies fall away.
+    A left join from the companies: fact rows of unknown or NULL companies fall away. Facts hold
+    at most a few rows per company and calendar quarter, so no company can dominate the join's
+    shuffle; when the facts are small AQE broadcasts them instead.
     """
     keys = companies.select("company_id")
     f = facts.select("company_id", F.col(date_col).alias("fiscal_period"), *columns)
-    matched = f.join(keys, "company_id")
-    reported = f.select("company_id").where(F.col("company_id").isNotNull()).distinct()
-    types = dict(f.dtypes)
-    padded = keys.join(reported, "company_id", "left_anti").select(
-        "company_id", *[F.lit(None).cast(types[c]).alias(c) for c in ["fiscal_period", *columns]]
-    )
-    return matched.unionByName(padded)
+    return keys.join(f, "company_id", "left")
 
 
 def fact_results(companies: DataFrame, reports: DataFrame) -> DataFrame:
