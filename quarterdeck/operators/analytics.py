@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarterdeck import schemas as S
-from quarterdeck.functions.dates import quarter_end_from_index, quarter_end_from_label, quarter_index
+from quarterdeck.functions.dates import quarter_end_from_index, quarter_end_from_label, quarter_index, utc_date
 from quarterdeck.functions.numeric import exact_ratio, growth, round_half_up
 from quarterdeck.functions.text import trim_spaces
 from quarterdeck.operators.ordering import asc, desc, keep_first
@@ -617,3 +617,44 @@ def sector_valuation(clean: DataFrame, companies: DataFrame, prices: DataFrame,
         yield_.alias("earnings_yield"),
         F.when(yield_ > 0, F.lit(1.0) / yield_).alias("pe"),
     )
+
+
+def valuation_at_filing(clean: DataFrame, daily: DataFrame, shares: DataFrame) -> DataFrame:
+    """P/E when each report became public: the first daily close on or after its filing date,
+    over the trailing EPS the report completes.
+
+    Pairing a quarter's earnings with that quarter's own close looks ahead, since the report is
+    filed weeks later. This is a forward as-of lookup: filings and quotes form one timeline per
+    company (a filing sorts before a quote of the same day) and each filing takes the next
+    known close, so no pairs of rows are formed. ``pe`` is NULL unless trailing EPS > 0; the
+    close and its date are NULL when no quote follows the filing.
+    """
+    quarters = company_quarters(clean, shares, keep=["filed_at"]).select(
+        "company_id", "fiscal_eoq", "filed_at", "eps_ttm", utc_date("filed_at").alias("_d")
+    )
+    filings = quarters.select(
+        "company_id", "_d", F.lit(0).alias("_kind"), "fiscal_eoq", "filed_at", "eps_ttm",
+        F.lit(None).cast("date").alias("_qd"), F.lit(None).cast(S.AMOUNT_RAW).alias("_close"),
+    )
+    quotes = daily.where(F.col("stock_price_close").isNotNull()).select(
+        "company_id", F.col("session_date").alias("_d"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("date").alias("fiscal_eoq"), F.lit(None).cast("timestamp").alias("filed_at"),
+        F.lit(None).cast("double").alias("eps_ttm"), F.col("session_date").alias("_qd"), F.col("stock_price_close").alias("_close"),
+    )
+    ahead = Window.partitionBy("company_id").orderBy("_d", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    timeline = filings.unionByName(quotes).withColumns(
+        {
+            "close_date": F.first("_qd", ignorenulls=True).over(ahead),
+            "close": F.first("_close", ignorenulls=True).over(ahead),
+        }
+    )
+    rows = timeline.where(F.col("_kind") == 0)
+    return rows.select(
+        "company_id",
+        "fiscal_eoq",
+        "filed_at",
+        "close_date",
+        "close",
+        "eps_ttm",
+        F.when(F.col("eps_ttm") > 0, F.col("close").cast("double") / F.col("eps_ttm")).alias("pe"),
+    )

@@ -124,3 +124,11 @@ def sector_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cap-weighted earnings yield and P/E per sector and quarter."""
     raw, s, clean = _inputs(spark, source_dir)
     return A.sector_valuation(clean, s.companies, s.prices, raw.shares_history)
+
+
+def valuation_at_filing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """P/E at the first daily close on or after each report's filing."""
+    from quarterdeck.operators import model
+
+    raw, _, clean = _inputs(spark, source_dir)
+    return A.valuation_at_filing(clean, model.latest_quotes(raw.key_metrics), raw.shares_history)

@@ -680,3 +680,18 @@ QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"{_count(found)} AS violations, {_count(found)} = 0 AS passed"
     for table, rule, checked, found in _QUALITY_CHECKS
 ) + "\n"
+
+VALUATION_AT_FILING_SQL = _q(EPS_TREND + "," + DAILY_QUOTES, """
+, filings AS (
+  SELECT c.company_id, c.fiscal_eoq, c.filed_at, e.eps_ttm, CAST(c.filed_at AT TIME ZONE 'UTC' AS DATE) AS d
+  FROM clean_results c JOIN eps_trend e USING (company_id, fiscal_eoq)),
+next_quote AS (
+  SELECT f.company_id, f.fiscal_eoq,
+    (SELECT min(q.session_date) FROM daily_quotes q
+      WHERE q.company_id = f.company_id AND q.session_date >= f.d AND q.stock_price_close IS NOT NULL) AS close_date
+  FROM filings f)
+SELECT f.company_id, f.fiscal_eoq, f.filed_at, n.close_date, q.stock_price_close AS close, f.eps_ttm,
+  CASE WHEN f.eps_ttm > 0 THEN CAST(q.stock_price_close AS DOUBLE) / f.eps_ttm END AS pe
+FROM filings f JOIN next_quote n USING (company_id, fiscal_eoq)
+LEFT JOIN daily_quotes q ON q.company_id = f.company_id AND q.session_date = n.close_date
+""").replace("\n, filings AS", ", filings AS")

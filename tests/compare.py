@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return "f:" + (f"{v:.9g}" if v != 0 else "0")
+        return "f:" + (f"{v:.17g}" if v != 0 else "0")
     if isinstance(v, int):
         return "d:" + str(v)
     if isinstance(v, dt.datetime):
@@ -55,13 +55,34 @@ def sql_rows(con, sql: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(norm(x) for x in r) for r in rel.fetchall())
 
 
+def _loose(v):
+    """Sort key that survives last-digit differences of doubles."""
+    if isinstance(v, str) and v.startswith("f:"):
+        return "f:" + f"{float(v[2:]):.5g}"
+    return "" if v is None else str(v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, str) and isinstance(b, str) and a.startswith("f:") and b.startswith("f:"):
+        return math.isclose(float(a[2:]), float(b[2:]), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def close_enough(left: Counter, right: Counter) -> bool:
+    """Equal multisets up to a relative error of 1e-9 in doubles (summation order differs
+    between engines)."""
+    a = sorted(left.elements(), key=lambda r: tuple(_loose(v) for v in r))
+    b = sorted(right.elements(), key=lambda r: tuple(_loose(v) for v in r))
+    return len(a) == len(b) and all(all(_close(x, y) for x, y in zip(ra, rb)) for ra, rb in zip(a, b))
+
+
 def diff(df, con, sql: str) -> str | None:
     """None when equal, else a short description of the difference."""
     scols, srows = spark_rows(df)
     dcols, drows = sql_rows(con, sql)
     if scols != dcols:
         return f"columns differ: spark {scols} vs sql {dcols}"
-    if srows == drows:
+    if srows == drows or close_enough(srows, drows):
         return None
     only_s = list((srows - drows).elements())[:3]
     only_d = list((drows - srows).elements())[:3]
