@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from quarterdeck.llm.sampling import fold, labelled_sample
 
-SAMPLE = 8000
+SAMPLE = 10_000
 LONGEST_SAMPLE = 20_000
 WORD = re.compile(r"[^\W\d_]+")
-TOXIC_SHARE = 0.25
+TOXIC_SHARE = 0.33
 # A passage counts as toxic text if hardly any of its documents are ordinary, and if that would
 # happen by chance to fewer than one passage in this many.
 LEAST_SHARE, CHANCE = 0.9, 20_000
@@ -76,22 +76,19 @@ class CompressionDistance:
     """Two dictionaries and the limits that tell a toxic window."""
 
     def __init__(self, toxic: list[set[str]], ordinary: list[set[str]]):
-        held = [rows[::3] for rows in (toxic, ordinary)]
-        self.learn([x for i, x in enumerate(toxic) if i % 3], [x for i, x in enumerate(ordinary) if i % 3])
-        self.longest, self.gap = self.calibrated(*held)
-        self.learn(toxic, ordinary)
+        # Every fourth document is kept for the calibration.
+        self.learn(*([doc for i, doc in enumerate(docs) if i % 4] for docs in (toxic, ordinary)))
+        self.longest, self.gap = self.calibrated(toxic[::4], ordinary[::4])
 
     def learn(self, toxic: list[set[str]], ordinary: list[set[str]]) -> None:
         inside, outside = Counter(w for doc in toxic for w in doc), Counter(w for doc in ordinary for w in doc)
         # Ordinary documents may be far more or fewer than toxic ones, so shares are compared.
         scale = len(toxic) / max(1, len(ordinary))
-        least = np.log(CHANCE) / np.log(1 + 1 / scale)
+        least = np.log(CHANCE) / np.log1p(1 / scale) if scale else 1
         passages = {w for w, n in inside.items() if n >= least and n >= LEAST_SHARE * (n + scale * outside[w])}
         coded = lambda words: b"".join(map(widened, sorted(words)))
         self.toxic = train_dictionary([x for x in (coded(doc & passages) for doc in toxic) if x], TOXIC_BYTES)
         self.ordinary = train_dictionary([x for x in (coded(sorted(doc)[:400]) for doc in ordinary[:1500]) if x], ORDINARY_BYTES)
-        for name in ("compressors", "known"):
-            self.__dict__.pop(name, None)
 
     @cached_property
     def compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -116,7 +113,7 @@ class CompressionDistance:
     def calibrated(self, toxic: list[set[str]], ordinary: list[set[str]]) -> tuple[int, int]:
         """The limits that find most toxic documents, each ordinary one flagged counting three."""
         shortest = len(self.compressors[0].compress(b""))
-        limits = [(longest, gap) for longest in range(shortest + 6, shortest + 16) for gap in range(1, 16)]
+        limits = [(longest, gap) for longest in range(shortest + 6, shortest + 24) for gap in range(4, 28)]
         memo: dict[str, tuple[int, int]] = {}
 
         def flagged(docs: list[set[str]]) -> np.ndarray:
