@@ -18,7 +18,7 @@ always have equal leading tokens, so wherever a passage repeats, its blocks repe
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,13 @@ LENGTH = 100
 SEED = 36
 SPREAD = LENGTH - SEED + 1  # tokens that start in one window
 SMALL_SEGMENT = 2048
-SUFFIX = "key long, content long, doc_id long, start long, windows int"
+SAMPLED_DOCUMENTS = 64  # one document in so many gives the splitters
+SAMPLES_PER_BUCKET = 100
+# ``place`` is the first window's start times PLACE plus the number of windows.
+PLACE = 128
+SUFFIX = "bucket int, key long, content long, doc_id long, place long"
 SORTED_NAMES = ["state", "bucket", "lead", "several", "key", "content", "doc_id", "start", "windows"]
-SORTED = f"state string, bucket int, lead boolean, several boolean, {SUFFIX}"
+SORTED = "state string, bucket int, lead boolean, several boolean, key long, content long, doc_id long, start long, windows int"
 
 
 def joined(left: np.ndarray, right: np.ndarray, salt: int) -> np.ndarray:
@@ -79,15 +83,6 @@ class Windows:
         return least[starts], content, starts, counts
 
 
-def first_in_text(keys: np.ndarray, contents: np.ndarray) -> np.ndarray:
-    """Whether each block is the first of its kind in the text."""
-    order = np.lexsort((np.arange(len(keys)), contents, keys))
-    repeated = (keys[order][1:] == keys[order][:-1]) & (contents[order][1:] == contents[order][:-1])
-    first = np.ones(len(keys), dtype=bool)
-    first[order[1:][repeated]] = False
-    return first
-
-
 def multikey_quicksort(symbols: list[np.ndarray]) -> np.ndarray:
     """The order that sorts rows by their first symbol, then the second, and so on.
 
@@ -112,20 +107,44 @@ def multikey_quicksort(symbols: list[np.ndarray]) -> np.ndarray:
     return order
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
 def bytes_of(text: pa.StringScalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and text.as_buffer().size else np.empty(0, np.uint8)
 
 
-def suffix_batch(columns: list[tuple]) -> pa.RecordBatch:
+class Splitters:
+    """Sorted suffixes that divide all others into buckets; none for a single bucket."""
+
+    def __init__(self, rows: list[tuple[int, int, int, int]] = ()):
+        self.rows = np.array(sorted(rows), dtype=[(name, np.int64) for name in ("key", "content", "doc_id", "place")])
+
+    def buckets(self, columns: list[np.ndarray]) -> np.ndarray:
+        """How many splitters are at or before each suffix."""
+        keys = np.ascontiguousarray(self.rows["key"])
+        low, high = np.searchsorted(keys, columns[0]), np.searchsorted(keys, columns[0], "right")
+        tied = np.flatnonzero(low < high)
+        if len(tied):
+            rows = np.empty(len(tied), dtype=self.rows.dtype)
+            for name, column in zip(self.rows.dtype.names, columns):
+                rows[name] = column[tied]
+            low[tied] = np.searchsorted(self.rows, rows, "right")
+        return low
+
+
+def suffix_batch(columns: list[tuple], splitters: Splitters) -> pa.RecordBatch:
     """A batch of ``SUFFIX`` rows from arrays of keys, contents, ids, starts and counts."""
-    names = ["key", "content", "doc_id", "start", "windows"]
-    kinds = [np.int64, np.int64, np.int64, np.int64, np.int32]
-    arrays = [np.concatenate(parts) if parts else np.empty(0) for parts in zip(*columns)] or [np.empty(0)] * 5
-    return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64) if a.dtype == np.uint64 else a.astype(k)) for a, k in zip(arrays, kinds)], names)
+    key, content, doc_id, start, windows = (np.concatenate(parts) for parts in zip(*columns)) if columns else [np.empty(0, np.int64)] * 5
+    suffixes = [key.view(np.int64), content.view(np.int64), doc_id.astype(np.int64), start.astype(np.int64) * PLACE + windows.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(splitters.buckets(suffixes).astype(np.int32)), *map(pa.array, suffixes)], ["bucket", "key", "content", "doc_id", "place"])
 
 
-def block_suffixes(docs: DataFrame) -> DataFrame:
-    """The suffix of every block that is the first of its kind in its document."""
+def block_suffixes(docs: DataFrame, splitters: Splitters) -> DataFrame:
+    """The suffix of every block."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,29 +153,41 @@ def block_suffixes(docs: DataFrame) -> DataFrame:
                 data = bytes_of(text)
                 if len(data) >= LENGTH:
                     keys, contents, starts, counts = Windows(data).blocks()
-                    first = first_in_text(keys, contents)
-                    found.append((keys[first], contents[first], np.full(first.sum(), doc_id), starts[first], counts[first]))
-            yield suffix_batch(found)
+                    found.append((keys, contents, np.full(len(keys), doc_id), starts, counts))
+            yield suffix_batch(found, splitters)
 
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, SUFFIX)
 
 
-def window_suffixes(docs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One suffix for each single window of ``blocks(doc_id, start, windows)``."""
-    spans = blocks.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
+def window_suffixes(docs: DataFrame, splitters: Splitters, spans: DataFrame) -> DataFrame:
+    """One suffix for each single window of the blocks in ``spans(doc_id, spans)``."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(spans.hint("shuffle_hash"), "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, spans in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2)):
-                own = Windows(bytes_of(text))
-                starts = np.sort(np.concatenate([np.arange(x["start"], x["start"] + x["windows"]) for x in spans.as_py()]))
-                yield suffix_batch([(own.hashes[starts], own.second_hashes(starts), np.full(len(starts), doc_id), starts, np.ones(len(starts)))])
+                first, count = (x.to_numpy().astype(np.int64) for x in spans.values.flatten())
+                # Only the text of these blocks is hashed, one block after the other.
+                reach = count + LENGTH - 1
+                own = Windows(bytes_of(text)[ranges(first, reach)])
+                starts, at = ranges(first, count), ranges(np.cumsum(reach) - reach, count)
+                yield suffix_batch([(own.hashes[at], own.second_hashes(at), np.full(len(at), doc_id), starts, np.ones(len(at)))], splitters)
 
     return texts.select("doc_id", "text", "spans").mapInArrow(cut, SUFFIX)
 
 
-def sort_suffixes(suffixes: DataFrame) -> DataFrame:
+def spans_by_document(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
+
+
+def sampled_splitters(suffixes: DataFrame, buckets: int) -> Splitters:
+    """Splitters at equal steps through a bounded sample of ``suffixes``."""
+    names = ["key", "content", "doc_id", "place"]
+    rows = sorted(tuple(r) for r in suffixes.select(*names).orderBy(F.xxhash64(*names)).limit(SAMPLES_PER_BUCKET * buckets).collect())
+    return Splitters({rows[i * len(rows) // buckets] for i in range(1, buckets)} if rows else ())
+
+
+def sort_suffixes(docs: DataFrame, suffixes: Callable[[DataFrame, Splitters], DataFrame]) -> DataFrame:
     """``state, doc_id, start, windows``: the ``repeat`` suffixes, and the ``partial`` ones that
     are first with their content but share their key with another content.
 
@@ -164,13 +195,15 @@ def sort_suffixes(suffixes: DataFrame) -> DataFrame:
     """
 
     def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches([b for b in batches if b.num_rows] or [], schema=pa.schema([("key", pa.int64()), ("content", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int32())]))
-        if not rows.num_rows:
+        full = [b for b in batches if b.num_rows]
+        if not full:
             return
-        columns = [c.to_numpy() for c in rows.columns]
-        order = multikey_quicksort(columns[:4])
-        columns = [c[order] for c in columns]
-        key, content, doc_id, start, _ = columns
+        columns = [c.to_numpy() for c in pa.Table.from_batches(full).columns[1:]]
+        del full
+        order = multikey_quicksort(columns)
+        key, content, doc_id, place = (c[order] for c in columns)
+        start = place // PLACE
+        columns = [key, content, doc_id, start, (place % PLACE).astype(np.int32)]
         new_key = np.concatenate([[True], key[1:] != key[:-1]])
         first = new_key | np.concatenate([[True], content[1:] != content[:-1]])
         # A repeated row of the input repeats its suffixes in place; that is no earlier start.
@@ -192,7 +225,10 @@ def sort_suffixes(suffixes: DataFrame) -> DataFrame:
                 head = [pa.array(states[at : at + 65536].astype(object), pa.string()), pa.array(np.full(len(part), number, np.int32)), pa.array(part == 0), pa.array(several[part])]
                 yield pa.RecordBatch.from_arrays([*head, *(pa.array(c[part]) for c in columns)], SORTED_NAMES)
 
-    buckets = suffixes.repartitionByRange("key", "content", "doc_id", "start")
+    count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED_DOCUMENTS)) == 0)
+    splitters = sampled_splitters(suffixes(sample, Splitters()), count)
+    buckets = suffixes(docs, splitters).repartitionById(count, "bucket")
     found = written(buckets.mapInArrow(bucket, SORTED), "suffixes")
     edges = across_boundaries(found.where("state in ('edge', 'end')").orderBy("bucket").toArrow().to_pylist())
     inner = found.where("state in ('repeat', 'partial')").select("state", "doc_id", "start", "windows")
@@ -225,13 +261,9 @@ def across_boundaries(rows: list[dict]) -> list[tuple]:
     return decided
 
 
-def covered(data: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Which bytes lie in the windows found, or in windows that repeat inside the text."""
-    change = np.zeros(len(data) + 1, dtype=np.int64)
-    if len(data) >= LENGTH:
-        keys, contents, own_starts, own_counts = Windows(data).blocks()
-        again = ~first_in_text(keys, contents)
-        starts, windows = np.concatenate([starts, own_starts[again]]), np.concatenate([windows, own_counts[again]])
+def covered(size: int, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Which of ``size`` bytes lie in the given runs of windows."""
+    change = np.zeros(size + 1, dtype=np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + windows + LENGTH - 1, -1)
     return np.cumsum(change[:-1]) > 0
@@ -242,13 +274,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``docs(doc_id, text)``; ``removed`` lists the start and end of each run of bytes to drop.
 
     Earlier means a smaller id, or the same text and an earlier start. A null text is empty. A row
-    without an id is compared with itself only. Rows that repeat an id must repeat its text; they
+    without an id has no place in that order and stays whole. Rows that repeat an id must repeat its text; they
     count as one document.
     """
-    blocks = sort_suffixes(block_suffixes(docs))
-    windows = sort_suffixes(window_suffixes(docs, blocks.where("state = 'partial'")))
-    repeats = blocks.where("state = 'repeat'").union(windows.where("state = 'repeat'"))
-    spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
+    blocks = sort_suffixes(docs, block_suffixes)
+    shared = spans_by_document(blocks.where("state = 'partial'"))
+    windows = sort_suffixes(docs, lambda part, splitters: window_suffixes(part, splitters, shared))
+    spans = spans_by_document(blocks.where("state = 'repeat'").union(windows.where("state = 'repeat'")))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +288,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for text, spans in zip(batch.column(1), batch.column(2)):
                 data = bytes_of(text)
                 own = spans.values.flatten() if spans.is_valid else [pa.array([], pa.int64())] * 2
-                gone = covered(data, own[0].to_numpy().astype(np.int64), own[1].to_numpy().astype(np.int64))
+                gone = covered(len(data), own[0].to_numpy().astype(np.int64), own[1].to_numpy().astype(np.int64))
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
                 runs = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
                 rows.append((len(data), int(gone.sum()), len(runs), hashlib.sha256(data[~gone].tobytes()).hexdigest(), runs))
