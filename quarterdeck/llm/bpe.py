@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 # The split pattern of byte-level BPE vocabularies: contractions, words, numbers, signs, spaces.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONGEST_CACHED_PIECE = 64
-CACHED_PIECES = 500_000
+CACHED_PIECES = 250_000
 NO_LIMIT = 1 << 62
 
 
