@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarterdeck.llm.sampling import fold
 
 FEATURES = 4096
-SAMPLE = 3000
+SAMPLE = 2000
 ROUNDS = 150
 # Languages by family; a language that is missing here is a family of its own.
 FAMILIES = {
@@ -46,14 +46,13 @@ def features(text: str) -> np.ndarray:
 
 
 def linear_svm(rows: np.ndarray, sides: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
-    """Weights and a bias (last) that minimise the squared hinge loss by accelerated descent.
+    """The weights that minimise the squared hinge loss, by accelerated descent.
 
     Both sides weigh the same, however many rows they have.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
-    share = np.where(sides > 0, 0.5 / max(1, (sides > 0).sum()), 0.5 / max(1, (sides < 0).sum()))
-    step = 1 / (penalty + 2 * np.linalg.norm(rows * np.sqrt(share)[:, None], "fro") ** 2)
-    weights = ahead = np.zeros(rows.shape[1])
+    share = np.where(sides > 0, 0.5 / max(1, (sides > 0).sum()), 0.5 / max(1, (sides < 0).sum())).astype(rows.dtype)
+    step = 1 / (penalty + 2 * float(share @ np.einsum("ij,ij->i", rows, rows)))
+    weights = ahead = np.zeros(rows.shape[1], dtype=rows.dtype)
     for i in range(ROUNDS):
         missing = np.maximum(0, 1 - sides * (rows @ ahead))
         after = ahead - step * (penalty * ahead - 2 * rows.T @ (share * sides * missing))
@@ -67,10 +66,12 @@ class LanguageModel:
     def __init__(self, counts: np.ndarray, languages: list[str]):
         self.languages = sorted(set(languages))
         self.family = {x: FAMILY.get(x, x) for x in self.languages}
-        rows = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        # The last column is constant, for the bias.
+        rows = np.ones((len(counts), FEATURES + 1), dtype=np.float32)
+        np.divide(counts, np.maximum(counts.sum(axis=1, keepdims=True), 1), out=rows[:, :-1])
         # Common sequences would drown rare ones; the scale goes into the weights afterwards.
-        self.scale = 1 / np.sqrt(rows.mean(axis=0) + 1e-5)
-        rows = rows * self.scale
+        self.scale = 1 / np.sqrt(rows[:, :-1].mean(axis=0) + 1e-5)
+        rows[:, :-1] *= self.scale
         own, family = np.array(languages), np.array([self.family[x] for x in languages])
         levels = [(family, sorted(set(self.family.values())))]
         levels += [(own, [x for x in self.languages if self.family[x] == f]) for f in levels[0][1]]
@@ -79,7 +80,7 @@ class LanguageModel:
             for a, b in combinations(classes, 2):
                 used = (names == a) | (names == b)
                 self.pairs.append((a, b))
-                weights.append(linear_svm(rows[used], np.where(names[used] == a, 1.0, -1.0)))
+                weights.append(linear_svm(rows[used], np.where(names[used] == a, 1, -1).astype(np.float32)))
         table = np.array(weights).reshape(len(weights), FEATURES + 1).T
         self.weights, self.bias = (table[:-1] * self.scale[:, None]).astype(np.float32), table[-1]
 
@@ -114,7 +115,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
     if not rows:
         return None
     counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.float32).reshape(-1, FEATURES)
-    return LanguageModel(counts.astype(np.float64), [r["lang"] for r in rows])
+    return LanguageModel(counts, [r["lang"] for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
