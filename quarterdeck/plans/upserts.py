@@ -1,17 +1,19 @@
 """Merging report filings and daily price deliveries into persistent keyed tables.
 
-A batch is one filing (or delivery) day. The merge keeps the latest row per key, so all pending
-days can be merged in one Spark job with the same result as merging them one by one in order;
-the commit log records the last day merged, and a restarted job only merges later days.
+A batch is every source file that was not merged before. The merge keeps the latest row per key,
+whatever order the files come in. The commit log records each file with its size and time, so a
+later run merges new and rewritten files whole, however old their rows are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck import schemas as S
-from quarterdeck.functions.dates import quarter_end_from_label, utc_date
+from quarterdeck.functions.dates import quarter_end_from_label
 from quarterdeck.operators import model
 from quarterdeck.operators.ordering import asc, desc
 from quarterdeck.plans.raw import raw_tables
@@ -55,35 +57,38 @@ def keyed_quotes(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dated.where(ok).select(*S.DAILY_QUOTES.fieldNames()), dated.where(~ok).drop("session_date")
 
 
-def merge_by_day(table: KeyedTable, keyed: DataFrame, unkeyed: DataFrame, time_col: str) -> DataFrame:
-    """Merge every day after the last committed one, as one commit covering those days."""
-    day = utc_date(time_col)
-    last = table.last_committed()
-    if last is not None:
-        keyed = keyed.where(day > F.lit(last).cast("date"))
-        unkeyed = unkeyed.where(day > F.lit(last).cast("date"))
-    newest = keyed.select(F.max(day).alias("d")).unionByName(unkeyed.select(F.max(day).alias("d"))).agg(
-        F.max("d").alias("d")
-    ).first()["d"]
-    if newest is not None:
-        table.merge(keyed, newest.isoformat(), unkeyed)
+def merge_new_files(table: KeyedTable, raw: DataFrame, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Merge the files behind ``raw`` that the commit log lacks, and return the table.
+
+    ``split`` gives the rows with a key and those without. A rewritten file brings old rows again:
+    merging them changes nothing, and the quarantine takes only what it does not hold yet.
+    """
+    file = F.col("_metadata")
+    identity = F.sha2(F.concat_ws("|", file["file_path"], file["file_size"].cast("string"), file["file_modification_time"].cast("string")), 256)
+    files = raw.select(identity.alias("batch"), file["file_path"].alias("path")).distinct().collect()
+    new = [f for f in files if not table.is_committed(f.batch)]
+    if new:
+        keyed, unkeyed = split(raw.where(file["file_path"].isin([f.path for f in new])))
+        if table.quarantine.exists():
+            unkeyed = unkeyed.exceptAll(table.quarantine.read().select(*unkeyed.columns))
+        table.merge(keyed, new[0].batch, unkeyed)
+        for f in new[1:]:
+            table.commit(f.batch)
     return table.read()
 
 
 def upsert_report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge all report filings into the keyed report table; a restatement replaces the earlier
     filing of its company and quarter."""
-    keyed, unkeyed = keyed_reports(raw_tables(spark, source_dir).fin_reports)
     table = report_table(spark, f"{warehouse_root(spark, source_dir)}/keyed/fin_reports")
-    return merge_by_day(table, keyed, unkeyed, "filed_at")
+    return merge_new_files(table, raw_tables(spark, source_dir).fin_reports, keyed_reports)
 
 
 def upsert_daily_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge all price deliveries into the keyed daily quote table; a later delivery for the
     same company and date replaces the earlier one."""
-    keyed, unkeyed = keyed_quotes(raw_tables(spark, source_dir).key_metrics)
     table = quote_table(spark, f"{warehouse_root(spark, source_dir)}/keyed/key_metrics")
-    return merge_by_day(table, keyed, unkeyed, "delivered_at")
+    return merge_new_files(table, raw_tables(spark, source_dir).key_metrics, keyed_quotes)
 
 
 def ohlc_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

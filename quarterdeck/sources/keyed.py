@@ -64,10 +64,9 @@ class KeyedTable:
     def is_committed(self, batch_id: str) -> bool:
         return self.data.fs.exists(self._marker(batch_id))
 
-    def last_committed(self) -> str | None:
-        """The greatest batch id in the commit log."""
-        names = [n[: -len(".json")] for n in self.data.fs.files(self._log) if n.endswith(".json")]
-        return max(names) if names else None
+    def commit(self, batch_id: str) -> None:
+        """Record that everything in batch ``batch_id`` is in the table."""
+        self.data.fs.write_text(self._marker(batch_id), json.dumps({"batch": batch_id}))
 
     def merge(self, batch: DataFrame, batch_id: str, unkeyed: DataFrame | None = None) -> bool:
         """Merge ``batch`` (already restricted to keyed rows) as batch ``batch_id``.
@@ -81,7 +80,7 @@ class KeyedTable:
         self.data.append(incoming)
         if unkeyed is not None:
             self.quarantine.append(unkeyed, compact_at=self.compact_every)
-        self.data.fs.write_text(self._marker(batch_id), json.dumps({"batch": batch_id}))
+        self.commit(batch_id)
         if self._segment_count() >= self.compact_every:
             self.compact()
         return True

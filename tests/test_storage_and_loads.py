@@ -1,6 +1,7 @@
 """Loading, storage and whole-layer jobs: rejects, atomic replacement, restarts and audits."""
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,3 +185,32 @@ def test_bronze_file_load_refuses_too_many_rejects(spark, data_dir, tmp_path):
         run_bronze(spark, sources, root, audit, max_errors=1)
     assert bronze_tables(spark, root)["key_metrics"].read().count() == 1
     assert audit.rows().where("status = 'failed'").count() == 1
+
+
+def test_rows_that_arrive_later_on_a_merged_day_are_merged(spark, tmp_path):
+    import datetime as dt
+
+    from quarterdeck import schemas as S
+    from quarterdeck.plans import upserts
+
+    def deliver(name, rows):
+        columns = S.RAW_TABLES["key_metrics"]
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(str(tmp_path / "raw" / name))
+
+    def bar(company, session, close, hour):
+        price = Decimal(close)
+        return (company, session, price, price, price, price, "vendor_a", dt.datetime(2025, 1, 7, hour, tzinfo=dt.timezone.utc))
+
+    table = upserts.quote_table(spark, str(tmp_path / "keyed"))
+
+    def merge():
+        raw = spark.read.schema(S.RAW_TABLES["key_metrics"]).option("recursiveFileLookup", "true").parquet(str(tmp_path / "raw"))
+        return {(r.company_id, str(r.session_date)): int(r.stock_price_close) for r in upserts.merge_new_files(table, raw, upserts.keyed_quotes).collect()}
+
+    deliver("morning", [bar(1, "2025-01-06", 10, 9), bar(2, "2025-01-06", 20, 9), bar(3, "not a date", 1, 9)])
+    assert merge() == {(1, "2025-01-06"): 10, (2, "2025-01-06"): 20}
+    deliver("afternoon", [bar(1, "2025-01-06", 11, 15), bar(2, "2024-12-30", 19, 8), bar(4, "no date either", 1, 15)])
+    expected = {(1, "2025-01-06"): 11, (2, "2025-01-06"): 20, (2, "2024-12-30"): 19}
+    assert merge() == expected
+    assert merge() == expected
+    assert table.quarantine.read().count() == 2
