@@ -533,8 +533,8 @@ def dividend_capacity(clean: DataFrame, companies: DataFrame, quarters: int = 4)
     ``net_income_ttm`` is the trailing sum over the last ``quarters`` calendar quarters (NULL
     unless all are reported), ``profitable_quarters`` counts those with positive net income,
     and ``payout_capacity`` holds when every one of them was profitable. Sector columns total
-    the same figures over the sector's companies (NULL sector as its own), so a company can be
-    read against its peers. No dividend amounts exist in the inputs, so this screens the
+    the same figures over the sector's companies (NULL sector as its own) that reported the
+    sector's latest quarter, ``sector_quarter``, so every total covers one common year. No dividend amounts exist in the inputs, so this screens the
     capacity to pay rather than the payouts themselves.
     """
     frame = _company_q().rangeBetween(-(quarters - 1), 0)
@@ -552,15 +552,17 @@ def dividend_capacity(clean: DataFrame, companies: DataFrame, quarters: int = 4)
         "payout_capacity", (F.col("_reported") == quarters) & (F.col("profitable_quarters") == quarters)
     )
     per_company = latest.join(companies.select("company_id", "ticker", "sector"), "company_id")
-    sectors = per_company.groupBy("sector").agg(
+    by_quarter = per_company.groupBy("sector", F.col("fiscal_eoq").alias("sector_quarter")).agg(
         F.count(F.lit(1)).cast("long").alias("sector_companies"),
         F.count_if("payout_capacity").cast("long").alias("sector_capable"),
         F.sum("net_income_ttm").cast("decimal(28,2)").alias("sector_net_income_ttm"),
     )
+    totals = F.struct("sector_quarter", "sector_companies", "sector_capable", "sector_net_income_ttm")
+    sectors = by_quarter.groupBy("sector").agg(F.max_by(totals, "sector_quarter").alias("_totals")).select("sector", "_totals.*")
     joined = per_company.join(sectors, per_company["sector"].eqNullSafe(sectors["sector"])).drop(sectors["sector"])
     return joined.select(
         "company_id", "ticker", "sector", "fiscal_eoq", "net_income_ttm", "profitable_quarters", "payout_capacity",
-        "sector_companies", "sector_capable", "sector_net_income_ttm",
+        "sector_quarter", "sector_companies", "sector_capable", "sector_net_income_ttm",
     )
 
 
@@ -597,7 +599,7 @@ def price_return_vs_earnings(clean: DataFrame, prices: DataFrame, shares: DataFr
 
 
 def sector_valuation(clean: DataFrame, companies: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
-    """Per sector (NULL as its own) and quarter: companies valued, total market cap, and the
+    """Per sector (NULL as its own) and quarter: companies with a market cap, their total, and the
     cap-weighted earnings yield and P/E (a ratio of sums over companies with positive shares
     and known trailing EPS)."""
     m = _multiples(company_quarters(clean, shares), prices).join(companies.select("company_id", "sector"), "company_id")
@@ -606,7 +608,7 @@ def sector_valuation(clean: DataFrame, companies: DataFrame, prices: DataFrame,
     cap = F.col("close") * F.col("shares_mln")
     earnings = F.col("eps_ttm") * F.col("shares_mln").cast("double")
     agg = m.groupBy("sector", "fiscal_eoq").agg(
-        F.count(F.lit(1)).cast("long").alias("companies"),
+        F.count(cap).cast("long").alias("companies"),
         F.sum(cap).cast("double").alias("market_cap"),
         F.sum(F.when(usable, earnings)).alias("_earn"),
         F.sum(F.when(usable, cap)).cast("double").alias("_cap"),
@@ -620,25 +622,26 @@ def sector_valuation(clean: DataFrame, companies: DataFrame, prices: DataFrame,
 
 
 def valuation_at_filing(clean: DataFrame, daily: DataFrame, shares: DataFrame) -> DataFrame:
-    """P/E when each report became public: the first daily close on or after its filing date,
-    over the trailing EPS the report completes.
+    """P/E when each quarter's trailing EPS became public: the first daily close on or after
+    ``known_at``, the latest filing among the four quarters it sums.
 
     Pairing a quarter's earnings with that quarter's own close looks ahead, since the report is
-    filed weeks later. This is a forward as-of lookup: filings and quotes form one timeline per
+    filed weeks later; so does the report's own filing date when an earlier quarter was restated
+    after it. This is a forward as-of lookup: filings and quotes form one timeline per
     company (a filing sorts before a quote of the same day) and each filing takes the next
     known close, so no pairs of rows are formed. ``pe`` is NULL unless trailing EPS > 0; the
     close and its date are NULL when no quote follows the filing.
     """
-    quarters = company_quarters(clean, shares, keep=["filed_at"]).select(
-        "company_id", "fiscal_eoq", "filed_at", "eps_ttm", utc_date("filed_at").alias("_d")
-    )
+    known_at = F.max("filed_at").over(_company_q().rangeBetween(-3, 0))
+    quarters = company_quarters(clean, shares, keep=["filed_at"]).withColumn("known_at", known_at)
     filings = quarters.select(
-        "company_id", "_d", F.lit(0).alias("_kind"), "fiscal_eoq", "filed_at", "eps_ttm",
+        "company_id", utc_date("known_at").alias("_d"), F.lit(0).alias("_kind"), "fiscal_eoq", "filed_at", "known_at", "eps_ttm",
         F.lit(None).cast("date").alias("_qd"), F.lit(None).cast(S.AMOUNT_RAW).alias("_close"),
     )
     quotes = daily.where(F.col("stock_price_close").isNotNull()).select(
         "company_id", F.col("session_date").alias("_d"), F.lit(1).alias("_kind"),
         F.lit(None).cast("date").alias("fiscal_eoq"), F.lit(None).cast("timestamp").alias("filed_at"),
+        F.lit(None).cast("timestamp").alias("known_at"),
         F.lit(None).cast("double").alias("eps_ttm"), F.col("session_date").alias("_qd"), F.col("stock_price_close").alias("_close"),
     )
     ahead = Window.partitionBy("company_id").orderBy("_d", "_kind").rowsBetween(0, Window.unboundedFollowing)
@@ -653,6 +656,7 @@ def valuation_at_filing(clean: DataFrame, daily: DataFrame, shares: DataFrame) -
         "company_id",
         "fiscal_eoq",
         "filed_at",
+        "known_at",
         "close_date",
         "close",
         "eps_ttm",

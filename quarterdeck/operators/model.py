@@ -10,10 +10,7 @@ from quarterdeck.functions.dates import quarter_end_of_date, strict_iso_date
 from quarterdeck.functions.numeric import round_half_up
 from quarterdeck.operators.keys import surrogate_key
 from quarterdeck.operators.ordering import asc, desc, keep_first
-
-# Quarter-end dates come from a four-digit year and four quarters, so any set of distinct
-# quarter ends holds at most this many values; that bound is what makes broadcasting one safe.
-MAX_QUARTER_ENDS = 4 * 10_000
+from quarterdeck.session import sized_partitions
 
 
 def with_session_date(quotes: DataFrame, out: str = "session_date") -> DataFrame:
@@ -43,16 +40,16 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 
 def retype_date(df: DataFrame, col: str, fmt_pattern: str = "yyyy-MM-dd") -> DataFrame:
     """Replace text column ``col`` by its date; any present value that is not a valid date
-    fails the job when it runs (NULL stays NULL).
+    fails the call (NULL stays NULL).
 
-    The check is part of the same projection, so the data is read once and a failing job
-    writes nothing.
+    The whole column is checked before any row is returned. A check inside the conversion itself
+    would be skipped by a reader that counts rows, takes a few or selects other columns.
     """
     parsed = strict_iso_date(col) if fmt_pattern == "yyyy-MM-dd" else F.try_to_date(F.col(col), fmt_pattern)
-    bad = F.col(col).isNotNull() & parsed.isNull()
-    message = F.concat(F.lit(f"{col}: invalid date text '"), F.col(col), F.lit("'"))
-    value = F.when(bad, F.raise_error(message).cast("date")).otherwise(parsed)
-    return df.withColumn(col, value)
+    bad = df.where(F.col(col).isNotNull() & parsed.isNull()).select(col).first()
+    if bad:
+        raise ValueError(f"{col}: invalid date text {bad[0]!r}")
+    return df.withColumn(col, parsed)
 
 
 def invalid_quote_dates(quotes: DataFrame) -> DataFrame:
@@ -78,7 +75,11 @@ def ohlc_rollup(daily: DataFrame) -> DataFrame:
 
 
 def reported_quarter_ends(reports: DataFrame) -> DataFrame:
-    """Distinct non-NULL quarter ends used by any report."""
+    """Distinct non-NULL quarter ends used by any report.
+
+    They come from a four-digit year and four quarters, so there are at most 40,000 of them and
+    broadcasting them is safe.
+    """
     return reports.select(F.col("fiscal_eoq").alias("_eoq")).where(F.col("_eoq").isNotNull()).distinct()
 
 
@@ -142,27 +143,28 @@ def dim_company(companies: DataFrame) -> DataFrame:
 def _padded_fact(companies: DataFrame, facts: DataFrame, date_col: str, columns: list[str]) -> DataFrame:
     """Every company with its fact rows; a company with none gets one NULL-padded row.
 
-    A left join from the companies: fact rows of unknown or NULL companies fall away. Facts hold
-    at most a few rows per company and calendar quarter, so no company can dominate the join's
-    shuffle; when the facts are small AQE broadcasts them instead.
+    Fact rows of unknown or NULL companies fall away. The facts are the left side of an inner
+    join, which AQE can split where one company holds most of them (a left join from the
+    companies could not be split there); the padding rows come from an anti join.
     """
     keys = companies.select("company_id")
     f = facts.select("company_id", F.col(date_col).alias("fiscal_period"), *columns)
-    return keys.join(f, "company_id", "left")
+    padding = keys.join(facts.select("company_id").distinct(), "company_id", "left_anti")
+    return f.join(keys, "company_id").unionByName(padding, allowMissingColumns=True)
 
 
 def fact_results(companies: DataFrame, reports: DataFrame) -> DataFrame:
     """Gold results fact: silver reports per company, padded, numbered by ``result_key``."""
     fact = _padded_fact(companies, reports, "fiscal_eoq", S.MEASURES)
     order = [F.col(c).asc_nulls_first() for c in ["company_id", "fiscal_period", *S.MEASURES]]
-    return surrogate_key(fact, "result_key", order)
+    return surrogate_key(fact, "result_key", order, sized_partitions(reports))
 
 
 def fact_stockprice(companies: DataFrame, prices: DataFrame) -> DataFrame:
     """Gold share-price fact: silver bars per company, padded, numbered by ``stockprice_key``."""
     fact = _padded_fact(companies, prices, "fiscal_period", S.PRICES)
     order = [F.col(c).asc_nulls_first() for c in ["company_id", "fiscal_period", *S.PRICES]]
-    return surrogate_key(fact, "stockprice_key", order)
+    return surrogate_key(fact, "stockprice_key", order, sized_partitions(prices))
 
 
 def cross_fact_audit(results: DataFrame, dim: DataFrame, prices: DataFrame) -> DataFrame:

@@ -1,158 +1,78 @@
 """Percent ranks over large groups without moving a group into one task.
 
 ``percent_rank()`` over a window sorts each window partition inside one task; over a whole table
-(no partition) that is a single task. Here the rows are instead range-partitioned on the group
-columns and the order column (one shuffle whose boundaries come from a sample, so a large group
-is spread over many tasks), and a row's rank is its global position among the sorted rows minus
-the position where its group starts. Rows tied on the order column always share one range
-partition, so the first position of a tie is found by one vectorised pass over each sorted
-partition (``mapInPandas``, no shuffle); only one count per partition and one row per group are
-combined across tasks.
+(no partition) that is a single task. A percent rank depends only on how many of the group's rows
+hold each value, so the rows are first counted per value, which also folds ties before anything is
+shuffled. The distinct values are then range-partitioned (the boundaries come from a sample, so a
+large group is spread over many tasks) and summed within each range; the ranges' own totals, one
+row per range and group, complete the sums.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarterdeck.session import checkpoint_root, sized_partitions
+from quarterdeck.session import checkpoint_root
 
-_PID, _POS, _FIRST = "_rk_part", "_rk_pos", "_rk_first"
-
-# The per-partition pass below runs in Python workers; shipping this module's functions by value
-# means executors need only pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _same(a: pd.Series, b: pd.Series) -> np.ndarray:
-    """Elementwise equality where two NULLs are equal."""
-    both_null = a.isna().to_numpy() & b.isna().to_numpy()
-    eq = (a.to_numpy(dtype=object) == b.to_numpy(dtype=object)) & ~a.isna().to_numpy() & ~b.isna().to_numpy()
-    return both_null | eq
-
-
-def _tie_starts(key_cols: list[str]):
-    """Per sorted partition: each row's position and the position where its run of equal keys
-    starts. State carries across Arrow batches of the same partition."""
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        pos = 0
-        last: pd.DataFrame | None = None
-        run_start = 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            keys = pdf[key_cols].reset_index(drop=True)
-            prev = keys.shift(1)
-            if last is not None:
-                prev.iloc[0] = last.iloc[0]
-            same = np.ones(n, dtype=bool)
-            for c in key_cols:
-                same &= _same(keys[c], prev[c])
-            if last is None:
-                same[0] = False
-            idx = np.arange(pos, pos + n, dtype=np.int64)
-            starts = np.where(same, -1, idx)
-            starts = np.maximum.accumulate(np.concatenate([[run_start], starts]))[1:]
-            run_start = int(starts[-1])
-            last = keys.iloc[[n - 1]].reset_index(drop=True)
-            pos += n
-            yield pdf.assign(**{_PID: pid, _POS: idx, _FIRST: starts})
-
-    return run
-
-
-def partition_offsets(stable: DataFrame) -> DataFrame:
-    """Rows in all earlier partitions, per partition id: one row per partition."""
-    sizes = stable.groupBy(F.spark_partition_id().alias(_PID)).agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sizes.select(_PID, (F.sum("_rows").over(running) - F.col("_rows")).alias("_offset"))
-
-
-# Up to this many rows, a percent rank may sort a whole group inside one task.
-SINGLE_TASK_ROWS = 1_000_000
+VALUES_PER_PARTITION = 4_000_000
 
 
 def percent_ranks(
     df: DataFrame,
     specs: Sequence[tuple[str, str, bool]],
     partition_cols: Sequence[str] = (),
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add one percent rank per ``(order_col, out, ascending)`` in ``specs``.
+    """Add one percent rank per ``(order_col, out, ascending)`` in ``specs``: the share of the
+    group's other rows that come strictly before the row.
 
-    The input is materialised once (checkpoint) and counted. When it holds at most
-    ``single_task_rows`` rows, no group can be larger, so Spark's own ``percent_rank()``
-    windows are used; otherwise each rank takes the distributed path of :func:`percent_rank`.
+    Equals ``percent_rank()`` over ``Window.partitionBy(partition_cols).orderBy(order_col)``
+    (NULLs first ascending, last descending); 0 for a group of one. The order columns must share
+    one type. All of them are counted and ranged together.
     """
     checkpoint_root(df.sparkSession)
     stable = df.checkpoint(eager=True)
-    if stable.count() <= single_task_rows:
-        out = stable
-        for order_col, name, ascending in specs:
-            key = F.col(order_col).asc_nulls_first() if ascending else F.col(order_col).desc_nulls_last()
-            w = Window.partitionBy(*partition_cols).orderBy(key) if partition_cols else Window.orderBy(key)
-            out = out.withColumn(name, F.percent_rank().over(w))
-        return out
+    groups = [f"_group{i}" for i in range(len(partition_cols))]
+    values = F.explode(F.array(*(F.struct(F.lit(i).alias("_spec"), F.col(c).alias("_value")) for i, (c, _, _) in enumerate(specs))))
+    counted = (
+        stable.select(*[F.col(c).alias(g) for c, g in zip(partition_cols, groups)], values.alias("_pair"))
+        .groupBy("_pair._spec", *groups, "_pair._value")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    keys = ["_spec", *groups]
+    if num_partitions is None:
+        floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = max(floor, stable.count() * len(specs) // VALUES_PER_PARTITION)
+    # Checkpointed because the ranges are read twice and must not move in between.
+    ranged = (
+        counted.repartitionByRange(num_partitions, *keys, "_value")
+        .select("*", F.spark_partition_id().alias("_part"))
+        .checkpoint(eager=True)
+    )
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*keys, "_part").agg(F.sum("_rows").alias("_size")).select(
+        *[F.col(k).alias(f"{k}_of") for k in keys],
+        F.col("_part").alias("_part_of"),
+        F.coalesce(F.sum("_size").over(_frame(earlier, keys, "_part")), F.lit(0)).alias("_before_range"),
+        F.sum("_size").over(Window.partitionBy(*keys)).alias("_total"),
+    )
+    within = F.coalesce(F.sum("_rows").over(_frame(earlier, [*keys, "_part"], "_value")), F.lit(0))
+    same_range = [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in [*keys, "_part"]]
+    placed = ranged.withColumn("_within", within).join(ranges, same_range).withColumn(
+        "_lower", F.col("_before_range") + F.col("_within")
+    )
     out = stable
-    for order_col, name, ascending in specs:
-        out = percent_rank(out, order_col, name, ascending, partition_cols)
+    for i, (order_col, name, ascending) in enumerate(specs):
+        before = F.col("_lower") if ascending else F.col("_total") - F.col("_lower") - F.col("_rows")
+        rank = F.when(F.col("_total") > 1, before / (F.col("_total") - 1)).otherwise(F.lit(0.0)).cast("double")
+        ranks = placed.where(F.col("_spec") == i).select(*groups, "_value", rank.alias(name))
+        same = [F.col(c).eqNullSafe(F.col(g)) for c, g in zip([*partition_cols, order_col], [*groups, "_value"])]
+        out = out.join(ranks, same).drop(*groups, "_value")
     return out
 
 
-def percent_rank(
-    df: DataFrame,
-    order_col: str,
-    out: str,
-    ascending: bool = True,
-    partition_cols: Sequence[str] = (),
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``out``: the share of the group's other rows that come strictly before the row.
-
-    Equals ``percent_rank()`` over ``Window.partitionBy(partition_cols).orderBy(order_col)``
-    (NULLs first ascending, last descending); 0 for a group of one. ``partition_cols`` should
-    have a bounded number of distinct values (such as quarter ends): one summary row per group
-    is broadcast. No group is ever sorted inside a single task.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = list(partition_cols)
-    key = F.col(order_col).asc_nulls_first() if ascending else F.col(order_col).desc_nulls_last()
-    order = [F.col(p).asc_nulls_first() for p in parts] + [key]
-    n = num_partitions or sized_partitions(df)
-    stable = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    schema = T.StructType(
-        stable.schema.fields
-        + [T.StructField(_PID, T.IntegerType()), T.StructField(_POS, T.LongType()), T.StructField(_FIRST, T.LongType())]
-    )
-    # Ties share one range partition and the partition is sorted, so one pass finds where each
-    # run of ties starts.
-    tagged = stable.mapInPandas(_tie_starts([*parts, order_col]), schema)
-    placed = tagged.join(F.broadcast(partition_offsets(stable)), _PID).select(
-        *df.columns,
-        (F.col("_offset") + F.col(_POS)).alias("_gpos"),
-        (F.col("_offset") + F.col(_FIRST)).alias("_gfirst"),
-    )
-    if parts:
-        groups = placed.groupBy(*parts).agg(F.min("_gpos").alias("_gstart"), F.count(F.lit(1)).alias("_n"))
-        joined = placed.join(F.broadcast(groups), [placed[p].eqNullSafe(groups[p]) for p in parts]).drop(
-            *[groups[p] for p in parts]
-        )
-    else:
-        joined = placed.withColumns(
-            {"_gstart": F.lit(0).cast("long"), "_n": stable.select(F.count(F.lit(1))).scalar()}
-        )
-    rank = F.when(F.col("_n") > 1, (F.col("_gfirst") - F.col("_gstart")) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
-    return joined.select(*df.columns, rank.cast("double").alias(out))
+def _frame(rows, keys: Sequence[str], order: str):
+    return rows.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())

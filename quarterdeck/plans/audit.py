@@ -50,7 +50,7 @@ class AuditLog:
             staged = table.stage(observed)
             rows = int(obs.get["rows"])
         except Exception as exc:
-            self._record(layer, name, None, time.monotonic() - t0, "failed", str(exc)[:2000], started)
+            self._record(layer, name, None, time.monotonic() - t0, "failed", str(exc), started)
             raise
         self._pending = getattr(self, "_pending", {})
         self._pending[(layer, name)] = (rows, time.monotonic() - t0, started)
@@ -59,7 +59,7 @@ class AuditLog:
     def failed(self, layer: str, name: str, error: str) -> None:
         """Record a staged write that was refused before it was switched in."""
         rows, seconds, started = self._pending.pop((layer, name))
-        self._record(layer, name, rows, seconds, "failed", error[:2000], started)
+        self._record(layer, name, rows, seconds, "failed", error, started)
 
     def committed(self, layer: str, name: str) -> None:
         rows, seconds, started = self._pending.pop((layer, name))

@@ -541,9 +541,12 @@ per_company AS (
   SELECT l.company_id, s.ticker, s.sector, l.fiscal_eoq, l.net_income_ttm, l.profitable_quarters,
     (l.reported = 4 AND l.profitable_quarters = 4) AS payout_capacity
   FROM last4 l JOIN silver_companies s USING (company_id))
-SELECT p.*, count(*) OVER w AS sector_companies, count(*) FILTER (WHERE payout_capacity) OVER w AS sector_capable,
-  CAST(sum(net_income_ttm) OVER w AS DECIMAL(28,2)) AS sector_net_income_ttm
-FROM per_company p WINDOW w AS (PARTITION BY sector)
+SELECT p.*, t.sector_quarter, t.sector_companies, t.sector_capable, t.sector_net_income_ttm
+FROM per_company p JOIN (
+  SELECT sector, fiscal_eoq AS sector_quarter, count(*) AS sector_companies,
+    count(*) FILTER (WHERE payout_capacity) AS sector_capable, CAST(sum(net_income_ttm) AS DECIMAL(28,2)) AS sector_net_income_ttm
+  FROM per_company GROUP BY sector, fiscal_eoq
+  QUALIFY fiscal_eoq = max(fiscal_eoq) OVER (PARTITION BY sector)) t ON p.sector IS NOT DISTINCT FROM t.sector
 """).replace("\n, last4 AS", ", last4 AS")
 
 SURROGATE_KEY_SQL = """
@@ -640,7 +643,7 @@ SECTOR_VALUATION_SQL = _q(VALUATION_MULTIPLES, """
 , m AS (
   SELECT v.*, s.sector FROM valuation_multiples v JOIN silver_companies s USING (company_id)),
 agg AS (
-  SELECT sector, fiscal_eoq, count(*) AS companies,
+  SELECT sector, fiscal_eoq, count(close * shares_mln) AS companies,
     CAST(sum(CAST(close AS DECIMAL(38,2)) * shares_mln) AS DOUBLE) AS market_cap,
     sum(eps_ttm * CAST(shares_mln AS DOUBLE)) FILTER (WHERE eps_ttm IS NOT NULL AND shares_mln > 0) AS earn,
     CAST(sum(CAST(close AS DECIMAL(38,2)) * shares_mln) FILTER (WHERE eps_ttm IS NOT NULL AND shares_mln > 0) AS DOUBLE) AS cap
@@ -683,14 +686,17 @@ QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
 
 VALUATION_AT_FILING_SQL = _q(EPS_TREND + "," + DAILY_QUOTES, """
 , filings AS (
-  SELECT c.company_id, c.fiscal_eoq, c.filed_at, e.eps_ttm, CAST(c.filed_at AT TIME ZONE 'UTC' AS DATE) AS d
-  FROM clean_results c JOIN eps_trend e USING (company_id, fiscal_eoq)),
+  SELECT c.company_id, c.fiscal_eoq, c.filed_at, k.known_at, e.eps_ttm, CAST(k.known_at AT TIME ZONE 'UTC' AS DATE) AS d
+  FROM clean_results c JOIN eps_trend e USING (company_id, fiscal_eoq)
+  JOIN (SELECT a.company_id, a.fiscal_eoq, max(b.filed_at) AS known_at FROM clean_results a
+    JOIN clean_results b ON b.company_id = a.company_id AND b.q BETWEEN a.q - 3 AND a.q
+    GROUP BY a.company_id, a.fiscal_eoq) k USING (company_id, fiscal_eoq)),
 next_quote AS (
   SELECT f.company_id, f.fiscal_eoq,
     (SELECT min(q.session_date) FROM daily_quotes q
       WHERE q.company_id = f.company_id AND q.session_date >= f.d AND q.stock_price_close IS NOT NULL) AS close_date
   FROM filings f)
-SELECT f.company_id, f.fiscal_eoq, f.filed_at, n.close_date, q.stock_price_close AS close, f.eps_ttm,
+SELECT f.company_id, f.fiscal_eoq, f.filed_at, f.known_at, n.close_date, q.stock_price_close AS close, f.eps_ttm,
   CASE WHEN f.eps_ttm > 0 THEN CAST(q.stock_price_close AS DOUBLE) / f.eps_ttm END AS pe
 FROM filings f JOIN next_quote n USING (company_id, fiscal_eoq)
 LEFT JOIN daily_quotes q ON q.company_id = f.company_id AND q.session_date = n.close_date

@@ -44,9 +44,9 @@ def silver_companies_frames(company_info: DataFrame) -> tuple[DataFrame, DataFra
 def silver_reports_frames(fin_reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = cleanse.silver_report_rows(fin_reports)
     accepted = rows.where(F.col("reasons").isNull()).drop("reasons")
-    quarantined = fin_reports.transform(cleanse.derive_quarter_end).transform(cleanse.conform_reports).where(
-        F.col("rejected")
-    ).drop("rejected")
+    # The filing as delivered: fitting it to the silver types erases an amount that overflows.
+    checked = fin_reports.withColumn("_filing", F.struct(*fin_reports.columns)).transform(cleanse.conform_reports)
+    quarantined = checked.where("rejected").select("_filing.*", "reasons").transform(cleanse.derive_quarter_end)
     return accepted, quarantined
 
 

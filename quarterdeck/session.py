@@ -74,7 +74,11 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 def sized_partitions(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Partitions for an explicit repartition of ``df``: one per ``target_bytes`` of its
-    estimated size, and never fewer than ``spark.sql.shuffle.partitions``."""
+    estimated size, and never fewer than ``spark.sql.shuffle.partitions``.
+
+    Spark has no estimate for checkpoints and other RDDs and reports ``defaultSizeInBytes``; such
+    an input keeps the partitions that it has.
+    """
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     try:
@@ -82,4 +86,6 @@ def sized_partitions(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
         size = raw if isinstance(raw, int) else int(raw.toString())
     except Exception:
         return floor
-    return max(floor, min(1_000_000, -(-size // target_bytes)))
+    if size >= int(spark._jsparkSession.sessionState().conf().defaultSizeInBytes()):
+        return max(floor, df.rdd.getNumPartitions())
+    return max(floor, -(-size // target_bytes))

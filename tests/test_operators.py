@@ -222,8 +222,9 @@ def test_retype_date_converts_or_fails_whole(spark):
     good = spark.createDataFrame([("2020-03-31",), (None,)], "d string")
     assert [r.d for r in model.retype_date(good, "d").collect()] == [dt.date(2020, 3, 31), None]
     bad = spark.createDataFrame([("2020-03-31",), ("2020-02-30",)], "d string")
-    with pytest.raises(Exception, match="invalid date text"):
-        model.retype_date(bad, "d").collect()
+    for read in (lambda d: d.collect(), lambda d: d.count(), lambda d: d.take(1), lambda d: d.select("other").collect()):
+        with pytest.raises(ValueError, match="d: invalid date text '2020-02-30'"):
+            read(model.retype_date(bad.withColumn("other", F.lit(1)), "d"))
 
 
 @pytest.mark.parametrize("ascending", [True, False])
@@ -231,16 +232,17 @@ def test_retype_date_converts_or_fails_whole(spark):
 def test_distributed_percent_rank_equals_window(spark, ascending, parts):
     from pyspark.sql import Window
 
-    from quarterdeck.operators.ranking import percent_rank, percent_ranks
+    from quarterdeck.operators.ranking import percent_ranks
 
     rows = [(i, [1, 2, None][i % 3], float(i % 11) if i % 13 else None) for i in range(600)]
     df = spark.createDataFrame(rows, "id long, g int, x double")
     o = F.col("x").asc_nulls_first() if ascending else F.col("x").desc_nulls_last()
     w = Window.partitionBy(*parts).orderBy(o) if parts else Window.orderBy(o)
     expected = {r.id: r.pr for r in df.withColumn("pr", F.percent_rank().over(w)).collect()}
-    direct = {r.id: r.pr for r in percent_rank(df, "x", "pr", ascending, parts, num_partitions=5).collect()}
-    forced = {r.id: r.pr for r in percent_ranks(df, [("x", "pr", ascending)], parts, single_task_rows=0).collect()}
-    assert direct == pytest.approx(expected) and forced == pytest.approx(expected)
+    specs = [("x", "pr", ascending), ("x", "reverse", not ascending)]
+    sized = {r.id: r.pr for r in percent_ranks(df, specs, parts).collect()}
+    several = {r.id: r.pr for r in percent_ranks(df, specs, parts, num_partitions=5).collect()}
+    assert sized == pytest.approx(expected) and several == pytest.approx(expected)
 
 
 def test_fill_missing_quarters_carry_forward(spark):
@@ -269,3 +271,71 @@ def test_sized_partitions_grows_with_the_input(spark):
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sized_partitions(small) == floor
     assert sized_partitions(spark.range(10_000_000), target_bytes=1024) > floor
+
+
+FACT = "company_id long, fiscal_period date, n int"
+Q1, Q2 = dt.date(2024, 3, 31), dt.date(2024, 6, 30)
+
+
+def test_audits_of_missing_prices_list_the_right_reports(spark):
+    results = spark.createDataFrame([(1, Q1, 1), (1, Q2, 2), (2, Q1, 3), (3, None, 4), (4, Q1, 5)], FACT)
+    prices = spark.createDataFrame([(1, Q1, 1), (2, None, 2), (3, Q1, 3)], FACT)
+    dim = spark.createDataFrame([(i, f"T{i}") for i in range(1, 5)], "company_id long, ticker string")
+    rows = lambda df: sorted(r.n for r in df.collect())
+    assert rows(model.missing_market_data(results, prices)) == [3, 5]
+    assert rows(model.missing_market_data(results, prices, ("company_id", "fiscal_period"))) == [2, 3, 5]
+    audit = model.cross_fact_audit(results, dim, prices).collect()
+    assert [(r.n, r.ticker) for r in audit] == [(5, "T4")]
+
+
+def test_facts_keep_all_rows_of_a_hot_company_and_pad_the_others(spark):
+    companies = spark.createDataFrame([(1,), (2,)], "company_id long")
+    prices = spark.createDataFrame([(1, Q1, *[D("1.00")] * 4)] * 500 + [(9, Q1, *[D("1.00")] * 4)], S.SILVER_PRICES)
+    fact = model.fact_stockprice(companies, prices).collect()
+    assert sorted(r.stockprice_key for r in fact) == list(range(1, 502))
+    assert [r.fiscal_period for r in fact if r.company_id == 2] == [None]
+    assert {r.company_id for r in fact} == {1, 2}
+
+
+def test_fact_partitions_follow_the_fact_not_the_product_of_the_join(spark):
+    companies = spark.range(100_000).withColumnRenamed("id", "company_id")
+    prices = spark.createDataFrame([(1, Q1, *[D("1.00")] * 4)], S.SILVER_PRICES)
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The numbered fact reads a checkpoint, whose partitions are those of the range shuffle.
+    assert model.fact_stockprice(companies, prices).select("stockprice_key").rdd.getNumPartitions() <= floor
+
+
+def test_change_score_ranks_companies_against_each_other(spark):
+    rows = [(i, eoq, q, *[D(str(100 + (i * 10 if q else 0)))] * 4) for i in (1, 2, 3) for q, eoq in enumerate((Q1, Q2))]
+    clean = spark.createDataFrame(rows, "company_id long, fiscal_eoq date, q int, " + ", ".join(f"{m} decimal(18,2)" for m in A.CLEAN_MEASURES))
+    assert {r.company_id: r.score for r in A.change_score(clean, Q1, Q2).collect()} == {1: 0.0, 2: 50.0, 3: 100.0}
+
+
+def test_undervalued_companies_of_the_latest_quarter(spark):
+    scores = spark.createDataFrame(
+        [(1, Q1, True, 90.0, 5.0), (1, Q2, False, 10.0, 50.0), (2, Q2, True, 80.0, 6.0)],
+        "company_id long, fiscal_eoq date, undervalued boolean, score double, pe double",
+    )
+    companies = spark.createDataFrame([(1, "A", "a", None), (2, "B", "b", None)], "company_id long, ticker string, company_name string, sector string")
+    assert [(r.company_id, r.ticker) for r in A.undervalued_companies(scores, companies).collect()] == [(2, "B")]
+
+
+def test_valuation_waits_for_a_restatement_among_the_trailing_quarters(spark):
+    filed = [dt.datetime(2023, 5, 1), dt.datetime(2024, 6, 3), dt.datetime(2023, 11, 1), dt.datetime(2024, 2, 1)]
+    ends = [dt.date(2023, 3, 31), dt.date(2023, 6, 30), dt.date(2023, 9, 30), dt.date(2023, 12, 31)]
+    clean = spark.createDataFrame([(1, e, 8092 + i, D("10"), f) for i, (e, f) in enumerate(zip(ends, filed))],
+                                  "company_id long, fiscal_eoq date, q int, net_income decimal(18,2), filed_at timestamp")
+    daily = spark.createDataFrame([(1, dt.date(2024, 2, 2), D("80")), (1, dt.date(2024, 6, 4), D("120"))],
+                                  "company_id long, session_date date, stock_price_close decimal(18,6)")
+    shares = spark.createDataFrame([(1, dt.date(2020, 1, 1), D("10"))], "company_id long, effective_date date, shares_mln decimal(18,6)")
+    last = [r for r in A.valuation_at_filing(clean, daily, shares).collect() if r.fiscal_eoq == ends[-1]][0]
+    assert (last.known_at, last.close_date, last.pe) == (filed[1], dt.date(2024, 6, 4), 30.0)
+
+
+def test_overflowing_amount_can_be_read_from_quarantine(spark):
+    from quarterdeck.plans.silver import silver_reports_frames
+
+    raw = report_rows(spark, [(1, "I Q 2024", D("123456789012.345678"), D("1"))])
+    accepted, quarantined = silver_reports_frames(raw)
+    row = quarantined.first()
+    assert accepted.isEmpty() and row.revenue_pln_mln == D("123456789012.345678") and row.reasons == "revenue_pln_mln"
