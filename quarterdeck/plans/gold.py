@@ -108,11 +108,16 @@ def cross_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_market_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reports of companies with no real share-price bar at all; padded rows on either side
     do not count."""
-    g = _gold_from_source(spark, source_dir)
-    return model.missing_market_data(g.fact_results, g.fact_stockprice)
+    return _missing_market_data(spark, source_dir, "company_id")
 
 
 def missing_market_data_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reports whose company has no share-price bar for that same quarter end."""
-    g = _gold_from_source(spark, source_dir)
-    return model.missing_market_data(g.fact_results, g.fact_stockprice, ("company_id", "fiscal_period"))
+    return _missing_market_data(spark, source_dir, "company_id", "fiscal_period")
+
+
+def _missing_market_data(spark: SparkSession, source_dir: str, *keys: str) -> DataFrame:
+    # Silver bars are the price fact without padding and numbering, which do not matter here.
+    raw = raw_tables(spark, source_dir)
+    s = silver_frames(raw.company_info, raw.fin_reports, raw.key_metrics)
+    return model.missing_market_data(model.fact_results(s.companies, s.reports), s.prices, keys)
