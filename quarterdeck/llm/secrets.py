@@ -16,12 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterdeck.llm.storage import written
+
 # Kind, pattern, and the shortest accepted length of a group of the match (0: all of it).
 RULES = [
     ("assign", r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
+# Blobs with findings mark one slot each. The marked slots are broadcast, so this bounds their size.
+SLOTS = 1 << 20
 LEDGER = "blob string, rules string, findings array<struct<kind:string,start:int,end:int>>"
 
 
@@ -47,16 +51,20 @@ def content_addressed(versions: DataFrame) -> DataFrame:
 def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules=RULES) -> DataFrame:
     """New ledger rows: one per blob of ``versions(doc_id, text)`` that these rules never saw.
 
-    One version stands for each blob, so a text is moved and scanned once. ``ledger`` has the
-    columns of ``LEDGER``; append the result to it.
+    One version stands for each blob, so a text is moved and scanned once. Texts of rows without
+    an id are scanned apart, so their blobs may come out a second time. ``ledger`` has the columns
+    of ``LEDGER``; append the result to it.
     """
+    nameless = versions.where("doc_id is null").select(F.coalesce("text", F.lit("")).alias("text"))
+    nameless = nameless.select(F.sha2("text", 256).alias("blob"), "text").dropDuplicates(["blob"])
     blobs = content_addressed(versions).where("doc_id is not null").groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
     version = rules_version(rules)
     if ledger is not None:
-        blobs = blobs.join(ledger.where(F.col("rules") == version).select("blob").distinct(), "blob", "left_anti")
+        seen = ledger.where(F.col("rules") == version).select("blob").distinct()
+        blobs, nameless = (new.join(seen, "blob", "left_anti") for new in (blobs, nameless))
     texts = versions.where("doc_id is not null").select("doc_id", "text").join(blobs.hint("shuffle_hash"), "doc_id").select("blob", F.coalesce("text", F.lit("")).alias("text"))
     # A repeated id may bring other texts along; each keeps to its own blob.
-    texts = texts.where(F.sha2("text", 256) == F.col("blob"))
+    texts = texts.where(F.sha2("text", 256) == F.col("blob")).union(nameless)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -78,10 +86,7 @@ def findings_of_versions(versions: DataFrame, ledger: DataFrame, rules=RULES) ->
 
 
 def find_secrets(versions: DataFrame, ledger: DataFrame | None = None, rules=RULES) -> DataFrame:
-    """``doc_id, findings`` for every version, scanning only what ``ledger`` lacks.
-
-    Rows without an id share their blob's findings if another version has the same text.
-    """
+    """``doc_id, findings`` for every version, scanning only what ``ledger`` lacks."""
     new = scan_unseen(versions, ledger, rules)
     return findings_of_versions(versions, new if ledger is None else ledger.select("blob", "rules", "findings").unionByName(new), rules)
 
@@ -89,11 +94,16 @@ def find_secrets(versions: DataFrame, ledger: DataFrame | None = None, rules=RUL
 def without_secrets(docs: DataFrame, mark: str = "[secret]", rules=RULES) -> DataFrame:
     """Every row of ``docs`` with each secret in its text replaced by ``mark``.
 
-    Where ``docs`` has a column ``n_chars``, it follows the changed text.
+    Where ``docs`` has a column ``n_chars``, it follows the changed text. Only texts whose blob
+    falls in a slot with findings are moved to meet them; the others stay where they are.
     """
-    ledger = scan_unseen(docs, rules=rules)
-    hits = ledger.where(F.size("findings") > 0).select(F.col("blob").alias("found_blob"), F.col("findings").alias("found_spans"))
-    marked = docs.withColumn("found_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(hits, "found_blob", "left")
+    ledger = scan_unseen(docs, rules=rules).where(F.size("findings") > 0).dropDuplicates(["blob"])
+    hits = written(ledger.select(F.col("blob").alias("found_blob"), F.col("findings").alias("found_spans")), "findings")
+    slot = F.pmod(F.xxhash64("found_blob"), F.lit(SLOTS)).alias("found_slot")
+    slots = F.broadcast(hits.select(slot).distinct())
+    addressed = docs.withColumn("found_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).select("*", slot)
+    untouched = addressed.join(slots, "found_slot", "left_anti").select(*docs.columns)
+    marked = addressed.join(slots, "found_slot", "left_semi").join(hits, "found_blob", "left")
     columns = docs.columns
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +118,7 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]", rules=RULES) -> Dat
                 texts.append("".join([*parts, text[at:]]) if parts else text)
             yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in columns} | {"text": pa.array(texts, pa.string())})
 
-    masked = marked.select(*columns, "found_spans").mapInArrow(mask, docs.schema)
+    masked = marked.select(*columns, "found_spans").mapInArrow(mask, docs.schema).union(untouched)
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else masked
 
 
