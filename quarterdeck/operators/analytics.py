@@ -384,6 +384,61 @@ def top_indicator_changes(clean: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def market_movers(
+    clean: DataFrame, companies: DataFrame, start: dt.date = dt.date(2024, 9, 30), end: dt.date = dt.date(2025, 9, 30), k: int = 10
+) -> DataFrame:
+    """The ``k`` largest rises and falls of each measure from ``start`` to ``end`` over all
+    companies; ties go to the smaller company id, and an unchanged measure is never listed."""
+
+    def value(measure: str, day: dt.date) -> Column:
+        return F.max(F.when(F.col("fiscal_eoq") == F.lit(day), F.col(measure)))
+
+    items = [F.struct(F.lit(m).alias("measure"), value(m, start).alias("start_value"), value(m, end).alias("end_value")) for m in CLEAN_MEASURES]
+    grown = (
+        clean.where(F.col("fiscal_eoq").isin(start, end))
+        .groupBy("company_id")
+        .agg(F.array(*items).alias("_items"))
+        .select("company_id", F.inline("_items"))
+        .withColumn("growth", growth("end_value", "start_value"))
+        .where("growth <> 0")
+        .withColumn("direction", F.when(F.col("growth") > 0, "up").otherwise("down"))
+    )
+    # Spark keeps each task's best k rows before the shuffle, so a ranking over the whole market
+    # never gathers the market.
+    w = Window.partitionBy("measure", "direction").orderBy(F.abs("growth").desc(), "company_id")
+    top = grown.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    return companies.join(F.broadcast(top), "company_id").select(
+        "measure", "direction", F.col("position").cast("int"), "company_id", "ticker", "company_name", "sector",
+        F.col("start_value").cast(AMOUNT2), F.col("end_value").cast(AMOUNT2), "growth",
+    )
+
+
+def sector_eps_trend(clean: DataFrame, companies: DataFrame, shares: DataFrame) -> DataFrame:
+    """Trailing earnings per share of each sector (NULL as its own) and quarter, with yearly growth.
+
+    Growth compares only companies that have trailing income and shares at both quarter ends, so
+    a company that enters or leaves the sector does not pass for growth.
+    """
+    rows = shares_at_quarter_end(clean, shares, keep=["q", "net_income"]).withColumn("_income", trailing_sum("net_income"))
+    known = F.col("_income").isNotNull() & (F.col("shares_mln") > 0)
+    rows = rows.withColumns({"_income": F.when(known, F.col("_income")), "_shares": F.when(known, F.col("shares_mln"))})
+    rows = rows.withColumns({"_income_before": at_offset("_income", 4), "_shares_before": at_offset("_shares", 4)})
+    both = F.col("_shares_before").isNotNull()
+    now = exact_ratio(F.sum(F.when(both, F.col("_income"))), F.sum(F.when(both, F.col("_shares"))))
+    before = exact_ratio(F.sum("_income_before"), F.sum("_shares_before"))
+    return (
+        rows.where("_shares is not null")
+        .join(companies.select("company_id", "sector"), "company_id")
+        .groupBy("sector", "fiscal_eoq")
+        .agg(
+            F.count(F.lit(1)).alias("companies"),
+            exact_ratio(F.sum("_income"), F.sum("_shares")).alias("eps_ttm"),
+            F.count("_shares_before").alias("compared"),
+            growth(now, before).alias("eps_ttm_yoy"),
+        )
+    )
+
+
 def company_scorecard(
     clean: DataFrame, companies: DataFrame, prices: DataFrame, shares: DataFrame
 ) -> DataFrame:

@@ -98,6 +98,18 @@ def top_indicator_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.top_indicator_changes(_inputs(spark, source_dir)[2])
 
 
+def market_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The market's largest rises and falls per indicator from 2024-09-30 to 2025-09-30."""
+    _, s, clean = _inputs(spark, source_dir)
+    return A.market_movers(clean, s.companies)
+
+
+def sector_eps_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing earnings per share of each sector, and their growth over the same companies."""
+    raw, s, clean = _inputs(spark, source_dir)
+    return A.sector_eps_trend(clean, s.companies, raw.shares_history)
+
+
 def company_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, s, clean = _inputs(spark, source_dir)
     return A.company_scorecard(clean, s.companies, s.prices, raw.shares_history)

@@ -701,3 +701,40 @@ SELECT f.company_id, f.fiscal_eoq, f.filed_at, f.known_at, n.close_date, q.stock
 FROM filings f JOIN next_quote n USING (company_id, fiscal_eoq)
 LEFT JOIN daily_quotes q ON q.company_id = f.company_id AND q.session_date = n.close_date
 """).replace("\n, filings AS", ", filings AS")
+
+MARKET_MOVERS_SQL = _q(CLEAN_RESULTS, """
+, measured AS (
+  UNPIVOT (SELECT company_id, fiscal_eoq, revenue, net_income, ebitda, ebit FROM clean_results)
+  ON revenue, net_income, ebitda, ebit INTO NAME measure VALUE amount),
+grown AS (
+  SELECT s.measure, s.company_id, s.amount AS start_value, e.amount AS end_value,
+    CAST(e.amount - s.amount AS DOUBLE) / CAST(abs(s.amount) AS DOUBLE) AS growth
+  FROM measured s JOIN measured e ON e.company_id = s.company_id AND e.measure = s.measure
+  WHERE s.fiscal_eoq = DATE '2024-09-30' AND e.fiscal_eoq = DATE '2025-09-30' AND s.amount <> 0),
+placed AS (
+  SELECT *, 'up' AS direction, row_number() OVER (PARTITION BY measure ORDER BY growth DESC, company_id) AS position
+  FROM grown WHERE growth > 0
+  UNION ALL
+  SELECT *, 'down', row_number() OVER (PARTITION BY measure ORDER BY growth, company_id) FROM grown WHERE growth < 0)
+SELECT measure, direction, CAST(position AS INTEGER) AS position, company_id, ticker, company_name, sector,
+  start_value, end_value, growth
+FROM placed JOIN silver_companies USING (company_id) WHERE position <= 10
+""")
+
+SECTOR_EPS_TREND_SQL = _q(SHARES_AT_QUARTER_END.replace(CLEAN_RESULTS, TTM, 1), """
+, known AS (
+  SELECT c.sector, t.company_id, t.fiscal_eoq, t.q, t.net_income_ttm AS income, s.shares_mln AS shares
+  FROM ttm t JOIN shares_at_quarter_end s USING (company_id, fiscal_eoq) JOIN silver_companies c USING (company_id)
+  WHERE t.net_income_ttm IS NOT NULL AND s.shares_mln > 0),
+levels AS (
+  SELECT sector, fiscal_eoq, count(*) AS companies, CAST(sum(income) AS DOUBLE) / CAST(sum(shares) AS DOUBLE) AS eps_ttm
+  FROM known GROUP BY ALL),
+changes AS (
+  SELECT a.sector, a.fiscal_eoq, count(*) AS compared,
+    CAST(sum(a.income) AS DOUBLE) / CAST(sum(a.shares) AS DOUBLE) AS now,
+    CAST(sum(b.income) AS DOUBLE) / CAST(sum(b.shares) AS DOUBLE) AS before
+  FROM known a JOIN known b ON b.company_id = a.company_id AND b.q = a.q - 4 GROUP BY ALL)
+SELECT l.sector, l.fiscal_eoq, l.companies, l.eps_ttm, coalesce(c.compared, 0) AS compared,
+  CASE WHEN c.before <> 0 THEN (c.now - c.before) / abs(c.before) END AS eps_ttm_yoy
+FROM levels l LEFT JOIN changes c ON c.sector IS NOT DISTINCT FROM l.sector AND c.fiscal_eoq = l.fiscal_eoq
+""")
