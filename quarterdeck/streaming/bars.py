@@ -2,10 +2,10 @@
 limit, its bar is emitted exactly once, and later arrivals go to a side table.
 
 The feed's clock is the latest ``received_at`` seen. A trade counts when first received before
-``close_hour`` UTC on the day after its session date; since the feed arrives in ``received_at``
-order, no trade that counts can arrive after its day has closed. On-time trades land in a
-pending area partitioned by session date, and a closing day is computed from its own
-partitions only, so the work per batch is bounded by the days it closes.
+``close_hour`` UTC on the day after its session date. On-time trades land in a pending area
+partitioned by session date, and a closing day is computed from its own partitions only, so the
+work per batch is bounded by the days it closes. Bars are never revised: if files arrive out of
+order, an on-time trade whose day has closed joins the late ones, with the reason beside it.
 """
 
 from __future__ import annotations
@@ -34,7 +34,10 @@ BAR_SCHEMA = T.StructType([
     T.StructField("trades", T.LongType()),
 ])
 CLOCK_SCHEMA = T.StructType([T.StructField("clock", T.TimestampType())])
-LATE_SCHEMA = T.StructType(S.QUOTE_TICKS.fields + [T.StructField("session_date", T.DateType())])
+PENDING_SCHEMA = T.StructType(S.QUOTE_TICKS.fields + [T.StructField("session_date", T.DateType())])
+LATE_SCHEMA = T.StructType(PENDING_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+# Files per day and batch in the pending area; a hot day is written by as many tasks.
+FILES_PER_DAY = 8
 
 
 class DailyBarsSink:
@@ -60,11 +63,17 @@ class DailyBarsSink:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        before = self._previous_clock(batch_id)
         rows = batch.withColumn("session_date", utc_date("traded_at"))
         close_at = close_time("session_date", self.close_hour)
-        write_batch(rows.where(F.col("received_at") >= close_at), f"{self.out}/late", batch_id)
-        write_batch(rows.where(F.col("received_at") < close_at), f"{self.out}/_pending", batch_id, ["session_date"])
-        before = self._previous_clock(batch_id)
+        on_time = F.col("received_at") < close_at
+        closed = F.lit(False) if before is None else close_at <= F.lit(before)
+        reason = F.when(on_time & closed, "day already closed").when(~on_time, "received late").when(on_time.isNull(), "no time")
+        rows = rows.withColumn("reason", reason)
+        write_batch(rows.where("reason is not null"), f"{self.out}/late", batch_id)
+        pending = rows.where("reason is null").drop("reason")
+        pending = pending.repartition("session_date", F.pmod(F.xxhash64("tick_id"), F.lit(FILES_PER_DAY)))
+        write_batch(pending, f"{self.out}/_pending", batch_id, ["session_date"])
         newest = rows.agg(F.max("received_at")).first()[0]
         clock = max([c for c in (before, newest) if c is not None], default=None)
         write_batch(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), f"{self.out}/_clock", batch_id)
@@ -73,7 +82,7 @@ class DailyBarsSink:
         self._close_days(batch_id, before, clock)
 
     def _pending(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.out}/_pending", LATE_SCHEMA)
+        return read_batches(self.spark, f"{self.out}/_pending", PENDING_SCHEMA)
 
     def _close_days(self, batch_id: int, before: dt.datetime | None, clock: dt.datetime) -> None:
         """Emit the bars of days whose close falls in (previous clock, clock]."""
@@ -120,9 +129,13 @@ def run_daily_bars(
 
 
 def stream_daily_bars(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily bars of the trade feed in ``source_dir``, computed as a stream."""
+    """Daily bars of the trade feed in ``source_dir``, computed as a stream.
+
+    The feed ends with the table, which closes the days that are still open.
+    """
     import uuid
 
     base = f"{checkpoint_root(spark)}/streams/daily_bars/{uuid.uuid4().hex}"
     sink = run_daily_bars(spark, stream_path(spark, source_dir, "quote_ticks"), f"{base}/out", f"{base}/checkpoint")
+    sink.flush()
     return sink.bars()

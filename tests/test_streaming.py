@@ -57,6 +57,22 @@ def test_daily_bars_stream_equals_batch_over_on_time_trades(spark, data_dir, tmp
     assert spark_rows(sink.bars()) == spark_rows(expected.select(*sink.bars().columns))
 
 
+def test_every_trade_of_a_shuffled_feed_is_in_a_bar_or_in_the_late_table(spark, data_dir, tmp_path):
+    raw = raw_tables(spark, os.path.join(data_dir, "sf0.001")).quote_ticks
+    folder, staged = feed_dir(spark, tmp_path, raw, "received_at", 2)
+    out, cp = str(tmp_path / "shuffled_out"), str(tmp_path / "shuffled_cp")
+    move_in(staged, folder, 1, 2)
+    run_daily_bars(spark, folder, out, cp)
+    move_in(staged, folder, 0, 1)
+    sink = run_daily_bars(spark, folder, out, cp)
+    sink.flush()
+    reasons = {r.reason for r in sink.late().select("reason").distinct().collect()}
+    assert "day already closed" in reasons
+    in_bars = sink.bars().agg(F.sum("trades")).first()[0]
+    missed = sink.late().select("tick_id").distinct().count()
+    assert in_bars + missed >= ticks.priced(ticks.unique_trades(raw)).count()
+
+
 def test_quote_upserts_stream_restart_equals_batch(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "odd")
     raw = raw_tables(spark, source).key_metrics
