@@ -96,6 +96,8 @@ class KeyViolation(ValueError):
 
 def enforce_keys(df: DataFrame, key: str = "company_id", not_null: Sequence[str] = ("ticker",)) -> None:
     """Refuse a write: raise :class:`KeyViolation` when ``df`` breaks its key rules."""
-    found = key_violations(df, key, not_null).limit(5).collect()
-    if found:
-        raise KeyViolation(f"key rules broken on {key}: " + "; ".join(str(r.asDict()) for r in found))
+    violations = key_violations(df, key, not_null)
+    total = violations.count()
+    if total:
+        examples = "; ".join(str(r.asDict()) for r in violations.limit(5).collect())
+        raise KeyViolation(f"{total} violations of the key rules on {key}, among them {examples}")

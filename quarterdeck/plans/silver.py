@@ -17,7 +17,7 @@ from quarterdeck.operators import cleanse, keys, model
 from quarterdeck.plans.audit import AuditLog
 from quarterdeck.plans.raw import raw_tables
 from quarterdeck.session import warehouse_root
-from quarterdeck.sources.storage import Table
+from quarterdeck.sources.storage import Table, commit_together
 
 SILVER_TABLES = ["companies_info", "fin_reports", "key_metrics"]
 
@@ -95,16 +95,16 @@ def run_silver(
         "fin_reports": frames.reports_quarantine,
         "key_metrics": frames.prices_quarantine,
     }
-    q_staged = {}
+    switches = [(tables[name], staged[name][0]) for name in SILVER_TABLES]
     for name, df in quarantine.items():
         q_table = Table(spark, f"{root}/quarantine/{name}")
-        q_staged[name] = q_table.stage(df)
-        quarantined[name] = q_table.spark.read.parquet(q_staged[name]).count()
+        folder = q_table.stage(df)
+        quarantined[name] = spark.read.parquet(folder).count()
+        switches.append((q_table, folder))
 
+    commit_together(switches)
     for name in SILVER_TABLES:
-        tables[name].commit(staged[name][0])
         audit.committed("silver", name)
-        Table(spark, f"{root}/quarantine/{name}").commit(q_staged[name])
 
     rows = [(name, staged[name][1], quarantined[name]) for name in SILVER_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_quarantined bigint")

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarterdeck.sources.storage import Table
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("rows_read", T.LongType()),
+    T.StructField("rows_rejected", T.LongType()),
+    T.StructField("max_errors", T.LongType()),
+])
 _CORRUPT = "_corrupt_record"
 log = logging.getLogger(__name__)
 
@@ -53,18 +61,24 @@ def _parse(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*converted, (F.col(_CORRUPT).isNotNull() | bad_value).alias("_rejected"))
 
 
-def csv_bulk_load(spark: SparkSession, path: str, schema: T.StructType, max_errors: int = 10) -> CsvLoad:
+def csv_bulk_load(
+    spark: SparkSession, path: str, schema: T.StructType, max_errors: int = 10, report: str | None = None
+) -> CsvLoad:
     """Load comma-separated ``path`` by position into ``schema``, skipping the header line.
 
     A reject is a line whose field count differs from the schema or whose non-empty field does
     not convert. Empty fields are NULL, spaces inside fields are kept and repeated lines stay.
     Raises :class:`TooManyRejects` when more than ``max_errors`` lines are rejected; nothing is
-    returned or written then.
+    returned or written then. The line counts of every load, refused ones too, are appended to
+    the table at ``report``.
     """
     parsed = _parse(spark, path, schema)
     counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if("_rejected").alias("bad")).first()
     read, rejected = int(counts["n"]), int(counts["bad"])
     log.info("%s: %d data lines read, %d rejected (limit %d)", path, read, rejected, max_errors)
+    if report is not None:
+        counts_row = spark.createDataFrame([(path, read, rejected, max_errors)], REPORT_SCHEMA)
+        Table(spark, report, REPORT_SCHEMA).append(counts_row.coalesce(1), compact_at=64)
     if rejected > max_errors:
         raise TooManyRejects(f"{path}: {rejected} rejected lines exceed the limit of {max_errors}")
     rows = parsed.where(~F.col("_rejected")).drop("_rejected")

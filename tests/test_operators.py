@@ -311,6 +311,15 @@ def test_change_score_ranks_companies_against_each_other(spark):
     assert {r.company_id: r.score for r in A.change_score(clean, Q1, Q2).collect()} == {1: 0.0, 2: 50.0, 3: 100.0}
 
 
+def test_market_movers_rank_all_companies_together(spark):
+    ends = {1: "110", 2: "150", 3: "150", 4: "40", 5: "100", 6: None}
+    rows = [(i, eoq, *[D("100") if eoq == Q1 else end and D(end)] * 4) for i, end in ends.items() for eoq in (Q1, Q2)]
+    clean = spark.createDataFrame(rows, "company_id long, fiscal_eoq date, " + ", ".join(f"{m} decimal(18,2)" for m in A.CLEAN_MEASURES))
+    companies = spark.createDataFrame([(i, "T", "n", None) for i in ends], "company_id long, ticker string, company_name string, sector string")
+    top = A.market_movers(clean, companies, Q1, Q2, k=2).where("measure = 'ebit'")
+    assert {(r.direction, r.position, r.company_id, r.growth) for r in top.collect()} == {("up", 1, 2, 0.5), ("up", 2, 3, 0.5), ("down", 1, 4, -0.6)}
+
+
 def test_undervalued_companies_of_the_latest_quarter(spark):
     scores = spark.createDataFrame(
         [(1, Q1, True, 90.0, 5.0), (1, Q2, False, 10.0, 50.0), (2, Q2, True, 80.0, 6.0)],

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarterdeck import schemas as S
 from quarterdeck.plans import checks, gold, refresh, silver
@@ -14,7 +15,7 @@ from quarterdeck.plans.refresh import RunState, _fingerprint, run_refresh
 from quarterdeck.plans.silver import silver_frames
 from quarterdeck.session import warehouse_root
 from quarterdeck.sources.csv import TooManyRejects, csv_bulk_load
-from quarterdeck.sources.storage import Table, append_rows, full_refresh
+from quarterdeck.sources.storage import Table, append_rows, commit_together, full_refresh
 
 PRICE_HEADER = "company_id,fiscal_period,stock_price_open,stock_price_min,stock_price_max,stock_price_close,feed,delivered_at"
 
@@ -214,3 +215,20 @@ def test_rows_that_arrive_later_on_a_merged_day_are_merged(spark, tmp_path):
     assert merge() == expected
     assert merge() == expected
     assert table.quarantine.read().count() == 2
+
+
+def test_tables_that_switch_together_switch_back_together(spark, tmp_path):
+    tables = [Table(spark, str(tmp_path / name)) for name in ("one", "two")]
+    for table in tables:
+        table.overwrite(spark.range(1))
+    staged = tables[0].stage(spark.range(5))
+    with pytest.raises(Exception):
+        commit_together([(tables[0], staged), (tables[1], str(tmp_path / "two" / "never_written"))])
+    assert [table.read().count() for table in tables] == [1, 1]
+
+
+def test_bulk_load_reports_its_rejects(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b\r\n1,2\r\nx,2\r\n3\r\n")
+    load = csv_bulk_load(spark, str(tmp_path / "in.csv"), T.StructType.fromDDL("a long, b long"), report=str(tmp_path / "report"))
+    assert load.rows.count() == 1
+    assert [(r.rows_read, r.rows_rejected) for r in Table(spark, str(tmp_path / "report")).read().collect()] == [(3, 2)]
