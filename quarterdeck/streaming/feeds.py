@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from quarterdeck.sources.storage import FileSystem
 
 
+# A backlog is read in batches of about this many bytes of files.
+BYTES_PER_BATCH = 64 << 30
+
+
 def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Path to read table ``name`` as a file stream: its folder, or a glob naming its one file."""
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -22,9 +26,8 @@ def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option(*limit).parquet(path)
 
 
 def _attempts(fs: FileSystem, base: str) -> dict[int, str]:
