@@ -65,9 +65,14 @@ def without_near_copies(docs: list[set[str]]) -> list[set[str]]:
 
 
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
-    """A trained dictionary, or the samples themselves where they are too few to train on."""
+    """A dictionary trained on all samples, or the samples themselves where they are too few.
+
+    The trainer stops once several stretches in a row bring nothing new, so samples come in the
+    order of a hash: sorted ones would hide what only the last of them hold.
+    """
+    samples = sorted(samples, key=xxhash.xxh64_digest)
     try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
+        return zstandard.train_dictionary(size, samples, d=8, steps=4, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
         return b"".join(dict.fromkeys(samples))[-size:] or b"\n" * 8
 
@@ -88,7 +93,7 @@ class CompressionDistance:
         passages = {w for w, n in inside.items() if n >= least and n >= LEAST_SHARE * (n + scale * outside[w])}
         coded = lambda words: b"".join(map(widened, sorted(words)))
         self.toxic = train_dictionary([x for x in (coded(doc & passages) for doc in toxic) if x], TOXIC_BYTES)
-        self.ordinary = train_dictionary([x for x in (coded(sorted(doc)[:400]) for doc in ordinary[:1500]) if x], ORDINARY_BYTES)
+        self.ordinary = train_dictionary([x for x in (coded(doc) for doc in ordinary) if x], ORDINARY_BYTES)
 
     @cached_property
     def compressors(self) -> list[zstandard.ZstdCompressor]:

@@ -28,6 +28,16 @@ def test_toxicity_leaves_ordinary_documents_alone(spark, source_dir):
     assert shares[1] > 0.6 and shares[0] < 0.1
 
 
+def test_toxicity_learns_ordinary_words_of_the_whole_alphabet():
+    early, late = ([first + a + b + "ition" for a in "aeiou" for b in "bcdfglmnprst"] for first in "az")
+    documents = [set(early[i % 30 : i % 30 + 30]) for i in range(2400)] + [set(late[i % 30 : i % 30 + 30]) for i in range(1200)]
+    long = [set(early + [f"b{i}" for i in range(500)] + late)] * 40
+    for ordinary in (documents, long):
+        model = toxicity.CompressionDistance([{"nasty", "words"}] * 40, ordinary)
+        known, found = (sum(model.lengths(w)[1] for w in words) for words in (early, late))
+        assert found < 1.3 * known
+
+
 def test_languages_of_held_out_documents(spark, source_dir):
     docs = read_table(spark, source_dir, "documents")
     found = language.languages_of(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
