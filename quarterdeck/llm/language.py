@@ -20,6 +20,8 @@ from quarterdeck.llm.sampling import fold
 
 FEATURES = 4096
 SAMPLE = 2000
+# A rare language is learned from about this many documents, or all that it has.
+SAMPLE_PER_LANGUAGE = 100
 ROUNDS = 150
 # Languages by family; a language that is missing here is a family of its own.
 FAMILIES = {
@@ -101,9 +103,16 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Fit on at most ``sample`` rows of ``docs(doc_id, text, lang)`` with a language and text,
-    taken in the order of a hash of their ids; None if there are none."""
-    chosen = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    """Fit on rows of ``docs(doc_id, text, lang)`` with a language and text; None if there are none.
+
+    At most ``sample`` rows are taken over all languages, and about ``SAMPLE_PER_LANGUAGE`` of each,
+    so that a language is learned however rare it is. Both follow a hash of the ids.
+    """
+    labelled = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size"))
+    # Few ids pass the limit in each language, so no language has to meet in one task.
+    of_each = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("size")) < SAMPLE_PER_LANGUAGE)
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).union(of_each.select("doc_id", "lang"))
     texts = docs.where("text rlike '\\\\p{L}'").select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

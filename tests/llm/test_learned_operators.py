@@ -44,6 +44,14 @@ def test_languages_of_held_out_documents(spark, source_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the weather was good and we went out", "en") for i in range(2000)]
+    rows += [(5000 + i, "sää oli hyvä ja me menimme ulos", "fi") for i in range(2)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=20)
+    assert model.languages == ["en", "fi"]
+    assert model.predict("hyvä sää")[0] == "fi"
+
+
 def test_classifiers_accept_odd_rows_and_no_labels(spark, odd_documents):
     labels = spark.createDataFrame([(5, 1, 1), (6, 0, 0), (None, 1, 1), (7, None, None)], "doc_id long, quality int, toxic int")
     docs = odd_documents.withColumn("lang", F.when(F.col("doc_id") > 5, "en"))
