@@ -4,7 +4,8 @@ Documents and benchmark items meet on shared seeds, runs of a few equal words. E
 meets is tiled: running Karp-Rabin hashes find all matches of unmarked words, the longest is
 marked, and so on until none is left. The tiles may lie in any order, so a passage with its
 sentences rearranged is caught as well. An item is leaked by a document whose tiles cover enough
-of it.
+of it. An item shorter than the least match may occur in any text by chance, so it is leaked only
+if its occurrences make up as large a share of the document, too.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ class Benchmark:
     """Word numbers of a block of benchmark items and the seeds that lead to them."""
 
     def __init__(self, items: list[tuple[object, str]], least_match: int = LEAST_MATCH):
+        self.least_match = least_match
         self.numbers: dict[str, int] = {}
         self.items = []
         seeds: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
@@ -95,6 +97,8 @@ class Benchmark:
                 item_id, item = self.items[i]
                 a, b = item_at[owner == i], doc_at[owner == i]
                 same = np.all([item[a + k] == numbers[b + k] for k in range(size)], axis=0)
+                if size < self.least_match and len(np.unique(b[same, None] + np.arange(size))) < coverage * len(words):
+                    continue
                 found = tiles(item, a[same], b[same], size)
                 share = sum(length for *_, length in found) / len(item)
                 if share >= coverage:
@@ -116,8 +120,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     """``doc_id, item_id, coverage, n_tiles`` for each document that leaks an item of
     ``benchmark(item_id, text)``.
 
-    Documents stay where they are; each block of the benchmark goes to all of them. Null and empty
-    texts leak nothing and are never leaked. Repeated documents are reported each.
+    An item of fewer than ``LEAST_MATCH`` words must also make up the share ``coverage`` of the
+    document. Documents stay where they are; each block of the benchmark goes to all of them. Null
+    and empty texts leak nothing and are never leaked. Repeated documents are reported each.
     """
     doc_kind, item_kind = (df.schema[name].dataType.simpleString() for df, name in ((docs, "doc_id"), (benchmark, "item_id")))
     found = None

@@ -72,6 +72,14 @@ def test_rearranged_benchmark_items_are_leaks(spark):
     assert {(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in found} == {(1, 1, 1.0, 2), (4, 1, 1.0, 1), (5, 4, 1.0, 1)}
 
 
+def test_short_benchmark_items_leak_only_into_documents_of_little_else(spark):
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "New York")], "item_id long, text string")
+    rows = [(1, "We said yes to the offer."), (2, "Yes!"), (3, "yes, yes, yes"), (4, "They moved to New York last year."), (5, "In New York")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in tiling.find_leaks(docs, benchmark).collect()} == {(2, 1), (3, 1), (5, 2)}
+    assert {r.doc_id for r in tiling.without_leaks(docs, benchmark).collect()} == {1, 4}
+
+
 def test_no_leaks_without_a_benchmark(spark, odd_documents):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert tiling.find_leaks(odd_documents, empty).count() == 0
