@@ -6,6 +6,9 @@ The feed's clock is the latest ``received_at`` seen. A trade counts when first r
 partitioned by session date, and a closing day is computed from its own partitions only, so the
 work per batch is bounded by the days it closes. Bars are never revised: if files arrive out of
 order, an on-time trade whose day has closed joins the late ones, with the reason beside it.
+
+A backlog, such as a finished table, may have its files in any order. There every day stays open
+until ``flush``, so that no on-time trade misses its bar.
 """
 
 from __future__ import annotations
@@ -41,12 +44,16 @@ FILES_PER_DAY = 8
 
 
 class DailyBarsSink:
-    """The ``foreachBatch`` function of the daily-bar stream and its output locations."""
+    """The ``foreachBatch`` function of the daily-bar stream and its output locations.
+
+    With ``backlog`` only ``flush`` closes days.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str, close_hour: int = 2):
+    def __init__(self, spark: SparkSession, out_dir: str, close_hour: int = 2, backlog: bool = False):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.close_hour = close_hour
+        self.backlog = backlog
         self.fs = FileSystem(spark, self.out)
 
     def _previous_clock(self, batch_id: int) -> dt.datetime | None:
@@ -67,7 +74,7 @@ class DailyBarsSink:
         rows = batch.withColumn("session_date", utc_date("traded_at"))
         close_at = close_time("session_date", self.close_hour)
         on_time = F.col("received_at") < close_at
-        closed = F.lit(False) if before is None else close_at <= F.lit(before)
+        closed = F.lit(False) if before is None or self.backlog else close_at <= F.lit(before)
         reason = F.when(on_time & closed, "day already closed").when(~on_time, "received late").when(on_time.isNull(), "no time")
         rows = rows.withColumn("reason", reason)
         write_batch(rows.where("reason is not null"), f"{self.out}/late", batch_id)
@@ -77,7 +84,7 @@ class DailyBarsSink:
         newest = rows.agg(F.max("received_at")).first()[0]
         clock = max([c for c in (before, newest) if c is not None], default=None)
         write_batch(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), f"{self.out}/_clock", batch_id)
-        if clock is None:
+        if clock is None or self.backlog:
             return
         self._close_days(batch_id, before, clock)
 
@@ -104,7 +111,7 @@ class DailyBarsSink:
         last = max((int(d.rsplit("/bid=", 1)[1].split("-")[0]) for d in done), default=-1)
         clock = read_batches(self.spark, f"{self.out}/_clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
         open_days = self._pending()
-        if clock is not None:
+        if clock is not None and not self.backlog:
             open_days = open_days.where(close_time("session_date", self.close_hour) > F.lit(clock))
         bars = ticks.bars_from_trades(ticks.unique_trades(open_days))
         write_batch(bars.select(*BAR_SCHEMA.fieldNames()), f"{self.out}/bars_flushed", max(last, 0))
@@ -118,10 +125,10 @@ class DailyBarsSink:
 
 
 def run_daily_bars(
-    spark: SparkSession, feed_path: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, close_hour: int = 2
+    spark: SparkSession, feed_path: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, close_hour: int = 2, backlog: bool = False
 ) -> DailyBarsSink:
     """Run the daily-bar stream over everything available in ``feed_path`` and stop."""
-    sink = DailyBarsSink(spark, out_dir, close_hour)
+    sink = DailyBarsSink(spark, out_dir, close_hour, backlog)
     feed = read_feed(spark, feed_path, S.QUOTE_TICKS, files_per_batch)
     query = feed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     run_to_end(query)
@@ -131,11 +138,11 @@ def run_daily_bars(
 def stream_daily_bars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily bars of the trade feed in ``source_dir``, computed as a stream.
 
-    The feed ends with the table, which closes the days that are still open.
+    The feed ends with the table. Days close only then, since its files may come in any order.
     """
     import uuid
 
     base = f"{checkpoint_root(spark)}/streams/daily_bars/{uuid.uuid4().hex}"
-    sink = run_daily_bars(spark, stream_path(spark, source_dir, "quote_ticks"), f"{base}/out", f"{base}/checkpoint")
+    sink = run_daily_bars(spark, stream_path(spark, source_dir, "quote_ticks"), f"{base}/out", f"{base}/checkpoint", backlog=True)
     sink.flush()
     return sink.bars()

@@ -11,6 +11,7 @@ from quarterdeck.operators import ticks
 from quarterdeck.operators.ordering import keep_first
 from quarterdeck.plans import upserts
 from quarterdeck.plans.raw import raw_tables
+from quarterdeck.streaming import bars, feeds
 from quarterdeck.streaming.bars import run_daily_bars
 from quarterdeck.streaming.upserts import run_quote_stream, run_report_stream
 from tests.compare import spark_rows
@@ -73,6 +74,17 @@ def test_every_trade_of_a_shuffled_feed_is_in_a_bar_or_in_the_late_table(spark,
     assert in_bars + missed >= ticks.priced(ticks.unique_trades(raw)).count()
 
 
+def test_daily_bars_of_a_backlog_do_not_depend_on_the_order_of_its_files(spark, data_dir, tmp_path, monkeypatch):
+    raw = raw_tables(spark, os.path.join(data_dir, "sf0.001")).quote_ticks
+    # Newest trades first, one file a batch: the clock passes every day before its trades arrive.
+    write_feed(spark, raw.withColumn("_tie", F.monotonically_increasing_id()), F.col("received_at").desc(), str(tmp_path / "quote_ticks.parquet"), 4)
+    monkeypatch.setattr(bars, "stream_path", lambda *_: str(tmp_path / "quote_ticks.parquet" / "part_*"))
+    monkeypatch.setattr(feeds, "BYTES_PER_BATCH", 1)
+    found = bars.stream_daily_bars(spark, str(tmp_path))
+    expected = ticks.bars_from_trades(ticks.on_time(ticks.unique_trades(raw)))
+    assert spark_rows(found) == spark_rows(expected.select(*found.columns))
+
+
 def test_quote_upserts_stream_restart_equals_batch(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "odd")
     raw = raw_tables(spark, source).key_metrics
