@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.llm import bpe, language, quality, search, secrets, sharding, simhash, suffixes, tiling, toxicity
-from quarterdeck.llm.storage import read_table
+from quarterdeck.llm import bpe, frames, language, near_vectors, quality, quantizer, search, secrets, sharding, simhash, suffixes, tiling, toxicity
+from quarterdeck.llm.storage import read_table, written
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,3 +66,19 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in each document: counts per kind and where they are."""
     return secrets.secret_report(read_table(spark, source_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document cut and rearranged for fill-in-the-middle training, as checksums."""
+    stored = written(frames.store_frames(read_table(spark, source_dir, "documents")), "frames")
+    return frames.frame_digests(frames.fill_in_middle(stored))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A code of four bytes for each vector, with its error."""
+    return quantizer.vector_codes(read_table(spark, source_dir, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.98 or more, in groups."""
+    return near_vectors.near_vectors(read_table(spark, source_dir, "embeddings"))

@@ -20,3 +20,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, p
     of = lambda value, rows: labels.where((F.col(label) == value) & F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     chosen = of(1, int(size * positive)).union(of(0, size - int(size * positive))).select("doc_id", F.col(label).cast("int").alias("label")).dropDuplicates(["doc_id"])
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows of ``rows``, at most twice as many, chosen by a hash of ``key``.
+
+    The share of hashes to take follows from the number of rows, so each task sends only its part.
+    """
+    count = rows.count()
+    return rows if count <= size else rows.where(F.pmod(F.xxhash64(key, F.lit(size)), F.lit(count)) < size).limit(2 * size)

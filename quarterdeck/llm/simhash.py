@@ -26,6 +26,7 @@ from quarterdeck.llm.storage import written
 SEED = 42
 BYTES = 8
 BLOCK = 2048
+MAP_WORDS = 1 << 18  # 64 bits each
 BIT_COUNT = np.array([bin(i).count("1") for i in range(256)], dtype=np.uint8)
 
 
@@ -160,14 +161,30 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits:
     return marked.join(ids, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def parted(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``doc_id`` may be among ``ids(doc_id)``, and those where it is not.
+
+    The ids mark one bit each of a map of fixed size, which is broadcast, so no row moves. Ids share
+    bits by chance, the more of them the oftener. Rows without an id belong to the second part.
+    """
+    slot = f"pmod(xxhash64(doc_id), {64 * MAP_WORDS}L)"
+    word, bit = F.expr(f"{slot} div 64"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))")
+    bits = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = docs.select(F.struct("*").alias("row"), word.alias("word"), bit.alias("bit")).join(F.broadcast(bits), "word", "left")
+    held = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False)) & F.col("row.doc_id").isNotNull()
+    return marked.where(held).select("row.*"), marked.where(~held).select("row.*")
+
+
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` that stand for their group: those with its smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id cannot be told apart and all stay.
+    Of rows that repeat an id one stays. Rows without an id cannot be told apart and all stay. Only
+    texts whose id may be one to drop or a repeated one are moved to find out.
     """
     groups = near_duplicate_groups(docs.where("doc_id is not null"), words_per_shingle, max_bits)
-    kept = written(groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept")
-    single = docs.join(kept.where("count = 1").select("doc_id"), "doc_id", "left_semi")
-    out = single.union(docs.where("doc_id is null"))
-    repeated = kept.where("count > 1").select("doc_id")
-    return out if repeated.isEmpty() else out.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    of_id = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
+    doubtful = written(of_id.where("not stays or rows > 1"), "doubtful")
+    moved, clear = parted(docs, doubtful)
+    out = clear.union(moved.join(doubtful, "doc_id", "left_anti").select(*docs.columns))
+    repeated = doubtful.where("stays").select("doc_id")
+    return out if repeated.isEmpty() else out.union(moved.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))

@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 ARCHIVE = "quarterdeck-code.zip"
 
+# The folders of the tables that ``written`` made in this process.
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def ship_code(spark: SparkSession) -> None:
     """Send this package to the executors, which may not have it installed; once per context."""
@@ -32,11 +36,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataFrame:
     """Write ``df`` to a new table under ``spark.checkpoint.dir`` and read it back.
 
     The table survives lost executors, and the shuffle files behind it are dropped as soon as it
-    is complete, so a job of several steps never holds the shuffles of all of them.
+    is complete, so a job of several steps never holds the shuffles of all of them. Then the table
+    ``instead_of`` goes, if an earlier call returned it; nothing may read it any more.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -46,4 +51,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    FOLDERS[table] = path
+    if instead_of is not None and instead_of in FOLDERS:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(FOLDERS.pop(instead_of))
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    return table
