@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.sampling import fold
+from quarterdeck.llm.sampling import fold, hashed_sample
 
 FEATURES = 4096
 SAMPLE = 2000
@@ -151,16 +151,32 @@ def languages_of(docs: DataFrame, folds: int = 5, held_out: int = 0) -> DataFram
     return found.select("doc_id", F.coalesce(fold(folds) == held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
+def rejection_limit(docs: DataFrame, model: LanguageModel | None, sample: int = SAMPLE, lost: float = 0.005) -> float:
+    """The score below which a text is in none of the languages that ``model`` knows.
+
+    It lies a tenth below what all but ``lost`` of the documents with a stated language reach, so
+    hardly any of those fall below it. Measured on about ``sample`` of them; 0 without any.
+    """
+    labelled = docs.where("lang is not null and doc_id is not null").where(F.col("text").rlike("\\p{L}"))
+    chosen = hashed_sample(labelled.select("doc_id").distinct(), "doc_id", sample)
+    scores = identify(labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), model)
+    return 0.9 * (scores.agg(F.percentile_approx("score", lost)).first()[0] or 0.0)
+
+
 def with_language(docs: DataFrame, model: LanguageModel | None, least: float = 0.0) -> DataFrame:
     """The rows of ``docs`` in a known language, with all their columns, filtered in place.
 
-    Rejects what ``identify`` calls ``und`` and what it scores below ``least``.
+    Rejects texts that are null or have no letter and those scored below ``least``. Without a model,
+    no language is known to be wrong, and every text with a letter stays.
     """
+    lettered = docs.where(F.col("text").rlike("\\p{L}"))
+    if model is None:
+        return lettered
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [shared.value is not None and shared.value.predict(text.as_py())[1] >= least for text in batch.column("text")]
+            known = [shared.value.predict(text.as_py())[1] >= least for text in batch.column("text")]
             yield batch.filter(pa.array(known, pa.bool_()))
 
-    return docs.where(F.col("text").rlike("\\p{L}")).mapInArrow(keep, docs.schema)
+    return lettered.mapInArrow(keep, docs.schema)

@@ -44,6 +44,19 @@ def test_languages_of_held_out_documents(spark, source_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
 
 
+def test_unknown_languages_are_rejected(spark, data_dir):
+    docs = read_table(spark, os.path.join(data_dir, "sf0.1"), "documents").where(F.col("text").rlike("\\p{L}"))
+    stated = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))
+    model = language.fit_languages(stated)
+    kept = language.with_language(stated, model, language.rejection_limit(stated, model)).select("doc_id")
+    share = {r.lang: r.share for r in docs.join(kept.withColumn("kept", F.lit(1.0)), "doc_id", "left").groupBy("lang").agg(F.avg(F.coalesce("kept", F.lit(0.0))).alias("share")).collect()}
+    assert share.pop("de") < 0.5
+    assert min(share[x] for x in share if x) > 0.99
+    silent = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language.fit_languages(silent) is None and language.rejection_limit(silent, None) == 0
+    assert language.with_language(silent, None).count() == docs.count()
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(i, "the weather was good and we went out", "en") for i in range(2000)]
     rows += [(5000 + i, "sää oli hyvä ja me menimme ulos", "fi") for i in range(2)]
