@@ -582,45 +582,6 @@ def sector_margin_quantiles(
     return agg.select("sector", "fiscal_eoq", "companies", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def dividend_capacity(clean: DataFrame, companies: DataFrame, quarters: int = 4) -> DataFrame:
-    """Earnings available for distribution, per company at its latest reported quarter.
-
-    ``net_income_ttm`` is the trailing sum over the last ``quarters`` calendar quarters (NULL
-    unless all are reported), ``profitable_quarters`` counts those with positive net income,
-    and ``payout_capacity`` holds when every one of them was profitable. Sector columns total
-    the same figures over the sector's companies (NULL sector as its own) that reported the
-    sector's latest quarter, ``sector_quarter``, so every total covers one common year. No dividend amounts exist in the inputs, so this screens the
-    capacity to pay rather than the payouts themselves.
-    """
-    frame = _company_q().rangeBetween(-(quarters - 1), 0)
-    by_company = Window.partitionBy("company_id")
-    rolled = clean.select(
-        "company_id",
-        "fiscal_eoq",
-        "q",
-        F.count(F.lit(1)).over(frame).alias("_reported"),
-        F.count_if(F.col("net_income") > 0).over(frame).cast("int").alias("profitable_quarters"),
-        trailing_sum("net_income", quarters).cast("decimal(22,2)").alias("net_income_ttm"),
-        F.max("q").over(by_company).alias("_latest"),
-    )
-    latest = rolled.where(F.col("q") == F.col("_latest")).withColumn(
-        "payout_capacity", (F.col("_reported") == quarters) & (F.col("profitable_quarters") == quarters)
-    )
-    per_company = latest.join(companies.select("company_id", "ticker", "sector"), "company_id")
-    by_quarter = per_company.groupBy("sector", F.col("fiscal_eoq").alias("sector_quarter")).agg(
-        F.count(F.lit(1)).cast("long").alias("sector_companies"),
-        F.count_if("payout_capacity").cast("long").alias("sector_capable"),
-        F.sum("net_income_ttm").cast("decimal(28,2)").alias("sector_net_income_ttm"),
-    )
-    totals = F.struct("sector_quarter", "sector_companies", "sector_capable", "sector_net_income_ttm")
-    sectors = by_quarter.groupBy("sector").agg(F.max_by(totals, "sector_quarter").alias("_totals")).select("sector", "_totals.*")
-    joined = per_company.join(sectors, per_company["sector"].eqNullSafe(sectors["sector"])).drop(sectors["sector"])
-    return joined.select(
-        "company_id", "ticker", "sector", "fiscal_eoq", "net_income_ttm", "profitable_quarters", "payout_capacity",
-        "sector_quarter", "sector_companies", "sector_capable", "sector_net_income_ttm",
-    )
-
-
 def price_return_vs_earnings(clean: DataFrame, prices: DataFrame, shares: DataFrame) -> DataFrame:
     """Quarterly share-price return set against trailing-EPS growth, per company and quarter.
 

@@ -76,3 +76,21 @@ def percent_ranks(
 
 def _frame(rows, keys: Sequence[str], order: str):
     return rows.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows of the group in ascending ``order``.
+
+    Rows are dealt by ranges of the order, so a large group is spread over many tasks; the sums of
+    whole ranges, one row per range and group, complete those within a range.
+    """
+    checkpoint_root(df.sparkSession)
+    # Checkpointed because the ranges are read twice and must not move in between.
+    ranged = df.repartitionByRange(*groups, *order).select("*", F.spark_partition_id().alias("_part")).checkpoint(eager=True)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*groups, "_part").agg(F.sum(value).alias("_sum")).withColumn(
+        "_before", F.sum("_sum").over(earlier.partitionBy(*groups).orderBy("_part"))
+    ).drop("_sum")
+    within = F.sum(value).over(earlier.partitionBy(*groups, "_part").orderBy(*order))
+    placed = ranged.withColumn("_within", within).join(ranges, [*groups, "_part"])
+    return placed.withColumn(out, F.coalesce("_within", F.lit(0)) + F.coalesce("_before", F.lit(0))).drop("_within", "_before", "_part")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.operators import analytics as A
+from quarterdeck.operators import dividends
 from quarterdeck.plans.raw import RawTables, raw_tables
 from quarterdeck.plans.silver import SilverFrames, silver_frames
 
@@ -121,9 +122,9 @@ def approx_sector_margin_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 
 def dividend_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Capacity to pay dividends per company and sector, from trailing earnings."""
-    _, s, clean = _inputs(spark, source_dir)
-    return A.dividend_capacity(clean, s.companies)
+    """Trailing dividends per share, dividend yield and payout ratio per company and quarter."""
+    raw, s, clean = _inputs(spark, source_dir)
+    return dividends.dividend_analysis(clean, s.companies, s.prices, raw.shares_history, raw.dividends, raw.fx_rates)
 
 
 def price_return_vs_earnings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ class RawTables:
     quote_ticks: DataFrame
     shares_history: DataFrame
     fx_rates: DataFrame
+    dividends: DataFrame
 
 
 def raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
-    names = ["company_info", "fin_reports", "key_metrics", "quote_ticks", "shares_history", "fx_rates"]
+    names = ["company_info", "fin_reports", "key_metrics", "quote_ticks", "shares_history", "fx_rates", "dividends"]
     return RawTables(**{n: read_raw(spark, source_dir, n) for n in names})

@@ -529,25 +529,32 @@ SELECT company_id, last_eoq,
 FROM m WHERE q > last_q - 8 GROUP BY company_id, last_eoq
 """).replace("\n, m AS", ", m AS")
 
-DIVIDEND_ANALYSIS_SQL = _q(CLEAN_RESULTS, """
-, last4 AS (
-  SELECT a.company_id, a.fiscal_eoq, a.q, count(b.q) AS reported,
-    CAST(count(*) FILTER (WHERE b.net_income > 0) AS INTEGER) AS profitable_quarters,
-    CAST(CASE WHEN count(b.net_income) = 4 THEN sum(b.net_income) END AS DECIMAL(22,2)) AS net_income_ttm
-  FROM clean_results a JOIN clean_results b ON b.company_id = a.company_id AND b.q BETWEEN a.q - 3 AND a.q
-  WHERE a.q = (SELECT max(q) FROM clean_results m WHERE m.company_id = a.company_id)
-  GROUP BY a.company_id, a.fiscal_eoq, a.q),
-per_company AS (
-  SELECT l.company_id, s.ticker, s.sector, l.fiscal_eoq, l.net_income_ttm, l.profitable_quarters,
-    (l.reported = 4 AND l.profitable_quarters = 4) AS payout_capacity
-  FROM last4 l JOIN silver_companies s USING (company_id))
-SELECT p.*, t.sector_quarter, t.sector_companies, t.sector_capable, t.sector_net_income_ttm
-FROM per_company p JOIN (
-  SELECT sector, fiscal_eoq AS sector_quarter, count(*) AS sector_companies,
-    count(*) FILTER (WHERE payout_capacity) AS sector_capable, CAST(sum(net_income_ttm) AS DECIMAL(28,2)) AS sector_net_income_ttm
-  FROM per_company GROUP BY sector, fiscal_eoq
-  QUALIFY fiscal_eoq = max(fiscal_eoq) OVER (PARTITION BY sector)) t ON p.sector IS NOT DISTINCT FROM t.sector
-""").replace("\n, last4 AS", ", last4 AS")
+DIVIDEND_ANALYSIS_SQL = _q(VALUATION_MULTIPLES, """
+, paid AS (
+  SELECT d.company_id, d.ex_date, CASE WHEN d.cur = 'PLN' THEN d.amount_per_share ELSE d.amount_per_share * fx.pln_per_unit END AS pln
+  FROM (SELECT *, upper(trim(currency, ' ')) AS cur FROM dividends WHERE company_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY company_id, ex_date ORDER BY announced_at DESC NULLS LAST,
+          amount_per_share DESC NULLS LAST, upper(trim(currency, ' ')) NULLS LAST) = 1) d
+  LEFT JOIN fx_rates fx ON fx.currency = d.cur
+    AND fx.fiscal_eoq = last_day(make_date(year(d.ex_date), quarter(d.ex_date) * 3, 1))),
+paid_in_year AS (
+  SELECT c.company_id, c.fiscal_eoq,
+    CASE WHEN count(p.ex_date) = 0 THEN 0.0 WHEN count(p.pln) = count(p.ex_date) THEN CAST(sum(p.pln) AS DOUBLE) END AS dps
+  FROM clean_results c LEFT JOIN paid p ON p.company_id = c.company_id
+    AND p.ex_date <= c.fiscal_eoq AND p.ex_date > last_day(c.fiscal_eoq - INTERVAL 12 MONTH)
+  GROUP BY c.company_id, c.fiscal_eoq),
+dividend_rows AS (
+  SELECT t.*, s.sector, v.close, v.shares_mln, v.market_cap, e.eps_ttm
+  FROM paid_in_year t JOIN silver_companies s USING (company_id)
+  JOIN eps_trend e USING (company_id, fiscal_eoq) LEFT JOIN valuation_multiples v USING (company_id, fiscal_eoq)),
+sector_yields AS (
+  SELECT sector, fiscal_eoq, sum(dps * CAST(shares_mln AS DOUBLE)) / sum(market_cap) AS sector_yield
+  FROM dividend_rows WHERE dps IS NOT NULL AND market_cap > 0 GROUP BY ALL)
+SELECT d.company_id, d.fiscal_eoq, d.sector, d.dps,
+  CASE WHEN d.close > 0 THEN d.dps / CAST(d.close AS DOUBLE) END AS dividend_yield,
+  CASE WHEN d.eps_ttm > 0 THEN d.dps / d.eps_ttm END AS payout_ratio, y.sector_yield
+FROM dividend_rows d LEFT JOIN sector_yields y ON y.sector IS NOT DISTINCT FROM d.sector AND y.fiscal_eoq = d.fiscal_eoq
+""").replace("\n, paid AS", ", paid AS")
 
 SURROGATE_KEY_SQL = """
 SELECT row_number() OVER (ORDER BY company_id NULLS FIRST, fiscal_period NULLS FIRST, filed_at NULLS FIRST,
@@ -738,3 +745,21 @@ SELECT l.sector, l.fiscal_eoq, l.companies, l.eps_ttm, coalesce(c.compared, 0) A
   CASE WHEN c.before <> 0 THEN (c.now - c.before) / abs(c.before) END AS eps_ttm_yoy
 FROM levels l LEFT JOIN changes c ON c.sector IS NOT DISTINCT FROM l.sector AND c.fiscal_eoq = l.fiscal_eoq
 """)
+
+RECONCILE_QUOTES_WITH_TRADES_SQL = _q(DAILY_QUOTES + "," + DAILY_BARS, """
+, quotes AS (
+  SELECT company_id, session_date, stock_price_close AS quote_close FROM daily_quotes
+  WHERE session_date BETWEEN (SELECT min(session_date) FROM daily_bars) AND (SELECT max(session_date) FROM daily_bars))
+SELECT company_id, session_date, quote_close, b.close AS trade_close,
+  CASE WHEN quote_close IS NULL THEN 'no_quote' WHEN b.close IS NULL THEN 'no_trades'
+       WHEN abs(quote_close - b.close) > 0.02 * b.close THEN 'differs' ELSE 'agrees' END AS status
+FROM quotes FULL JOIN daily_bars b USING (company_id, session_date)
+""").replace("\n, quotes AS", ", quotes AS")
+
+_PUBLISHED = {
+    "profit_margins": PROFIT_MARGINS_SQL, "margin_trend": MARGIN_TREND_SQL, "growth_qoq": GROWTH_QOQ_SQL, "growth_yoy": GROWTH_YOY_SQL,
+    "valuation_score": VALUATION_SCORE_SQL, "undervalued_companies": UNDERVALUED_COMPANIES_SQL, "eps_trend": EPS_TREND_SQL,
+    "sector_eps_trend": SECTOR_EPS_TREND_SQL, "sector_efficiency": SECTOR_EFFICIENCY_SQL, "dividend_analysis": DIVIDEND_ANALYSIS_SQL,
+    "change_score": CHANGE_SCORE_SQL, "top_indicator_changes": TOP_INDICATOR_CHANGES_SQL, "market_movers": MARKET_MOVERS_SQL,
+}
+REFRESH_ANALYTICS_SQL = "\nUNION ALL\n".join(f"SELECT '{name}' AS relation, {_count(sql)} AS row_count" for name, sql in _PUBLISHED.items()) + "\n"

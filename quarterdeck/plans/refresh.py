@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def run_refresh(spark: SparkSession, raw: RawTables, root: str, state: RunState)
     gold.register_gold(spark, g_tables, root)
     if "quality" not in state.done:
         # Checks read the tables as written: raw checks the bronze copies, silver checks silver.
-        bronze_raw = RawTables(b["companies_info"], b["fin_reports"], b["key_metrics"], raw.quote_ticks, raw.shares_history, raw.fx_rates)
+        bronze_raw = replace(raw, company_info=b["companies_info"], fin_reports=b["fin_reports"], key_metrics=b["key_metrics"])
         written = SilverFrames(
             s["companies_info"], None, s["fin_reports"], None, s["key_metrics"], None
         )

@@ -1,8 +1,8 @@
 """Silver layer: typed and cleansed companies, reports and quarterly prices.
 
 The three tables are written as one unit: each is staged completely, the company keys are
-checked, and only then are all three switched in. A failure anywhere leaves the previous
-silver tables as they were and raises the error.
+checked, and only then do readers switch to all three, in one step. A failure or a stop anywhere
+leaves the previous silver tables as they were.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from quarterdeck.operators import cleanse, keys, model
 from quarterdeck.plans.audit import AuditLog
 from quarterdeck.plans.raw import raw_tables
 from quarterdeck.session import warehouse_root
-from quarterdeck.sources.storage import Table, commit_together
+from quarterdeck.sources.releases import ReleasedTable, Releases
 
 SILVER_TABLES = ["companies_info", "fin_reports", "key_metrics"]
 
@@ -65,9 +65,15 @@ def silver_frames(company_info: DataFrame, fin_reports: DataFrame, key_metrics:
     return SilverFrames(companies, cq, reports, rq, prices, pq)
 
 
-def silver_tables(spark: SparkSession, root: str) -> dict[str, Table]:
+def silver_tables(spark: SparkSession, root: str) -> dict[str, ReleasedTable]:
     schemas = {"companies_info": S.SILVER_COMPANIES, "fin_reports": S.SILVER_REPORTS, "key_metrics": S.SILVER_PRICES}
-    return {name: Table(spark, f"{root}/silver/{name}", schemas[name]) for name in SILVER_TABLES}
+    releases = Releases(spark, f"{root}/silver")
+    return {name: releases.table(name, schemas[name]) for name in SILVER_TABLES}
+
+
+def quarantine_table(table: ReleasedTable) -> ReleasedTable:
+    """The rows refused by a silver table; they switch together with it."""
+    return table.releases.table(f"quarantine/{table.name}")
 
 
 def run_silver(
@@ -95,14 +101,13 @@ def run_silver(
         "fin_reports": frames.reports_quarantine,
         "key_metrics": frames.prices_quarantine,
     }
-    switches = [(tables[name], staged[name][0]) for name in SILVER_TABLES]
+    folders = {name: staged[name][0] for name in SILVER_TABLES}
     for name, df in quarantine.items():
-        q_table = Table(spark, f"{root}/quarantine/{name}")
-        folder = q_table.stage(df)
-        quarantined[name] = spark.read.parquet(folder).count()
-        switches.append((q_table, folder))
+        refused = quarantine_table(tables[name])
+        folders[refused.name] = refused.stage(df)
+        quarantined[name] = spark.read.parquet(folders[refused.name]).count()
 
-    commit_together(switches)
+    tables["companies_info"].releases.publish(folders)
     for name in SILVER_TABLES:
         audit.committed("silver", name)
 
@@ -112,11 +117,11 @@ def run_silver(
 
 def _write_one(spark: SparkSession, root: str, name: str, accepted: DataFrame, quarantined: DataFrame) -> DataFrame:
     table = silver_tables(spark, root)[name]
+    refused = quarantine_table(table)
     staged = table.stage(accepted)
-    q_table = Table(spark, f"{root}/quarantine/{name}")
-    q_staged = q_table.stage(quarantined)
-    table.commit(staged)
-    q_table.commit(q_staged)
+    if name == "companies_info":
+        keys.enforce_keys(spark.read.schema(table.schema).parquet(staged))
+    table.releases.publish({name: staged, refused.name: refused.stage(quarantined)})
     return table.read()
 
 
@@ -124,14 +129,7 @@ def silver_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the silver company table (and its quarantine) from the raw company rows."""
     raw = raw_tables(spark, source_dir)
     accepted, quarantined = silver_companies_frames(raw.company_info)
-    root = warehouse_root(spark, source_dir)
-    table = silver_tables(spark, root)["companies_info"]
-    staged = table.stage(accepted)
-    keys.enforce_keys(spark.read.schema(S.SILVER_COMPANIES).parquet(staged))
-    q_table = Table(spark, f"{root}/quarantine/companies_info")
-    q_table.commit(q_table.stage(quarantined))
-    table.commit(staged)
-    return table.read()
+    return _write_one(spark, warehouse_root(spark, source_dir), "companies_info", accepted, quarantined)
 
 
 def silver_financials(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,6 +54,14 @@ SHARES_HISTORY = T.StructType([
     T.StructField("shares_mln", AMOUNT_RAW),
 ])
 
+DIVIDENDS = T.StructType([
+    T.StructField("company_id", T.LongType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("amount_per_share", AMOUNT_RAW),
+    T.StructField("currency", T.StringType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
 FX_RATES = T.StructType([
     T.StructField("currency", T.StringType()),
     T.StructField("fiscal_eoq", T.DateType()),
@@ -67,6 +75,7 @@ RAW_TABLES = {
     "quote_ticks": QUOTE_TICKS,
     "shares_history": SHARES_HISTORY,
     "fx_rates": FX_RATES,
+    "dividends": DIVIDENDS,
 }
 
 # Silver and gold column limits (characters) and the largest two-decimal amount.

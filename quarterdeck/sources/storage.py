@@ -154,11 +154,6 @@ class Table:
             raise OSError(f"could not switch {self.path} to generation {gen}")
         return gen
 
-    def withdraw(self, gen: int, staged: str) -> None:
-        """Undo ``commit``: move generation ``gen`` back to ``staged``, so the one before counts."""
-        if not self.fs.rename(f"{self.path}/g={gen:06d}/s={0:06d}", staged):
-            raise OSError(f"could not withdraw generation {gen} of {self.path}")
-
     def overwrite(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Replace the whole content with ``df``; returns the new generation number.
 
@@ -188,18 +183,6 @@ class Table:
         self.overwrite(self.spark.createDataFrame([], schema))
 
 
-def commit_together(staged: list[tuple[Table, str]]) -> None:
-    """Commit several staged writes; if one fails, the tables switched before it are switched back."""
-    done = []
-    try:
-        for table, folder in staged:
-            done.append((table, table.commit(folder), folder))
-    except Exception:
-        for table, gen, folder in reversed(done):
-            table.withdraw(gen, folder)
-        raise
-
-
 def full_refresh(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace table ``path`` with ``df`` and return the table as read back.
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW = ["company_info", "fin_reports", "key_metrics", "quote_ticks", "shares_history", "fx_rates"]
+RAW = ["company_info", "fin_reports", "key_metrics", "quote_ticks", "shares_history", "fx_rates", "dividends"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
