@@ -12,10 +12,10 @@ import sys
 
 from quarterdeck.plans import analysis, checks, gold, market, operations, publish, refresh, silver, trades, upserts
 from quarterdeck.session import build_session
-from quarterdeck.streaming import bars, quality
+from quarterdeck.streaming import bars, pauses, quality
 from quarterdeck.streaming import upserts as stream_upserts
 
-MODULES = [silver, gold, refresh, checks, operations, upserts, analysis, market, publish, trades, bars, quality, stream_upserts]
+MODULES = [silver, gold, refresh, checks, operations, upserts, analysis, market, publish, trades, bars, pauses, quality, stream_upserts]
 
 
 def named_jobs() -> dict:

@@ -1,7 +1,9 @@
-"""The history of company attributes, as spans of time in which they stay the same."""
+"""What changed and when: spans of time in which a company stays the same, and two states of a table."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +55,16 @@ def company_history(versions: DataFrame, reports: DataFrame) -> DataFrame:
     counts = reports.groupBy("company_id", "version").agg(F.count(F.lit(1)).alias("reports"))
     joined = versions.join(counts, ["company_id", "version"], "left").withColumn("reports", F.coalesce("reports", F.lit(0)).cast("long"))
     return joined.select("company_id", "version", *ATTRIBUTES, "valid_from", "valid_to", "reports")
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``keys`` that only one of two states of a table has, or whose ``columns`` differ.
+
+    ``change`` is ``inserted``, ``deleted`` or ``changed``; ``changed_columns`` names the columns that
+    differ, in the given order. NULL equals NULL. Keys must be unique and not NULL in each state.
+    """
+    row = lambda df, name: df.select(*keys, F.struct(*columns).alias(name))
+    both = row(before, "_old").join(row(after, "_new"), list(keys), "full")
+    differing = F.concat_ws(",", *(F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in columns))
+    change = F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "deleted").when(differing != "", "changed")
+    return both.select(*keys, change.alias("change"), F.when(change == "changed", differing).alias("changed_columns")).where("change is not null")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.dates import close_time, utc_date
@@ -79,6 +79,43 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     return bars_from_trades(unique_trades(ticks))
 
 
+def trading_pauses(ticks: DataFrame, minutes: int = 30) -> DataFrame:
+    """``company_id, session_date, pause_start, pause_end``: successive trades of one company and UTC
+    day that are more than ``minutes`` apart, whatever their prices.
+
+    No such pause fits between two trades of one time slot of that length, so each slot is reduced to
+    its first and last trade before any are put in order. Repeated rows of a trade change nothing.
+    """
+    slot = F.floor(F.unix_micros("traded_at") / F.lit(minutes * 60_000_000))
+    slots = ticks.where(F.col("traded_at").isNotNull()).groupBy("company_id", utc_date("traded_at").alias("session_date"), slot.alias("_slot")).agg(
+        F.min("traded_at").alias("pause_end"), F.max("traded_at").alias("_last")
+    )
+    day = Window.partitionBy("company_id", "session_date").orderBy("_slot")
+    pauses = slots.withColumn("pause_start", F.lag("_last").over(day))
+    apart = F.unix_micros("pause_end") - F.unix_micros("pause_start")
+    return pauses.where(apart > minutes * 60_000_000).select("company_id", "session_date", "pause_start", "pause_end")
+
+
+def price_summaries(ticks: DataFrame, size: int = 1024) -> DataFrame:
+    """``company_id, session_date, sketch`` of the trade prices of each company and day.
+
+    Sketches can be merged and stay small; ``size`` sets their accuracy, about 0.3 % of the rank at
+    1024. Store them once, and any span of days can be answered without the trades.
+    """
+    trades = priced(unique_trades(ticks))
+    return trades.groupBy("company_id", "session_date").agg(F.kll_sketch_agg_double(F.col("price").cast("double"), size).alias("sketch"))
+
+
+def quantiles_of_periods(summaries: DataFrame, period_start: Column, probabilities: Sequence[float] = (0.05, 0.5, 0.95)) -> DataFrame:
+    """Trades and price quantiles per company and period, from ``price_summaries`` alone.
+
+    ``period_start`` maps ``session_date`` to the period that a day belongs to.
+    """
+    merged = summaries.groupBy("company_id", period_start.alias("period_start")).agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    quantile = lambda p: F.kll_sketch_get_quantile_double("sketch", F.lit(p)).cast("decimal(12,4)").alias(f"p{round(p * 100):02d}")
+    return merged.select("company_id", "period_start", F.kll_sketch_get_n_double("sketch").alias("trades"), *map(quantile, probabilities))
+
+
 def on_time(trades: DataFrame, close_hour: int = 2) -> DataFrame:
     """Trades first received before their day closes: ``close_hour`` UTC on the next day."""
     return trades.where(F.col("received_at") < close_time("session_date", close_hour))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterdeck.operators import cleanse, hindsight, history, model, sessions, ticks
-from quarterdeck.operators.analytics import clean_results
-from quarterdeck.plans.raw import raw_tables
+from quarterdeck import schemas as S
+from quarterdeck.operators import cleanse, hindsight, history, model, outliers, sessions, ticks
+from quarterdeck.operators.analytics import CLEAN_MEASURES, clean_results
+from quarterdeck.plans.raw import RawTables, raw_tables
 from quarterdeck.plans.silver import silver_companies_frames, silver_frames
 from quarterdeck.session import warehouse_root
 from quarterdeck.sources.storage import Table
@@ -51,3 +55,40 @@ def company_history(spark: SparkSession, source_dir: str) -> DataFrame:
     reports = Table(spark, f"{warehouse_root(spark, source_dir)}/reports/results_by_version")
     reports.overwrite(history.version_of_reports(clean_results(raw.fin_reports, companies, raw.fx_rates), versions))
     return history.company_history(versions, reports.read())
+
+
+def changes_between(raw: RawTables, before: dt.datetime, after: dt.datetime) -> DataFrame:
+    """Inserted, deleted and changed keys of companies, clean results and daily quotes between what
+    was known before each of two moments."""
+
+    def states(moment: dt.datetime) -> list[DataFrame]:
+        known = lambda table, column: table.where(F.col(column) < F.lit(moment))
+        companies, _ = silver_companies_frames(known(raw.company_info, "loaded_at"))
+        results = clean_results(known(raw.fin_reports, "filed_at"), companies, raw.fx_rates)
+        return [companies, results, model.latest_quotes(known(raw.key_metrics, "delivered_at"))]
+
+    compared = [("silver_companies", None, history.ATTRIBUTES), ("clean_results", "fiscal_eoq", CLEAN_MEASURES), ("upsert_daily_quotes", "session_date", S.PRICES)]
+    out = None
+    for old, new, (relation, period, columns) in zip(states(before), states(after), compared):
+        changes = history.changed_rows(old, new, ["company_id", *([period] if period else [])], columns)
+        named = changes.select(F.lit(relation).alias("relation"), "company_id", (F.col(period) if period else F.lit(None).cast("date")).alias("period"), "change", "changed_columns")
+        out = named if out is None else out.unionByName(named)
+    return out
+
+
+def table_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed in companies, results and quotes from 2025-11-05 to 2026-01-01."""
+    moments = (dt.datetime(*day, tzinfo=dt.timezone.utc) for day in [(2025, 11, 5), (2026, 1, 1)])
+    return changes_between(raw_tables(spark, source_dir), *moments)
+
+
+def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reported amount with its distance from what is usual for the company."""
+    raw = raw_tables(spark, source_dir)
+    companies, _ = silver_companies_frames(raw.company_info)
+    return outliers.amount_outliers(clean_results(raw.fin_reports, companies, raw.fx_rates))
+
+
+def similar_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of companies whose names are nearly the same."""
+    return outliers.similar_names(silver_companies_frames(raw_tables(spark, source_dir).company_info)[0])

@@ -43,12 +43,20 @@ LATE_SCHEMA = T.StructType(PENDING_SCHEMA.fields + [T.StructField("reason", T.St
 FILES_PER_DAY = 8
 
 
-class DailyBarsSink:
-    """The ``foreachBatch`` function of the daily-bar stream and its output locations.
+class ClosedDaysSink:
+    """The ``foreachBatch`` function of a stream that sums up each trading day once it closes.
 
-    With ``backlog`` only ``flush`` closes days.
+    ``summarise`` turns the on-time rows of whole days into rows of ``schema``, which go to the
+    folder ``name``. With ``backlog`` only ``flush`` closes days.
     """
 
+    name: str
+    schema: T.StructType
+
+    @staticmethod
+    def summarise(ticks_of_days: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
     def __init__(self, spark: SparkSession, out_dir: str, close_hour: int = 2, backlog: bool = False):
         self.spark = spark
         self.out = out_dir.rstrip("/")
@@ -92,19 +100,18 @@ class DailyBarsSink:
         return read_batches(self.spark, f"{self.out}/_pending", PENDING_SCHEMA)
 
     def _close_days(self, batch_id: int, before: dt.datetime | None, clock: dt.datetime) -> None:
-        """Emit the bars of days whose close falls in (previous clock, clock]."""
+        """Emit the results of days whose close falls in (previous clock, clock]."""
         pending = self._pending()
         close_at = close_time("session_date", self.close_hour)
         closing = pending.where(close_at <= F.lit(clock))
         if before is not None:
             closing = closing.where(close_at > F.lit(before))
-        bars = ticks.bars_from_trades(ticks.unique_trades(closing))
-        write_batch(bars.select(*BAR_SCHEMA.fieldNames()), f"{self.out}/bars", batch_id)
+        write_batch(self.summarise(closing).select(*self.schema.fieldNames()), f"{self.out}/{self.name}", batch_id)
 
     def flush(self) -> None:
         """Close every still-open day, for a feed that has ended for good.
 
-        The bars go to their own area, keyed by the last batch seen, so flushing twice writes
+        The results go to their own area, keyed by the last batch seen, so flushing twice writes
         them once.
         """
         done = committed_batches(self.spark, f"{self.out}/_clock")
@@ -113,25 +120,41 @@ class DailyBarsSink:
         open_days = self._pending()
         if clock is not None and not self.backlog:
             open_days = open_days.where(close_time("session_date", self.close_hour) > F.lit(clock))
-        bars = ticks.bars_from_trades(ticks.unique_trades(open_days))
-        write_batch(bars.select(*BAR_SCHEMA.fieldNames()), f"{self.out}/bars_flushed", max(last, 0))
+        write_batch(self.summarise(open_days).select(*self.schema.fieldNames()), f"{self.out}/{self.name}_flushed", max(last, 0))
 
-    def bars(self) -> DataFrame:
-        emitted = read_batches(self.spark, f"{self.out}/bars", BAR_SCHEMA)
-        return emitted.unionByName(read_batches(self.spark, f"{self.out}/bars_flushed", BAR_SCHEMA))
+    def results(self) -> DataFrame:
+        emitted = read_batches(self.spark, f"{self.out}/{self.name}", self.schema)
+        return emitted.unionByName(read_batches(self.spark, f"{self.out}/{self.name}_flushed", self.schema))
 
     def late(self) -> DataFrame:
         return read_batches(self.spark, f"{self.out}/late", LATE_SCHEMA)
 
+    def run(self, feed_path: str, checkpoint_dir: str, files_per_batch: int | None = None) -> None:
+        """Process everything available in ``feed_path`` since the checkpoint, and stop."""
+        feed = read_feed(self.spark, feed_path, S.QUOTE_TICKS, files_per_batch)
+        run_to_end(feed.writeStream.foreachBatch(self).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
+class DailyBarsSink(ClosedDaysSink):
+    """Daily bars of closed days."""
+
+    name = "bars"
+    schema = BAR_SCHEMA
+
+    @staticmethod
+    def summarise(ticks_of_days: DataFrame) -> DataFrame:
+        return ticks.daily_bars(ticks_of_days)
+
+    def bars(self) -> DataFrame:
+        return self.results()
+
 
 def run_daily_bars(
     spark: SparkSession, feed_path: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, close_hour: int = 2, backlog: bool = False
 ) -> DailyBarsSink:
     """Run the daily-bar stream over everything available in ``feed_path`` and stop."""
     sink = DailyBarsSink(spark, out_dir, close_hour, backlog)
-    feed = read_feed(spark, feed_path, S.QUOTE_TICKS, files_per_batch)
-    query = feed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    run_to_end(query)
+    sink.run(feed_path, checkpoint_dir, files_per_batch)
     return sink
 
 
