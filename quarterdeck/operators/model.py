@@ -167,6 +167,11 @@ def fact_stockprice(companies: DataFrame, prices: DataFrame) -> DataFrame:
     return surrogate_key(fact, "stockprice_key", order, sized_partitions(prices))
 
 
+def companies_of_price_fact(companies: DataFrame, prices: DataFrame) -> DataFrame:
+    """The company ids in the share-price fact, whose padding counts, without numbering its rows."""
+    return _padded_fact(companies, prices, "fiscal_period", []).select("company_id").distinct()
+
+
 def cross_fact_audit(results: DataFrame, dim: DataFrame, prices: DataFrame) -> DataFrame:
     """Result rows, with their company attributes, whose company has no row at all in the
     price fact (padded rows count as rows)."""

@@ -13,6 +13,26 @@ from quarterdeck.functions.dates import strict_iso_date
 from quarterdeck.operators.cleanse import TEXT_COLUMNS, reasons_of
 
 
+def has_outer_space(col: str) -> Column:
+    """True for text with a leading or trailing space character (a leading tab alone passes)."""
+    v = F.col(col)
+    return F.coalesce(v.startswith(" ") | v.endswith(" "), F.lit(False))
+
+
+def is_negative_or_missing(col: str) -> Column:
+    return F.col(col).isNull() | (F.col(col) < 0)
+
+
+def has_negative(cols: Sequence[str]) -> Column:
+    """True if any column is below zero; NULLs pass."""
+    return F.coalesce(F.least(*cols) < 0, F.lit(False))
+
+
+def is_invalid_date(col: str) -> Column:
+    """True for text that is present but not a real date written exactly as ``yyyy-MM-dd``."""
+    return F.col(col).isNotNull() & strict_iso_date(col).isNull()
+
+
 def duplicates(df: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
     """Key values (NULL as one value) held by more than one row, with the row count."""
     return (
@@ -48,8 +68,7 @@ def duplicate_quotes(quotes: DataFrame) -> DataFrame:
 def untrimmed_text(companies: DataFrame, cols: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Text values with a leading or trailing space character (a leading tab alone passes)."""
     long = companies.unpivot(["company_id", "load_seq"], list(cols), "column_name", "value")
-    v = F.col("value")
-    return long.where(v.isNotNull() & (v.startswith(" ") | v.endswith(" ")))
+    return long.where(has_outer_space("value"))
 
 
 def keys_out_of_range(df: DataFrame, lo: Column, hi: Column, col: str = "company_id") -> DataFrame:
@@ -60,22 +79,17 @@ def keys_out_of_range(df: DataFrame, lo: Column, hi: Column, col: str = "company
 
 def invalid_revenue(reports: DataFrame, col: str = "revenue_pln_mln") -> DataFrame:
     """Rows whose revenue is negative or NULL; zero passes."""
-    c = F.col(col)
-    return reports.where(c.isNull() | (c < 0)).select("company_id", "fiscal_period", col)
+    return reports.where(is_negative_or_missing(col)).select("company_id", "fiscal_period", col)
 
 
 def negative_prices(quotes: DataFrame, cols: Sequence[str] = S.PRICES) -> DataFrame:
     """Rows with any price below zero; NULL prices pass."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.coalesce(F.col(c) < 0, F.lit(False))
-    return quotes.where(cond)
+    return quotes.where(has_negative(cols))
 
 
 def invalid_dates(quotes: DataFrame, col: str = "fiscal_period") -> DataFrame:
     """Date texts that are present but not a real date written exactly as ``yyyy-MM-dd``."""
-    c = F.col(col)
-    return quotes.where(c.isNotNull() & strict_iso_date(c).isNull()).select("company_id", col, "delivered_at")
+    return quotes.where(is_invalid_date(col)).select("company_id", col, "delivered_at")
 
 
 def dates_out_of_bounds(
@@ -90,11 +104,8 @@ def dates_out_of_bounds(
     return prices.select(col).where(c.isNotNull() & ((c < F.lit(earliest)) | (c > upper))).distinct()
 
 
-def ohlc_consistency(daily: DataFrame) -> DataFrame:
-    """Impossible bars: min above max, or open or close outside [min, max].
-
-    Comparisons with a NULL operand do not flag. Nothing is swapped or repaired.
-    """
+def bar_faults() -> Column:
+    """What is impossible about a price bar, or NULL; comparisons with a NULL operand do not flag."""
     o, lo, hi, c = (F.col(p) for p in S.PRICES)
 
     def true(cond: Column) -> Column:
@@ -105,7 +116,14 @@ def ohlc_consistency(daily: DataFrame) -> DataFrame:
         ("open_outside", true(o < lo) | true(o > hi)),
         ("close_outside", true(c < lo) | true(c > hi)),
     ]
-    reasons = reasons_of(checks)
-    return daily.withColumn("reasons", reasons).where(F.col("reasons").isNotNull()).select(
+    return reasons_of(checks)
+
+
+def ohlc_consistency(daily: DataFrame) -> DataFrame:
+    """Impossible bars: min above max, or open or close outside [min, max].
+
+    Nothing is swapped or repaired.
+    """
+    return daily.withColumn("reasons", bar_faults()).where(F.col("reasons").isNotNull()).select(
         "company_id", "session_date", *S.PRICES, "feed", "reasons"
     )

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterdeck import schemas as S
+from quarterdeck.functions.dates import strict_iso_date
 from quarterdeck.operators import model, quality
+from quarterdeck.operators.cleanse import TEXT_COLUMNS
 from quarterdeck.plans.raw import RawTables, raw_tables
 from quarterdeck.plans.silver import SilverFrames, silver_frames
 from quarterdeck.session import warehouse_root
@@ -45,34 +49,54 @@ def check_frames(raw: RawTables, s: SilverFrames, as_of: dt.date | None = None)
     ]
 
 
-def quality_report_frame(raw: RawTables, s: SilverFrames, as_of: dt.date | None = None) -> DataFrame:
-    """The warehouse's own checks, reported by :func:`report_checks`."""
-    return report_checks(check_frames(raw, s, as_of))
+def report_of(table_name: str, per_key: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """One row per rule of a table: rows checked, violations and whether it passed.
 
+    ``per_key`` counts the table's rows in ``n``, and each rule sums up its violations over it.
+    """
+    total = F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_checked")
+    results = [
+        F.struct(F.lit(table_name).alias("table_name"), F.lit(rule).alias("rule"), total, F.coalesce(found, F.lit(0)).cast("long").alias("violations"))
+        for rule, found in rules.items()
+    ]
+    return per_key.agg(F.array(*results).alias("_results")).select(F.inline("_results")).withColumn("passed", F.col("violations") == 0)
 
-def report_checks(checks: list[tuple[str, str, DataFrame, DataFrame]]) -> DataFrame:
-    """One row per check ``(checked table, rule, checked relation, violations)``: rows checked,
-    violations and whether it passed.
 
-    Each check contributes one aggregate row; the union runs as a single job. Any check that
-    returns its violating rows as a DataFrame can be added to the list.
+def quality_report_frame(raw: RawTables, s: SilverFrames, as_of: dt.date | None = None) -> DataFrame:
+    """All checks of ``check_frames`` as counts, with one pass over each checked relation.
+
+    Rows are first counted per key, which also finds repeated keys; the rules that look at single rows
+    are counted on the way. Only the range of company ids and the distinct quarter ends, a number
+    bounded by the calendar, are fetched beforehand.
     """
-    parts = []
-    for table_name, rule, checked, violations in checks:
-        n_checked = checked.select(F.count(F.lit(1)).alias("_n")).select("_n").scalar()
-        parts.append(
-            violations.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(table_name).alias("table_name"),
-                F.lit(rule).alias("rule"),
-                n_checked.cast("long").alias("rows_checked"),
-                F.col("violations").cast("long"),
-                (F.col("violations") == 0).alias("passed"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = F.count(F.lit(1)).alias("n")
+    hits = lambda name, *conditions: sum((F.count_if(c) for c in conditions[1:]), F.count_if(conditions[0])).alias(name)
+    lo, hi = (F.lit(x).cast("long") for x in s.companies.agg(F.min("company_id"), F.max("company_id")).first())
+    ends = [r.fiscal_eoq for r in s.reports.select("fiscal_eoq").distinct().collect()]
+
+    companies = raw.company_info.groupBy("company_id").agg(rows, hits("untrimmed", *map(quality.has_outer_space, TEXT_COLUMNS)))
+    reports = s.reports.groupBy("company_id", "fiscal_eoq").agg(rows, hits("revenue", quality.is_negative_or_missing("revenue_pln_mln")))
+    reports = reports.groupBy("company_id").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 1).alias("repeated"), F.sum("revenue").alias("revenue"))
+    date = strict_iso_date("fiscal_period")
+    # Three-valued NOT IN: without reports every quote is off, and with a NULL quarter end none is.
+    off_calendar = F.lit(not ends) if None in ends or not ends else date.isNotNull() & ~date.isin(ends)
+    quotes = raw.key_metrics.groupBy("company_id", "fiscal_period").agg(
+        rows, hits("negative", quality.has_negative(S.PRICES)), hits("invalid", quality.is_invalid_date("fiscal_period")), hits("off", off_calendar)
+    )
+    late = F.col("fiscal_period") > (F.lit(as_of) if as_of else F.current_date())
+    id_ = F.col("company_id")
+    parts = [
+        report_of("company_info", companies, {"duplicate_companies": F.count_if(F.col("n") > 1), "untrimmed_text": F.sum("untrimmed")}),
+        report_of("silver_financials", reports, {
+            "duplicate_reports": F.sum("repeated"), "keys_out_of_range": F.count_if(id_.isNull() | (id_ < lo) | (id_ > hi)), "invalid_revenue": F.sum("revenue"),
+        }),
+        report_of("key_metrics", quotes, {
+            "negative_prices": F.sum("negative"), "invalid_dates": F.sum("invalid"), "duplicate_quotes": F.count_if(F.col("n") > 1), "find_off_calendar": F.sum("off"),
+        }),
+        report_of("silver_prices", s.prices.groupBy("fiscal_period").agg(rows), {"dates_out_of_bounds": F.count_if((F.col("fiscal_period") < F.lit(EARLIEST_QUARTER_END)) | late)}),
+        report_of("upsert_daily_quotes", model.latest_quotes(raw.key_metrics).agg(rows, hits("faults", quality.bar_faults().isNotNull())), {"ohlc_consistency": F.sum("faults")}),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

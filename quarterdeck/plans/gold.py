@@ -101,8 +101,10 @@ def cross_fact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     Because the price fact pads every dimension company, this is empty by construction; it
     keeps the warehouse's original audit query runnable.
     """
-    g = _gold_from_source(spark, source_dir)
-    return model.cross_fact_audit(g.fact_results, g.dim_company, g.fact_stockprice)
+    raw = raw_tables(spark, source_dir)
+    s = silver_frames(raw.company_info, raw.fin_reports, raw.key_metrics)
+    priced = model.companies_of_price_fact(s.companies, s.prices)
+    return model.cross_fact_audit(model.fact_results(s.companies, s.reports), model.dim_company(s.companies), priced)
 
 
 def missing_market_data(spark: SparkSession, source_dir: str) -> DataFrame:

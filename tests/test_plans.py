@@ -1,6 +1,7 @@
 """Plan shape of the main jobs, and approximate quantiles against exact ranks."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quarterdeck.operators import ticks
 from quarterdeck.plans import analysis, checks, gold, trades, upserts
 from quarterdeck.plans.raw import raw_tables
+from quarterdeck.plans.silver import silver_frames
 
 JOBS = {
     "gold_fact_results": gold.gold_fact_results,
@@ -108,3 +110,11 @@ def test_command_line_lists_the_named_jobs(capsys):
     listed = capsys.readouterr().out.split()
     for name in ["refresh_warehouse", "valuation_score", "stream_daily_bars", "quality_report"]:
         assert name in listed
+
+
+def test_quality_report_reads_each_table_once_per_relation(spark, data_dir):
+    raw = raw_tables(spark, os.path.join(data_dir, "sf0.001"))
+    report = checks.quality_report_frame(raw, silver_frames(raw.company_info, raw.fin_reports, raw.key_metrics))
+    scans = re.findall(r"FileScan parquet .*?Location: \S+ \S*?(\w+)\.parquet", plan_text(report))
+    # Quotes are checked as delivered, as daily quotes and as quarterly prices; the last read the reports as well.
+    assert {name: scans.count(name) for name in scans} == {"company_info": 1, "fin_reports": 2, "key_metrics": 3}
