@@ -1,16 +1,18 @@
 """Merging report filings and daily price deliveries into persistent keyed tables.
 
 A batch is every source file that was not merged before. The merge keeps the latest row per key,
-whatever order the files come in. The commit log records each file with its size and time, so a
-later run merges new and rewritten files whole, however old their rows are.
+whatever order the files come in. Each batch leaves a list of its files with their sizes and times, so
+a later run merges new and rewritten files whole, however old their rows are.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarterdeck import schemas as S
 from quarterdeck.functions.dates import quarter_end_from_label
@@ -18,7 +20,10 @@ from quarterdeck.operators import model
 from quarterdeck.operators.ordering import asc, desc
 from quarterdeck.plans.raw import raw_tables
 from quarterdeck.session import warehouse_root
-from quarterdeck.sources.keyed import KeyedTable
+from quarterdeck.sources.upserts import UpsertedTable
+
+SOURCE_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("size", T.LongType()), T.StructField("modified", T.TimestampType())])
+
 
 def report_order() -> list[Column]:
     """Which filing a key keeps: the latest, then the greatest amounts, then the smallest label,
@@ -35,12 +40,12 @@ def quote_order() -> list[Column]:
     ]
 
 
-def report_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["company_id", "fiscal_eoq"], report_order(), S.REPORT_FILINGS)
+def report_table(spark: SparkSession, path: str) -> UpsertedTable:
+    return UpsertedTable(spark, path, ["company_id", "fiscal_eoq"], report_order(), S.REPORT_FILINGS, "fiscal_eoq")
 
 
-def quote_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["company_id", "session_date"], quote_order(), S.DAILY_QUOTES)
+def quote_table(spark: SparkSession, path: str) -> UpsertedTable:
+    return UpsertedTable(spark, path, ["company_id", "session_date"], quote_order(), S.DAILY_QUOTES, "session_date")
 
 
 def keyed_reports(filings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,23 +62,19 @@ def keyed_quotes(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dated.where(ok).select(*S.DAILY_QUOTES.fieldNames()), dated.where(~ok).drop("session_date")
 
 
-def merge_new_files(table: KeyedTable, raw: DataFrame, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Merge the files behind ``raw`` that the commit log lacks, and return the table.
+def merge_new_files(table: UpsertedTable, raw: DataFrame, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Merge the files behind ``raw`` that no earlier batch had, and return the table.
 
-    ``split`` gives the rows with a key and those without. A rewritten file brings old rows again:
-    merging them changes nothing, and the quarantine takes only what it does not hold yet.
+    ``split`` gives the rows with a key and those without, which are kept under ``refused``. A stopped
+    run leaves no trace of its batch, so the next one merges the same files again.
     """
     file = F.col("_metadata")
-    identity = F.sha2(F.concat_ws("|", file["file_path"], file["file_size"].cast("string"), file["file_modification_time"].cast("string")), 256)
-    files = raw.select(identity.alias("batch"), file["file_path"].alias("path")).distinct().collect()
-    new = [f for f in files if not table.is_committed(f.batch)]
+    files = raw.select(file["file_path"].alias("path"), file["file_size"].alias("size"), file["file_modification_time"].alias("modified")).distinct()
+    new = files.join(table.read_parts("files", SOURCE_FILES), SOURCE_FILES.fieldNames(), "left_anti").collect()
     if new:
-        keyed, unkeyed = split(raw.where(file["file_path"].isin([f.path for f in new])))
-        if table.quarantine.exists():
-            unkeyed = unkeyed.exceptAll(table.quarantine.read().select(*unkeyed.columns))
-        table.merge(keyed, new[0].batch, unkeyed)
-        for f in new[1:]:
-            table.commit(f.batch)
+        keyed, refused = split(raw.where(file["file_path"].isin([f.path for f in new])))
+        merged = table.spark.createDataFrame(new, SOURCE_FILES)
+        table.merge(keyed, uuid.uuid4().hex, {"refused": refused, "files": merged})
     return table.read()
 
 

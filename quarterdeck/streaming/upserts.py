@@ -1,9 +1,9 @@
 """Streaming ingestion of report filings and price deliveries, merged by key.
 
 Each micro-batch is merged into a persistent keyed table (see
-:class:`~quarterdeck.sources.keyed.KeyedTable`) and recorded under its batch id. A replayed
-batch is recognised and skipped, and because the merge keeps the latest row per key whatever
-the order, a filing that arrives after a later one never overwrites it.
+:class:`~quarterdeck.sources.upserts.UpsertedTable`). The checkpoint remembers which files were read.
+Merging a replayed batch changes nothing, and because the latest row per key stays whatever the
+order, a filing that arrives after a later one never overwrites it.
 """
 
 from __future__ import annotations
@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterdeck import schemas as S
 from quarterdeck.plans.upserts import keyed_quotes, keyed_reports, quote_table, report_table
 from quarterdeck.session import checkpoint_root
-from quarterdeck.sources.keyed import KeyedTable
+from quarterdeck.sources.upserts import UpsertedTable
 from quarterdeck.streaming.feeds import read_feed, run_to_end, stream_path
 
 
-def _merge_sink(table: KeyedTable, split):
+def _merge_sink(table: UpsertedTable, split):
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Keyed and unkeyed rows both come from the batch: read it once.
         batch.persist()
         try:
-            keyed, unkeyed = split(batch)
-            table.merge(keyed, f"{batch_id:012d}", unkeyed)
+            keyed, refused = split(batch)
+            table.merge(keyed, f"{batch_id:012d}", {"refused": refused})
         finally:
             batch.unpersist()
 
@@ -33,8 +33,8 @@ def _merge_sink(table: KeyedTable, split):
 
 
 def run_keyed_stream(
-    spark: SparkSession, feed_path: str, schema, table: KeyedTable, split, checkpoint_dir: str, files_per_batch: int | None = None
-) -> KeyedTable:
+    spark: SparkSession, feed_path: str, schema, table: UpsertedTable, split, checkpoint_dir: str, files_per_batch: int | None = None
+) -> UpsertedTable:
     feed = read_feed(spark, feed_path, schema, files_per_batch)
     query = (
         feed.writeStream.foreachBatch(_merge_sink(table, split))
@@ -46,12 +46,12 @@ def run_keyed_stream(
     return table
 
 
-def run_report_stream(spark: SparkSession, feed_path: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> KeyedTable:
+def run_report_stream(spark: SparkSession, feed_path: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> UpsertedTable:
     """Merge a stream of report filings into the keyed report table at ``table_dir``."""
     return run_keyed_stream(spark, feed_path, S.FIN_REPORTS, report_table(spark, table_dir), keyed_reports, checkpoint_dir, files_per_batch)
 
 
-def run_quote_stream(spark: SparkSession, feed_path: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> KeyedTable:
+def run_quote_stream(spark: SparkSession, feed_path: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> UpsertedTable:
     """Merge a stream of daily price deliveries into the keyed quote table at ``table_dir``."""
     return run_keyed_stream(spark, feed_path, S.KEY_METRICS, quote_table(spark, table_dir), keyed_quotes, checkpoint_dir, files_per_batch)
 

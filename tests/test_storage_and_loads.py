@@ -133,21 +133,19 @@ def test_warehouse_root_is_per_source(spark, data_dir):
     assert a != b
 
 
-def test_keyed_merge_is_order_free_idempotent_and_compacts(spark, data_dir, tmp_path):
+def test_merging_is_order_free_and_idempotent(spark, data_dir, tmp_path):
     from quarterdeck.operators.ordering import keep_first
     from quarterdeck.plans import upserts
-    from quarterdeck.sources.keyed import KeyedTable
-
-    raw = raw_tables(spark, os.path.join(data_dir, "odd")).fin_reports
-    keyed, unkeyed = upserts.keyed_reports(raw)
-    table = KeyedTable(spark, str(tmp_path / "k"), ["company_id", "fiscal_eoq"], upserts.report_order(), S.REPORT_FILINGS, compact_every=3)
-    slices = keyed.withColumn("_b", F.pmod(F.hash("fiscal_period", "filed_at"), F.lit(5)))
-    for b in [4, 2, 0, 3, 1]:
-        assert table.merge(slices.where(F.col("_b") == b).drop("_b"), f"b{b}")
-    assert not table.merge(slices.where(F.col("_b") == 0).drop("_b"), "b0")
+
+    keyed, refused = upserts.keyed_reports(raw_tables(spark, os.path.join(data_dir, "odd")).fin_reports)
+    table = upserts.report_table(spark, str(tmp_path / "k"))
+    assert table.read().count() == 0
+    slices = keyed.withColumn("_b", F.pmod(F.hash("fiscal_period", "filed_at"), F.lit(4)))
+    for b in [2, 0, 3, 1, 0]:
+        table.merge(slices.where(F.col("_b") == b).drop("_b"), f"b{b}", {"refused": refused.limit(b)})
     expected = keep_first(keyed, ["company_id", "fiscal_eoq"], upserts.report_order())
-    assert sorted(table.read().collect()) == sorted(expected.collect())
-    assert table.data.current_generation() > 1
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, expected.select(*table.schema.fieldNames()).collect()))
+    assert table.read_parts("refused", refused.schema).count() == 6
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -214,7 +212,7 @@ def test_rows_that_arrive_later_on_a_merged_day_are_merged(spark, tmp_path):
     expected = {(1, "2025-01-06"): 11, (2, "2025-01-06"): 20, (2, "2024-12-30"): 19}
     assert merge() == expected
     assert merge() == expected
-    assert table.quarantine.read().count() == 2
+    assert table.read_parts("refused", S.KEY_METRICS).count() == 2
 
 
 def test_bulk_load_reports_its_rejects(spark, tmp_path):
