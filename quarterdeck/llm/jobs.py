@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarterdeck.llm import bpe, frames, language, near_vectors, quality, quantizer, search, secrets, sharding, simhash, suffixes, tiling, toxicity
 from quarterdeck.llm.storage import read_table, written
+from quarterdeck.session import checkpoint_root
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,8 +65,11 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Secrets in each document: counts per kind and where they are."""
-    return secrets.secret_report(read_table(spark, source_dir, "documents"))
+    """Secrets in each document: counts per kind and where they are.
+
+    The ledger of scanned texts stays in the shared folder, so a later run scans only new ones.
+    """
+    return secrets.secret_report(read_table(spark, source_dir, "documents"), f"{checkpoint_root(spark)}/secret-ledger")
 
 
 def fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:

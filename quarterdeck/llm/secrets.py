@@ -122,9 +122,25 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]", rules=RULES) -> Dat
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else masked
 
 
-def secret_report(versions: DataFrame) -> DataFrame:
-    """Counts per kind with the spans found, one row per document."""
-    found = find_secrets(versions)
+def kept_ledger(versions: DataFrame, path: str, rules=RULES) -> DataFrame:
+    """The ledger at ``path`` after it has learned every blob of ``versions``.
+
+    Only what it lacks is scanned and appended. A stopped run appends nothing, and a row that comes
+    twice does no harm.
+    """
+    spark = versions.sparkSession
+    spark.createDataFrame([], LEDGER).coalesce(1).write.mode("append").parquet(path)  # it may be new
+    read = lambda: spark.read.schema(LEDGER).parquet(path)
+    scan_unseen(versions, read(), rules).write.mode("append").parquet(path)
+    return read()
+
+
+def secret_report(versions: DataFrame, ledger_path: str | None = None) -> DataFrame:
+    """Counts per kind with the spans found, one row per document.
+
+    With ``ledger_path``, texts that an earlier run scanned under the same rules are not scanned again.
+    """
+    found = find_secrets(versions) if ledger_path is None else findings_of_versions(versions, kept_ledger(versions, ledger_path))
     count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long")
     spans = F.concat_ws(",", F.transform("findings", lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))))
     return found.select(

@@ -1,8 +1,9 @@
 """Size-bounded shards by extendible hashing.
 
-A shard is a prefix of the bits of a document's hash. All start at the same depth, and only
-buckets above the byte limit are split, on one more bit each, until every shard fits. Adding
-documents later splits the shards they overfill and leaves the others as they are.
+A shard is a prefix of the bits of a document's hash. All documents start in one bucket, and only
+buckets above the byte limit are split, on one more bit each, until every shard fits. A directory of
+hash prefixes leads to the shards. Adding documents later splits the shards they overfill and leaves
+the others as they are.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from quarterdeck.llm.storage import written
 
 SHARD_BYTES = 64 << 20
 HASH_BITS = 64
+STEP = 3
 
 
 def document_hash() -> Column:
@@ -28,6 +30,22 @@ def prefix(depth: int) -> Column:
     return F.substring(F.lpad(F.bin("hash"), HASH_BITS, "0"), 1, depth)
 
 
+def directory(sizes: DataFrame, shallow: int, deep: int, limit: int) -> DataFrame:
+    """``slot, shard, shard_bytes``: the shard of each hash prefix of ``deep`` bits, if one fits.
+
+    A bucket is split only if it exceeds ``limit``, so the shard of a slot is the shortest of its
+    prefixes, from ``shallow`` bits on, whose bucket fits. Slots are few: as many as ``deep`` bits tell
+    apart, whatever the number of documents.
+    """
+    slots = sizes.groupBy(prefix(deep).alias("slot")).agg(F.sum("n_bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high"))
+    slots = written(slots, "slots")
+    prefixes = slots.withColumn("bits", F.explode(F.sequence(F.lit(shallow), F.lit(deep)))).withColumn("shard", F.substring("slot", F.lit(1), F.col("bits")))
+    buckets = prefixes.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), (F.min("low") == F.max("high")).alias("alone"))
+    fitting = buckets.where((F.col("shard_bytes") <= limit) | F.col("alone")).drop("alone")
+    found = prefixes.select("slot", "bits", "shard").join(fitting, "shard").groupBy("slot").agg(F.min_by(F.struct("shard", "shard_bytes"), "bits").alias("own"))
+    return written(found.select("slot", "own.*"), "directory")
+
+
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """``doc_id, n_bytes, hash, shard, shard_bytes`` for every row of ``docs(doc_id, text)``.
 
@@ -38,18 +56,16 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     left = written(docs.select("doc_id", size, document_hash().alias("hash")), "sizes")
     total = left.agg(F.sum("n_bytes")).first()[0] or 0
-    depth = max(0, int(math.log2(max(1, total / limit))))
+    # Deep enough for nearly all shards; what is still too large goes on from there.
+    shallow, deep = 0, min(HASH_BITS, math.ceil(math.log2(max(1, total / limit))) + STEP)
     assigned = []
     while True:
-        bucket = prefix(depth).alias("shard")
-        sizes = left.select(bucket, "hash", "n_bytes").groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), (F.min("hash") == F.max("hash")).alias("alone"))
-        sizes = written(sizes.withColumn("fits", F.col("alone") | (F.col("shard_bytes") <= limit)).drop("alone"), "buckets")
-        placed = left.withColumn("shard", prefix(depth)).join(sizes, "shard")
-        assigned.append(placed.where("fits").select("doc_id", "n_bytes", "hash", "shard", "shard_bytes"))
-        if sizes.where("not fits").isEmpty():
+        placed = left.withColumn("slot", prefix(deep)).join(directory(left, shallow, deep, limit), "slot", "left")
+        assigned.append(placed.where("shard is not null").select("doc_id", "n_bytes", "hash", "shard", "shard_bytes"))
+        left = written(placed.where("shard is null").select("doc_id", "n_bytes", "hash"), "sizes")
+        if left.isEmpty():
             return reduce(DataFrame.union, assigned)
-        left = written(placed.where("not fits").select("doc_id", "n_bytes", "hash"), "sizes")
-        depth += 1
+        shallow, deep = deep + 1, min(HASH_BITS, deep + STEP)
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
