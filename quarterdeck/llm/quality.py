@@ -1,13 +1,15 @@
 """Text quality by nearest-neighbour voting among labelled documents in a latent space.
 
-A document's terms describe how it is written: runs of letters, capitals, digits and signs in
-sequence, and words that repeat. A singular value decomposition of the labelled sample's weighted
+A document's terms are its words and how it is written: runs of letters, capitals, digits and signs
+in sequence, and words that repeat. A singular value decomposition of the labelled sample's weighted
 term counts gives the latent space. Every document is compared with every labelled vector by
 exact cosine products, in blocks, and the nearest vote with the weight of their similarity.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 from quarterdeck.llm.sampling import fold, labelled_sample
 
 TERMS = 2048
+WORDS = 1024
+# Words weigh less than style, of which each document has fewer kinds.
+WORD_WEIGHT = 0.5
+COLUMNS = TERMS + 2 + WORDS
 SAMPLE = 3000
 DIMENSIONS = 32
 NEIGHBOURS = 5
@@ -33,8 +39,8 @@ KINDS[192:] = SMALL
 
 
 def term_counts(text: str) -> np.ndarray:
-    """Logarithmic counts of hashed style terms; the last two count repeated words."""
-    counts = np.zeros(TERMS + 2)
+    """Logarithmic counts of hashed style terms, two of repeated words, and of hashed words."""
+    counts = np.zeros(COLUMNS)
     kinds = KINDS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
     kinds = kinds[kinds > 0]
     if not len(kinds):
@@ -47,11 +53,14 @@ def term_counts(text: str) -> np.ndarray:
         gram = gram[: len(runs) - size + 1] * np.uint64(1000003) + runs[size - 1 :]
         hashed = ((gram + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(53)
         counts[:TERMS] += np.bincount(hashed.astype(np.int64), minlength=TERMS)
-    words = np.fromiter(map(hash, text.split()), np.int64)
-    counts[TERMS] = 4 * np.count_nonzero(words[1:] == words[:-1])
-    often = np.unique(words, return_counts=True)[1]
-    counts[TERMS + 1] = often[often > 3].sum()
-    return np.log1p(counts)
+    words = text.split()
+    counts[TERMS] = 4 * sum(map(str.__eq__, words, words[1:]))
+    for word, times in Counter(words).items():
+        counts[TERMS + 1] += times if times > 3 else 0
+        counts[TERMS + 2 + zlib.crc32(word.lower().encode("utf-8", "replace")) % WORDS] += times
+    counts = np.log1p(counts)
+    counts[TERMS + 2 :] *= WORD_WEIGHT
+    return counts
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -94,7 +103,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Nei
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["label", "counts"])
 
     rows = labelled_sample(docs, labels, "quality", sample).mapInArrow(count, "label int, counts binary").toArrow()
-    counts = np.frombuffer(b"".join(x.as_py() for x in rows["counts"]), np.float32).reshape(-1, TERMS + 2)
+    counts = np.frombuffer(b"".join(x.as_py() for x in rows["counts"]), np.float32).reshape(-1, COLUMNS)
     order = np.lexsort([*counts[:, :8].T, rows["label"].to_numpy()])  # whatever order the rows came in
     return NeighbourVote(counts[order].astype(np.float64), rows["label"].to_numpy()[order])
 

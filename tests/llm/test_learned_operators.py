@@ -1,6 +1,7 @@
 """Classifiers by their accuracy on held-out documents, decontamination on built passages."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,18 @@ def test_quality_of_held_out_documents(spark, source_dir):
     assert found.agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0] > 0.95
 
 
+def test_quality_that_only_words_tell(spark):
+    # Made-up documents that differ in nothing but some of their words.
+    rng = random.Random(3)
+    spell = lambda kind: [kind + a + b + c for a in "aeiou" for b in "lmnr" for c in "aeiou"]
+    shared, of_label = spell("t"), (spell("b"), spell("g"))
+    texts = [" ".join(rng.choices(shared, k=60) + rng.choices(of_label[i % 2], k=15)) for i in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.range(900).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    found = quality.quality_scores(docs, labels).where("held_out").join(labels, "doc_id")
+    assert found.agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0] > 0.95
+
+
 def test_toxicity_leaves_ordinary_documents_alone(spark, source_dir):
     docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
     found = toxicity.toxicity_scores(docs, labels).where("held_out").join(labels, "doc_id")
