@@ -21,9 +21,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 # The split pattern of byte-level BPE vocabularies: contractions, words, numbers, signs, spaces.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Long texts are split in stretches of about this many characters, cut where a piece must begin.
+STRETCH = 1 << 20
+PIECE_BEGINS = regex.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 LONGEST_CACHED_PIECE = 64
 CACHED_PIECES = 250_000
 NO_LIMIT = 1 << 62
@@ -68,6 +72,7 @@ class BytePairCodec:
         self.automaton.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
         self.split = regex.compile(SPLIT)
+        self.split_any = pre_tokenizers.Split(Regex(SPLIT), "isolated")
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         # Recently seen pieces and, before them, an older generation: frequent ones stay.
         self.pieces: dict[str, tuple[int, ...]] = {}
@@ -136,6 +141,20 @@ class BytePairCodec:
                 self.pieces[piece] = found
         return found
 
+    def split_text(self, text: str) -> Iterator[str]:
+        """The pieces within which tokens merge.
+
+        Unicode versions differ in which characters are letters, so the tokenizers library, whose
+        tokens these must be, splits all that is not plain ASCII.
+        """
+        at = 0
+        while at < len(text):
+            cut = PIECE_BEGINS.search(text, at + STRETCH)
+            end = cut.start() if cut else len(text)
+            part = text[at:end]
+            yield from self.split.findall(part) if part.isascii() else (piece for piece, _ in self.split_any.pre_tokenize_str(part))
+            at = end
+
     def encode(self, text: str) -> list[int]:
         parts = self.special_split.split(text) if self.special and any(s in text for s in self.special) else [text]
         out: list[int] = []
@@ -143,7 +162,7 @@ class BytePairCodec:
             if part in self.special:
                 out.append(self.special[part])
             else:
-                out.extend(chain.from_iterable(map(self.ids_of_piece, self.split.findall(part))))
+                out.extend(chain.from_iterable(map(self.ids_of_piece, self.split_text(part))))
         return out
 
     def decode(self, ids: np.ndarray) -> str:

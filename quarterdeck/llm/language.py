@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.sampling import fold, hashed_sample
+from quarterdeck.llm.sampling import first_by_hash, fold, hashed_sample
 
 FEATURES = 4096
+# Long texts are cut up in pieces of this many bytes.
+PIECE = 1 << 20
 SAMPLE = 2000
 # A rare language is learned from about this many documents, or all that it has.
 SAMPLE_PER_LANGUAGE = 100
@@ -39,12 +41,18 @@ LETTERS[128:] = np.arange(128, 256)
 
 
 def features(text: str) -> np.ndarray:
-    """Hashed sequences of one to three bytes of a whole text."""
-    data = LETTERS[np.frombuffer(f" {text} ".encode("utf-8", "replace"), np.uint8)]
-    pairs = data[:-1] | data[1:] << np.uint64(8)
-    triples = pairs[:-1] | data[2:] << np.uint64(16)
-    grams = np.concatenate([data, pairs | np.uint64(1 << 24), triples | np.uint64(2 << 24)])
-    return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)).astype(np.int64)
+    """How often a whole text has each hashed sequence of one to three bytes."""
+    data = np.frombuffer(f" {text} ".encode("utf-8", "replace"), np.uint8)
+    counts = np.zeros(FEATURES, dtype=np.float32)
+    for at in range(0, len(data), PIECE):
+        # Sequences that start in this piece may end in the next.
+        part = LETTERS[data[at : at + PIECE + 2]]
+        pairs = part[:-1] | part[1:] << np.uint64(8)
+        triples = pairs[:-1] | part[2:] << np.uint64(16)
+        grams = np.concatenate([part[:PIECE], pairs[:PIECE] | np.uint64(1 << 24), triples[:PIECE] | np.uint64(2 << 24)])
+        hashed = (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
+        counts += np.bincount(hashed.astype(np.int64), minlength=FEATURES)
+    return counts
 
 
 def linear_svm(rows: np.ndarray, sides: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
@@ -95,7 +103,8 @@ class LanguageModel:
         return best, float(support[best])
 
     def predict(self, text: str) -> tuple[str, float]:
-        margins = self.weights[features(text)].mean(axis=0, dtype=np.float64) + self.bias
+        counts = features(text)
+        margins = (counts / counts.sum()) @ self.weights + self.bias
         votes = dict(zip(self.pairs, 1 / (1 + np.exp(-4 * np.clip(margins, -9, 9)))))
         family, sure = self.choose(sorted(set(self.family.values())), votes)
         language, surer = self.choose([x for x in self.languages if self.family[x] == family], votes)
@@ -112,12 +121,12 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size"))
     # Few ids pass the limit in each language, so no language has to meet in one task.
     of_each = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.col("size")) < SAMPLE_PER_LANGUAGE)
-    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).union(of_each.select("doc_id", "lang"))
+    chosen = first_by_hash(labelled, "doc_id", sample).union(of_each.select("doc_id", "lang"))
     texts = docs.where("text rlike '\\\\p{L}'").select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.bincount(features(text.as_py()), minlength=FEATURES).astype(np.float32).tobytes() for text in batch.column(1)]
+            rows = [features(text.as_py()).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["lang", "counts"])
 
     rows = sorted(texts.mapInArrow(count, "lang string, counts binary").toArrow().to_pylist(), key=lambda r: (r["lang"], r["counts"]))

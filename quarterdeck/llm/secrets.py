@@ -91,34 +91,43 @@ def find_secrets(versions: DataFrame, ledger: DataFrame | None = None, rules=RUL
     return findings_of_versions(versions, new if ledger is None else ledger.select("blob", "rules", "findings").unionByName(new), rules)
 
 
+def unused_name(columns: list[str], name: str) -> str:
+    """``name``, made longer until none of ``columns`` has it in any case."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def without_secrets(docs: DataFrame, mark: str = "[secret]", rules=RULES) -> DataFrame:
     """Every row of ``docs`` with each secret in its text replaced by ``mark``.
 
     Where ``docs`` has a column ``n_chars``, it follows the changed text. Only texts whose blob
     falls in a slot with findings are moved to meet them; the others stay where they are.
     """
-    ledger = scan_unseen(docs, rules=rules).where(F.size("findings") > 0).dropDuplicates(["blob"])
-    hits = written(ledger.select(F.col("blob").alias("found_blob"), F.col("findings").alias("found_spans")), "findings")
-    slot = F.pmod(F.xxhash64("found_blob"), F.lit(SLOTS)).alias("found_slot")
-    slots = F.broadcast(hits.select(slot).distinct())
-    addressed = docs.withColumn("found_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).select("*", slot)
-    untouched = addressed.join(slots, "found_slot", "left_anti").select(*docs.columns)
-    marked = addressed.join(slots, "found_slot", "left_semi").join(hits, "found_blob", "left")
     columns = docs.columns
+    blob, slot, spans = (unused_name(columns, name) for name in ("blob", "slot", "spans"))
+    ledger = scan_unseen(docs, rules=rules).where(F.size("findings") > 0).dropDuplicates(["blob"])
+    hits = written(ledger.select(F.col("blob").alias(blob), F.col("findings").alias(spans)), "findings")
+    slot_of_blob = F.pmod(F.xxhash64(blob), F.lit(SLOTS)).alias(slot)
+    slots = F.broadcast(hits.select(slot_of_blob).distinct())
+    addressed = docs.withColumn(blob, F.sha2(F.coalesce("text", F.lit("")), 256)).select("*", slot_of_blob)
+    untouched = addressed.join(slots, slot, "left_anti").select(*columns)
+    marked = addressed.join(slots, slot, "left_semi").join(hits, blob, "left")
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column("text"), batch.column("found_spans")):
+            for text, found in zip(batch.column("text"), batch.column(spans)):
                 text, at, parts = text.as_py(), 0, []
-                for span in spans.as_py() or []:
+                for span in found.as_py() or []:
                     if span["start"] >= at:
                         parts += [text[at : span["start"]], mark]
                     at = max(at, span["end"])
                 texts.append("".join([*parts, text[at:]]) if parts else text)
             yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in columns} | {"text": pa.array(texts, pa.string())})
 
-    masked = marked.select(*columns, "found_spans").mapInArrow(mask, docs.schema).union(untouched)
+    masked = marked.select(*columns, spans).mapInArrow(mask, docs.schema).union(untouched)
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else masked
 
 

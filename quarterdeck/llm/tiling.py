@@ -124,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     document. Documents stay where they are; each block of the benchmark goes to all of them. Null
     and empty texts leak nothing and are never leaked. Repeated documents are reported each.
     """
-    doc_kind, item_kind = (df.schema[name].dataType.simpleString() for df, name in ((docs, "doc_id"), (benchmark, "item_id")))
+    doc_kind, item_kind = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType
     found = None
     for block in benchmark_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(block)
@@ -133,12 +133,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
             for batch in batches:
                 rows = [(i, *leak) for i, text in enumerate(batch.column(1)) for leak in shared.value.leaks(text.as_py() or "", coverage)]
                 at, items, shares, counts = zip(*rows) if rows else [[]] * 4
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), pa.array(items), pa.array(shares, pa.float64()), pa.array(counts, pa.int32())], ["doc_id", "item_id", "coverage", "n_tiles"]) if rows else pa.RecordBatch.from_pylist([], schema=empty)
+                names = [None if item is None else str(item) for item in items]
+                columns = [pa.array(names, pa.string()), pa.array(shares, pa.float64()), pa.array(counts, pa.int32())]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), *columns], ["doc_id", "item_id", "coverage", "n_tiles"])
 
-        empty = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()), ("n_tiles", pa.int32())])
-        part = docs.select("doc_id", "text").mapInArrow(tile, f"doc_id {doc_kind}, item_id {item_kind}, coverage double, n_tiles int")
+        part = docs.select("doc_id", "text").mapInArrow(tile, f"doc_id {doc_kind}, item_id string, coverage double, n_tiles int")
         found = part if found is None else found.union(part)
-    return found
+    return found.withColumn("item_id", F.col("item_id").cast(item_kind))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:

@@ -70,6 +70,16 @@ def test_unknown_languages_are_rejected(spark, data_dir):
     assert language.with_language(silent, None).count() == docs.count()
 
 
+def test_long_texts_are_counted_in_pieces(monkeypatch):
+    text = "".join(random.Random(2).choices("abc é,", k=5000))
+    whole = language.features(text)
+    for piece in (1, 2, 7, 1000):
+        monkeypatch.setattr(language, "PIECE", piece)
+        assert (language.features(text) == whole).all()
+    size = len(f" {text} ".encode())
+    assert whole.sum() == 3 * size - 3
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(i, "the weather was good and we went out", "en") for i in range(2000)]
     rows += [(5000 + i, "sää oli hyvä ja me menimme ulos", "fi") for i in range(2)]
@@ -98,6 +108,43 @@ def test_rearranged_benchmark_items_are_leaks(spark):
     assert {(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in found} == {(1, 1, 1.0, 2), (4, 1, 1.0, 1), (5, 4, 1.0, 1)}
 
 
+def tiles_by_brute_force(item, text, least=5):
+    """Mark the longest match of unmarked words, item first, until none has ``least`` words."""
+    marked_item, marked_text, count = set(), set(), 0
+    while True:
+        best = (0, 0, 0)
+        for b in range(len(text)):
+            for a in range(len(item)):
+                n = 0
+                while a + n < len(item) and b + n < len(text) and item[a + n] == text[b + n] and a + n not in marked_item and b + n not in marked_text:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best
+        if n < least:
+            return len(marked_item) / len(item), count
+        marked_item |= set(range(-a, n - a))
+        marked_text |= set(range(-b, n - b))
+        count += 1
+
+
+@pytest.mark.parametrize("kind", ["int", "string"])
+def test_leaks_match_brute_force(spark, kind):
+    rng = random.Random(6)
+    items = [[f"w{rng.randrange(60)}" for _ in range(rng.randint(8, 30))] for _ in range(12)]
+    texts = []
+    for _ in range(80):
+        item = rng.choice(items)
+        cuts = sorted(rng.sample(range(len(item) + 1), 3))
+        parts = [item[a:b] for a, b in zip([0, *cuts], [*cuts, len(item)])]
+        texts.append(sum(rng.sample(parts, rng.randint(1, 4)), [f"w{rng.randrange(60)}" for _ in range(4)]))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
+    benchmark = benchmark.withColumn("item_id", F.col("item_id").cast(kind))
+    found = tiling.find_leaks(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id int, text string"), benchmark)
+    assert found.schema["item_id"].dataType == benchmark.schema["item_id"].dataType
+    expected = {(i, j): tiles_by_brute_force(item, text)[0] for i, text in enumerate(texts) for j, item in enumerate(items)}
+    assert {(r.doc_id, int(r.item_id)): pytest.approx(r.coverage) for r in found.collect()} == {k: v for k, v in expected.items() if v >= 0.5}
+
+
 def test_short_benchmark_items_leak_only_into_documents_of_little_else(spark):
     benchmark = spark.createDataFrame([(1, "yes"), (2, "New York")], "item_id long, text string")
     rows = [(1, "We said yes to the offer."), (2, "Yes!"), (3, "yes, yes, yes"), (4, "They moved to New York last year."), (5, "In New York")]
