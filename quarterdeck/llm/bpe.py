@@ -26,7 +26,9 @@ from tokenizers import Regex, pre_tokenizers
 # The split pattern of byte-level BPE vocabularies: contractions, words, numbers, signs, spaces.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Long texts are split in stretches of about this many characters, cut where a piece must begin.
-STRETCH = 1 << 20
+STRETCH = 1 << 16
+# Characters of classes that no newer version of Unicode has changed: Latin letters, dashes, quotes.
+SETTLED = regex.compile("[\\u0000-\\u024f\\u2010-\\u2027]*+")
 PIECE_BEGINS = regex.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 LONGEST_CACHED_PIECE = 64
 CACHED_PIECES = 250_000
@@ -145,14 +147,14 @@ class BytePairCodec:
         """The pieces within which tokens merge.
 
         Unicode versions differ in which characters are letters, so the tokenizers library, whose
-        tokens these must be, splits all that is not plain ASCII.
+        tokens these must be, splits whatever holds characters that came late.
         """
         at = 0
         while at < len(text):
             cut = PIECE_BEGINS.search(text, at + STRETCH)
             end = cut.start() if cut else len(text)
             part = text[at:end]
-            yield from self.split.findall(part) if part.isascii() else (piece for piece, _ in self.split_any.pre_tokenize_str(part))
+            yield from self.split.findall(part) if SETTLED.fullmatch(part) else (piece for piece, _ in self.split_any.pre_tokenize_str(part))
             at = end
 
     def encode(self, text: str) -> list[int]:

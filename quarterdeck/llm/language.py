@@ -20,7 +20,7 @@ from quarterdeck.llm.sampling import first_by_hash, fold, hashed_sample
 
 FEATURES = 4096
 # Long texts are cut up in pieces of this many bytes.
-PIECE = 1 << 20
+PIECE = 1 << 16
 SAMPLE = 2000
 # A rare language is learned from about this many documents, or all that it has.
 SAMPLE_PER_LANGUAGE = 100
