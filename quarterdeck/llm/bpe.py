@@ -32,6 +32,7 @@ SETTLED = regex.compile("[\\u0000-\\u024f\\u2010-\\u2027]*+")
 PIECE_BEGINS = regex.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 LONGEST_CACHED_PIECE = 64
 CACHED_PIECES = 250_000
+BATCH_CHARACTERS = 1 << 22
 NO_LIMIT = 1 << 62
 
 
@@ -245,10 +246,38 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, f"doc_id {kind}, token_ids array<int>, decoded string")
 
 
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, token_ids, decoded`` for every row of ``docs(doc_id, text)``, in one pass.
+
+    The same as decoding what ``encode_documents`` gives, but each task needs one Python worker and
+    one codec instead of two. Finished rows leave a task every ``BATCH_CHARACTERS``.
+    """
+    shared = _Shared(docs.sparkSession, vocabulary)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def finished(keys: pa.Array, ids: list[np.ndarray], texts: list[str]) -> pa.RecordBatch:
+        ends = np.cumsum([0, *map(len, ids)])
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        return pa.RecordBatch.from_arrays([keys, tokens, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = shared.codec()
+        for batch in batches:
+            start, size, ids, texts = 0, 0, [], []
+            for row, text in enumerate(batch.column(1), 1):
+                ids.append(np.array(codec.encode(text.as_py() or ""), dtype=np.int32))
+                texts.append(codec.decode(ids[-1]))
+                size += len(texts[-1])
+                if size >= BATCH_CHARACTERS or row == batch.num_rows:
+                    yield finished(batch.column(0).slice(start, row - start), ids, texts)
+                    start, size, ids, texts = row, 0, [], []
+
+    return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {kind}, token_ids array<int>, decoded string")
+
+
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token counts with checksums of the ids and of the decoded text, one row per document."""
-    coded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
-    return coded.select(
+    return round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
