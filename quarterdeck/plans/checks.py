@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarterdeck import schemas as S
 from quarterdeck.functions.dates import strict_iso_date
-from quarterdeck.operators import model, quality
+from quarterdeck.operators import accounting, model, quality
 from quarterdeck.operators.cleanse import TEXT_COLUMNS
 from quarterdeck.plans.raw import RawTables, raw_tables
 from quarterdeck.plans.silver import SilverFrames, silver_frames
@@ -164,6 +164,12 @@ def prune_off_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.prune_off_calendar(raw.key_metrics, s.reports)
 
 
+def row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many raw rows reached the gold layer, and at which step the others were dropped."""
+    raw = raw_tables(spark, source_dir)
+    return accounting.row_accounting(raw.company_info, raw.fin_reports, raw.key_metrics)
+
+
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report, quote and trade rows whose company is NULL or unknown, counted per source and id.
 

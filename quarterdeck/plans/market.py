@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck import schemas as S
-from quarterdeck.operators import cleanse, hindsight, history, model, outliers, sessions, ticks
+from quarterdeck.operators import cleanse, hindsight, history, indices, model, outliers, sessions, ticks
 from quarterdeck.operators.analytics import CLEAN_MEASURES, clean_results
 from quarterdeck.plans.raw import RawTables, raw_tables
 from quarterdeck.plans.silver import silver_companies_frames, silver_frames
@@ -92,3 +92,10 @@ def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of companies whose names are nearly the same."""
     return outliers.similar_names(silver_companies_frames(raw_tables(spark, source_dir).company_info)[0])
+
+
+def sector_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A daily share-price index per sector, to tell a company's own moves from those of its sector."""
+    raw = raw_tables(spark, source_dir)
+    companies, _ = silver_companies_frames(raw.company_info)
+    return indices.sector_index(model.latest_quotes(raw.key_metrics), raw.shares_history, companies)

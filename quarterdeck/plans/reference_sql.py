@@ -763,3 +763,39 @@ _PUBLISHED = {
     "change_score": CHANGE_SCORE_SQL, "top_indicator_changes": TOP_INDICATOR_CHANGES_SQL, "market_movers": MARKET_MOVERS_SQL,
 }
 REFRESH_ANALYTICS_SQL = "\nUNION ALL\n".join(f"SELECT '{name}' AS relation, {_count(sql)} AS row_count" for name, sql in _PUBLISHED.items()) + "\n"
+
+ROW_ACCOUNTING_SQL = _q(SILVER_COMPANIES + "," + SILVER_PRICES + """,
+quote_fates AS (
+  SELECT CASE WHEN NOT EXISTS (FROM silver_prices p WHERE p.company_id IS NOT DISTINCT FROM q.company_id
+                AND year(p.fiscal_period) = year(session_date) AND quarter(p.fiscal_period) = quarter(session_date)) THEN 'off_calendar'
+              WHEN NOT EXISTS (FROM silver_companies s WHERE s.company_id = q.company_id) THEN 'unknown_company'
+              ELSE 'published' END AS fate
+  FROM daily_quotes q),
+report_fates AS (
+  SELECT CASE WHEN EXISTS (FROM silver_companies s WHERE s.company_id = r.company_id) THEN 'published' ELSE 'unknown_company' END AS fate
+  FROM silver_reports r),
+fates AS (
+  SELECT 'company_info' AS table_name, 'superseded' AS fate, (SELECT count(*) FROM company_info) - (SELECT count(*) FROM latest_company_rows) AS n_rows
+  UNION ALL SELECT 'company_info', 'quarantined', (SELECT count(*) FROM cleansed_companies) - (SELECT count(*) FROM silver_companies)
+  UNION ALL SELECT 'company_info', 'published', (SELECT count(*) FROM silver_companies)
+  UNION ALL SELECT 'fin_reports', 'quarantined', (SELECT count(*) FROM fin_reports) - (SELECT count(*) FROM silver_reports)
+  UNION ALL SELECT 'fin_reports', fate, count(*) FROM report_fates GROUP BY fate
+  UNION ALL SELECT 'key_metrics', 'quarantined', (SELECT count(*) FROM dated_quotes WHERE session_date IS NULL)
+  UNION ALL SELECT 'key_metrics', 'superseded', (SELECT count(session_date) FROM dated_quotes) - (SELECT count(*) FROM daily_quotes)
+  UNION ALL SELECT 'key_metrics', fate, count(*) FROM quote_fates GROUP BY fate)""", "SELECT * FROM fates WHERE n_rows > 0")
+
+SECTOR_INDEX_SQL = _q(SILVER_COMPANIES + "," + DAILY_QUOTES + """,
+moves AS (
+  SELECT q.company_id, s.sector, q.session_date, q.stock_price_close AS close,
+    lag(q.stock_price_close) OVER company AS previous_close, lag(q.session_date) OVER company AS previous_date
+  FROM daily_quotes q JOIN silver_companies s USING (company_id) WHERE q.stock_price_close > 0
+  WINDOW company AS (PARTITION BY q.company_id ORDER BY q.session_date)),
+share_counts AS (
+  SELECT company_id, effective_date, max(shares_mln) AS shares FROM shares_history WHERE shares_mln IS NOT NULL GROUP BY ALL),
+days AS (
+  SELECT m.sector, m.session_date, count(*) AS companies,
+    CAST(sum(h.shares * m.close) AS DOUBLE) / CAST(sum(h.shares * m.previous_close) AS DOUBLE) AS factor
+  FROM moves m ASOF JOIN share_counts h ON h.company_id = m.company_id AND h.effective_date <= m.previous_date
+  WHERE h.shares > 0 GROUP BY ALL)""", """
+SELECT sector, session_date, companies, 100 * product(factor) OVER (PARTITION BY sector ORDER BY session_date) AS level FROM days
+""")
