@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from quarterdeck.llm.sampling import fold, labelled_sample
 
 SAMPLE = 10_000
-LONGEST_SAMPLE = 20_000
 WORD = re.compile(r"[^\W\d_]+")
 TOXIC_SHARE = 0.33
 # A passage counts as toxic text if hardly any of its documents are ordinary, and if that would
@@ -74,7 +73,7 @@ def train_dictionary(samples: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, samples, d=8, steps=4, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(dict.fromkeys(samples))[-size:] or b"\n" * 8
+        return b"".join(dict.fromkeys(samples)) or b"\n" * 8
 
 
 class CompressionDistance:
@@ -154,14 +153,16 @@ class CompressionDistance:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> CompressionDistance | None:
-    """Fit on at most ``sample`` labelled texts of up to ``LONGEST_SAMPLE`` characters; None if
-    no document is labelled toxic."""
+    """Fit on at most ``sample`` labelled texts of any length; None if no document is labelled toxic.
+
+    Tasks reduce each text to its distinct words, so a long one sends no more than its vocabulary.
+    """
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [" ".join(sorted(windows(text.as_py()))) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.string())], ["label", "words"])
 
-    texts = labelled_sample(docs, labels, "toxic", sample, TOXIC_SHARE).where(F.length("text") <= LONGEST_SAMPLE)
+    texts = labelled_sample(docs, labels, "toxic", sample, TOXIC_SHARE)
     rows = sorted(texts.mapInArrow(words, "label int, words string").toArrow().to_pylist(), key=lambda r: (r["label"], r["words"]))
     toxic, ordinary = (without_near_copies([set(r["words"].split()) for r in rows if r["label"] == value]) for value in (1, 0))
     return CompressionDistance(toxic, ordinary) if toxic else None
