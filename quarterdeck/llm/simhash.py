@@ -110,7 +110,8 @@ def near_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
     # Block i meets every block j: the pair (smaller, larger) names their common group.
-    met = postings.join(lists, ["choice", "bytes"]).select("choice", "bytes", "fingerprint", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    # Either side is many times the fingerprints behind it, by which Spark would judge it small.
+    met = postings.join(lists.hint("merge"), ["choice", "bytes"]).select("choice", "bytes", "fingerprint", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     groups = met.select(F.xxhash64("choice", "bytes", F.least("own", "other"), F.greatest("own", "other")).alias("group"), (F.col("own") <= F.col("other")).alias("first"), (F.col("own") >= F.col("other")).alias("second"), "fingerprint")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
