@@ -3,8 +3,9 @@
 The distances of every vector to a set of pivots are computed once. By the triangle inequality
 the distance of a query and a candidate is at least the largest difference between their
 distances to one pivot, and a distance bounds the inner product of two vectors of known length.
-Candidates are evaluated in the order of that bound until no bound left can reach the result, so
-the rest is eliminated without a look at the vectors.
+Candidates with the same nearest pivot share one bound. They are evaluated together, in the order of
+these bounds, until no bound left can reach the result, so the rest is eliminated without a look at
+the vectors.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from quarterdeck.llm.storage import written
 PIVOTS = 24
 BLOCK = 8192
 QUERY_BLOCK = 1024
-EVALUATED_AT_ONCE = 256
+QUERIES_AT_ONCE = 128
 SCALE = 1024
+# The score of a place in the result that no candidate has taken.
+FREE = np.iinfo(np.int64).min
 BLOCKED = "size int, ids binary, vectors binary, distances binary"
 
 
@@ -63,28 +66,52 @@ def blocked(vectors: DataFrame, pivots: dict[int, np.ndarray], rows_per_block: i
     return vectors.mapInArrow(pack, BLOCKED)
 
 
-def best_of_block(queries: tuple, candidates: tuple, k: int) -> Iterator[tuple[int, int, int]]:
-    """``query_id, vec_id, score`` of the ``k`` best candidates of one block for each query."""
+def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner product of each row of ``left`` with each of ``right``, all of them integers."""
+    a, b = left.astype(np.float64), right.astype(np.float64)
+    longest = np.sqrt((a**2).sum(axis=1).max() * (b**2).sum(axis=1).max())
+    # Floating point is much faster, and exact as long as no partial sum can exceed 53 bits.
+    return (a @ b.T).astype(np.int64) if longest < 2**52 else left @ right.T
+
+
+def best_of_block(queries: tuple, candidates: tuple, k: int) -> np.ndarray:
+    """Rows ``query_id, vec_id, score`` of the ``k`` best candidates of one block for each query."""
     query_ids, query_vectors, query_distances = queries
     ids, vectors, distances = candidates
-    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
-    for query_id, query, to_pivots in zip(query_ids.tolist(), query_vectors, query_distances.T):
-        least = np.abs(distances - to_pivots[:, None]).max(axis=0) if len(distances) else np.zeros(len(ids))
+    nearest = distances.argmin(axis=0) if len(distances) else np.zeros(len(ids), np.int64)
+    groups = [np.flatnonzero(nearest == pivot) for pivot in np.unique(nearest)]
+    query_squares, squares = ((x.astype(np.float64) ** 2).sum(axis=1) for x in (query_vectors, vectors))
+    most = np.empty((len(query_ids), len(groups)))
+    for g, members in enumerate(groups):
+        low, high = distances[:, members].min(axis=1), distances[:, members].max(axis=1)
+        least = np.maximum(low[:, None] - query_distances, query_distances - high[:, None]).max(axis=0, initial=0)
         # |q - x|² = |q|² + |x|² - 2 qx; the slack is far above any rounding of the bound.
-        most = ((query.astype(np.float64) ** 2).sum() + squares - least**2) / 2
-        most += 1 + 1e-9 * squares
-        order = np.argsort(-most, kind="stable")
-        top_ids, top_scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        for at in range(0, len(order), EVALUATED_AT_ONCE):
-            if len(top_scores) == k and most[order[at]] < top_scores[-1]:
-                break
-            chosen = order[at : at + EVALUATED_AT_ONCE]
-            chosen = chosen[ids[chosen] != query_id]
-            top_ids, top_scores = np.append(top_ids, ids[chosen]), np.append(top_scores, vectors[chosen] @ query)
-            best = np.lexsort((top_ids, -top_scores))[:k]
-            top_ids, top_scores = top_ids[best], top_scores[best]
-        for vec_id, score in zip(top_ids.tolist(), top_scores.tolist()):
-            yield query_id, vec_id, score
+        both = query_squares + squares[members].max()
+        most[:, g] = (both - least**2) / 2 + 1 + 1e-9 * both
+    order = np.argsort(-most, axis=1, kind="stable")
+    top_ids, top_scores = np.zeros((len(query_ids), k), np.int64), np.full((len(query_ids), k), FREE)
+
+    def evaluate(rows: np.ndarray, members: np.ndarray) -> None:
+        scores = products(query_vectors[rows], vectors[members])
+        scores[query_ids[rows, None] == ids[members]] = FREE
+        least = top_scores[rows, -1]
+        if len(members) > k:
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        row, column = np.nonzero((scores >= least[:, None]) & (scores > FREE))
+        own = np.append(np.repeat(np.arange(len(rows)), k), row)
+        found, score = np.append(top_ids[rows], ids[members[column]]), np.append(top_scores[rows], scores[row, column])
+        best = np.lexsort((found, ~score, own))
+        best = best[np.searchsorted(own[best], np.arange(len(rows)))[:, None] + np.arange(k)]
+        top_ids[rows], top_scores[rows] = found[best], score[best]
+
+    for chosen in order.T:  # the next group of each query
+        still = most[np.arange(len(chosen)), chosen] >= top_scores[:, -1]
+        for g in np.unique(chosen[still]):
+            rows = np.flatnonzero(still & (chosen == g))
+            for at in range(0, len(rows), QUERIES_AT_ONCE):
+                evaluate(rows[at : at + QUERIES_AT_ONCE], groups[g])
+    row, place = np.nonzero(top_scores > FREE)
+    return np.stack([query_ids[row], top_ids[row, place], top_scores[row, place]], axis=1)
 
 
 def top_products(rows: DataFrame, is_query: Column, k: int = 10, pivots: int = PIVOTS) -> DataFrame:
@@ -103,7 +130,8 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 10, pivots: int = P
     candidates = blocked(vectors, chosen, BLOCK).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
     names = ["ids", "vectors", "distances"]
     sent = queries.select("size", *(F.col(n).alias(f"query_{n}") for n in names), F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part"))
-    met = candidates.join(sent, ["part", "size"]).select("size", *(f"query_{n}" for n in names), *names)
+    # Copies for all parts are many times the queries, by which Spark would judge them small.
+    met = candidates.join(sent.hint("merge"), ["part", "size"]).select("size", *(f"query_{n}" for n in names), *names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def unpacked(size: int, ids: bytes, vectors: bytes, distances: bytes) -> tuple:
@@ -113,7 +141,7 @@ def top_products(rows: DataFrame, is_query: Column, k: int = 10, pivots: int = P
         for batch in batches:
             for row in range(batch.num_rows):
                 size, *packed = (column[row].as_py() for column in batch.columns)
-                found = np.array(list(best_of_block(unpacked(size, *packed[:3]), unpacked(size, *packed[3:]), k)), dtype=np.int64).reshape(-1, 3)
+                found = best_of_block(unpacked(size, *packed[:3]), unpacked(size, *packed[3:]), k)
                 yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in found.T], ["query_id", "vec_id", "score"])
 
     best = met.mapInArrow(search, "query_id long, vec_id long, score long")
