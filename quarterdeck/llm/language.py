@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.sampling import first_by_hash, fold, hashed_sample
+from quarterdeck.llm.sampling import first_by_hash, fold
 
 FEATURES = 4096
 # Long texts are cut up in pieces of this many bytes.
@@ -160,16 +160,15 @@ def languages_of(docs: DataFrame, folds: int = 5, held_out: int = 0) -> DataFram
     return found.select("doc_id", F.coalesce(fold(folds) == held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
-def rejection_limit(docs: DataFrame, model: LanguageModel | None, sample: int = SAMPLE, lost: float = 0.005) -> float:
+def rejection_limit(docs: DataFrame, model: LanguageModel | None, lost: float = 0.005) -> float:
     """The score below which a text is in none of the languages that ``model`` knows.
 
     It lies a tenth below what all but ``lost`` of the documents with a stated language reach, so
-    hardly any of those fall below it. Measured on about ``sample`` of them; 0 without any.
+    hardly any of those fall below it. Measured on all of them; 0 without any.
     """
-    labelled = docs.where("lang is not null and doc_id is not null").where(F.col("text").rlike("\\p{L}"))
-    chosen = hashed_sample(labelled.select("doc_id").distinct(), "doc_id", sample)
-    scores = identify(labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), model)
-    return 0.9 * (scores.agg(F.percentile_approx("score", lost)).first()[0] or 0.0)
+    labelled = docs.where("lang is not null").where(F.col("text").rlike("\\p{L}"))
+    # Rounded scores have few values, so an exact percentile of any number of rows stays small.
+    return 0.9 * (identify(labelled, model).agg(F.percentile(F.round("score", 4), lost)).first()[0] or 0.0)
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None, least: float = 0.0) -> DataFrame:

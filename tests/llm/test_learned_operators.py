@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,17 @@ def test_unknown_languages_are_rejected(spark, data_dir):
     assert language.with_language(silent, None).count() == docs.count()
 
 
+def test_rejection_limit_follows_all_stated_documents(spark):
+    rng = random.Random(6)
+    words = {"en": ["the", "weather", "was", "good"], "fi": ["sää", "oli", "hyvä", "tänään"]}
+    rows = [(i, " ".join(rng.choices(words["en"] + words["fi"], k=5)), "en" if i % 2 else "fi") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = [(i, " ".join(rng.choices(words[x], k=5)), x) for i, x in enumerate(["en", "fi"] * 50)]
+    model = language.fit_languages(spark.createDataFrame(learned, docs.schema))
+    scores = [round(model.predict(text)[1], 4) for _, text, _ in rows]
+    assert language.rejection_limit(docs, model, lost=0.05) == pytest.approx(0.9 * np.percentile(scores, 5), abs=1e-5)
+
+
 def test_long_texts_are_counted_in_pieces(monkeypatch):
     text = "".join(random.Random(2).choices("abc é,", k=5000))
     whole = language.features(text)
