@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.llm import bpe, language, secrets, simhash, tiling
-from quarterdeck.llm.storage import read_table, ship_code, written
+from quarterdeck.llm.storage import prepare_texts, read_table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -22,31 +22,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
     If it names none, only documents without any letter go.
     """
-    ship_code(spark)
+    prepare_texts(spark)
     model = language.fit_languages(docs)
     return language.with_language(docs, model, language.rejection_limit(docs, model))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: 4-word shingles, up to 4 differing bits."""
-    ship_code(spark)
+    prepare_texts(spark)
     return simhash.without_near_duplicates(docs, words_per_shingle=4, max_bits=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
+    prepare_texts(spark)
     return tiling.without_leaks(docs, read_table(spark, source_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace credentials and keys in the texts; every document stays."""
-    ship_code(spark)
+    prepare_texts(spark)
     return secrets.without_secrets(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Encode the texts, and decode them again as proof: ``doc_id, token_ids, n_tokens, exact``."""
-    ship_code(spark)
+    prepare_texts(spark)
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return bpe.encode_with_proof(docs, vocabulary)
 

@@ -293,9 +293,11 @@ def encode_with_proof(docs: DataFrame, vocabulary: str) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.codec()
         for batch in batches:
-            texts = [text.as_py() or "" for text in batch.column(1)]
-            ids = [np.array(codec.encode(text), dtype=np.int32) for text in texts]
-            exact = [codec.decode(own) == text for own, text in zip(ids, texts)]
+            ids, exact = [], []
+            for text in batch.column(1):
+                text = text.as_py() or ""
+                ids.append(np.array(codec.encode(text), dtype=np.int32))
+                exact.append(codec.decode(ids[-1]) == text)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()), pa.array(exact, pa.bool_())], ["doc_id", "token_ids", "n_tokens", "exact"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

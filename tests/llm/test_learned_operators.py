@@ -4,12 +4,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarterdeck.llm import language, quality, tiling, toxicity
-from quarterdeck.llm.storage import read_table
+from quarterdeck.llm.storage import prepare_texts, read_table
 
 
 @pytest.fixture(scope="module")
@@ -180,3 +181,15 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
         assert docs.columns == columns, name
     assert 0.7 * count < docs.count() < count
     assert corpus_pipeline.encode_texts(spark, docs, source).where("not exact").isEmpty()
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    prepare_texts(spark)
+    docs = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    found = [row.size for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 5_000_000
