@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def smallest_neighbour(edges: DataFrame) -> DataFrame:
         low = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        return edges.join(low, "a")
+        return edges.join(low.hint("merge"), "a")  # broadcast, it would take many times its files' size
 
     def checksum(edges: DataFrame) -> tuple:
         return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -156,10 +156,11 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits:
     marked = written(fingerprints(docs, words_per_shingle), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     near = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    component = distinct.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
+    # Files of numbers take several times their size in memory, so Spark would judge each side small.
+    component = distinct.join(near.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
     smallest = component.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    ids = component.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(ids, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    ids = component.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return marked.join(ids.hint("merge"), "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def parted(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -186,6 +187,6 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bit
     of_id = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
     doubtful = written(of_id.where("not stays or rows > 1"), "doubtful")
     moved, clear = parted(docs, doubtful)
-    out = clear.union(moved.join(doubtful, "doc_id", "left_anti").select(*docs.columns))
+    out = clear.union(moved.join(doubtful.hint("merge"), "doc_id", "left_anti").select(*docs.columns))
     repeated = doubtful.where("stays").select("doc_id")
-    return out if repeated.isEmpty() else out.union(moved.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    return out if repeated.isEmpty() else out.union(moved.join(repeated.hint("merge"), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
