@@ -8,14 +8,15 @@ work per batch is bounded by the days it closes. Bars are never revised: if file
 order, an on-time trade whose day has closed joins the late ones, with the reason beside it.
 
 A backlog, such as a finished table, may have its files in any order. There every day stays open
-until ``flush``, so that no on-time trade misses its bar.
+until ``flush``, so that no on-time trade misses its bar. As ``flush`` reads all of its trades together,
+they are stored as they come, in one pass over each batch, and not by day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +24,7 @@ from quarterdeck import schemas as S
 from quarterdeck.functions.dates import close_time, utc_date
 from quarterdeck.operators import ticks
 from quarterdeck.session import checkpoint_root
-from quarterdeck.streaming.feeds import committed_batches, read_batches, read_feed, run_to_end, stream_path, write_batch
+from quarterdeck.streaming.feeds import batch_output, committed_batches, read_batches, read_feed, run_to_end, stream_path, write_batch
 from quarterdeck.sources.storage import FileSystem
 
 BAR_SCHEMA = T.StructType([
@@ -69,6 +70,9 @@ class ClosedDaysSink:
         return clocks.agg(F.max("clock")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.backlog:
+            self._store_backlog(batch, batch_id)
+            return
         # The batch is read by three writes and one aggregate: keep it for their duration.
         batch.persist()
         try:
@@ -76,28 +80,47 @@ class ClosedDaysSink:
         finally:
             batch.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        before = self._previous_clock(batch_id)
-        rows = batch.withColumn("session_date", utc_date("traded_at"))
+    def _judged(self, batch: DataFrame, closed_until: dt.datetime | None) -> DataFrame:
+        """``batch`` with each trade's session date and, if it misses its bar, the ``reason``."""
         close_at = close_time("session_date", self.close_hour)
         on_time = F.col("received_at") < close_at
-        closed = F.lit(False) if before is None or self.backlog else close_at <= F.lit(before)
+        closed = F.lit(False) if closed_until is None else close_at <= F.lit(closed_until)
         reason = F.when(on_time & closed, "day already closed").when(~on_time, "received late").when(on_time.isNull(), "no time")
-        rows = rows.withColumn("reason", reason)
+        return batch.withColumn("session_date", utc_date("traded_at")).withColumn("reason", reason)
+
+    def _store_backlog(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch of a backlog for ``flush``, and its late trades in the side table as well."""
+        folder = f"{self.out}/_backlog"
+        replayed = batch_output(self.spark, folder, batch_id) is not None
+        seen, newest = Observation(), F.max("received_at").alias("newest")
+        stored = write_batch(self._judged(batch, None).observe(seen, newest), folder, batch_id, ["reason"])
+        trades = self.spark.read.schema(LATE_SCHEMA).parquet(stored)
+        write_batch(trades.where("reason is not null"), f"{self.out}/late", batch_id)
+        # A batch that an earlier attempt stored is not read again, so nothing is seen in it.
+        latest = trades.agg(newest).first()[0] if replayed else seen.get["newest"]
+        self._advance_clock(batch_id, self._previous_clock(batch_id), latest)
+
+    def _advance_clock(self, batch_id: int, before: dt.datetime | None, newest: dt.datetime | None) -> dt.datetime | None:
+        """Store and return the feed's clock after a batch whose latest arrival is ``newest``."""
+        clock = max([c for c in (before, newest) if c is not None], default=None)
+        write_batch(self.spark.createDataFrame([(clock,)], CLOCK_SCHEMA), f"{self.out}/_clock", batch_id)
+        return clock
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._previous_clock(batch_id)
+        rows = self._judged(batch, before)
         write_batch(rows.where("reason is not null"), f"{self.out}/late", batch_id)
         pending = rows.where("reason is null").drop("reason")
         pending = pending.repartition("session_date", F.pmod(F.xxhash64("tick_id"), F.lit(FILES_PER_DAY)))
         write_batch(pending, f"{self.out}/_pending", batch_id, ["session_date"])
-        newest = rows.agg(F.max("received_at")).first()[0]
-        clock = max([c for c in (before, newest) if c is not None], default=None)
-        write_batch(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), f"{self.out}/_clock", batch_id)
-        if clock is None or self.backlog:
-            return
-        self._close_days(batch_id, before, clock)
+        clock = self._advance_clock(batch_id, before, rows.agg(F.max("received_at")).first()[0])
+        if clock is not None:
+            self._close_days(batch_id, before, clock)
 
     def _pending(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.out}/_pending", PENDING_SCHEMA)
+        """The on-time trades so far, also those of a backlog that came before a live feed."""
+        backlog = read_batches(self.spark, f"{self.out}/_backlog", LATE_SCHEMA).where("reason is null").drop("reason")
+        return read_batches(self.spark, f"{self.out}/_pending", PENDING_SCHEMA).unionByName(backlog)
 
     def _close_days(self, batch_id: int, before: dt.datetime | None, clock: dt.datetime) -> None:
         """Emit the results of days whose close falls in (previous clock, clock]."""

@@ -1,8 +1,11 @@
 """Streaming jobs: results do not depend on batch boundaries and survive a restart."""
 
+import datetime as dt
 import os
 import uuid
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -85,6 +88,64 @@ def test_daily_bars_of_a_backlog_do_not_depend_on_the_order_of_its_files(spark,
     assert spark_rows(found) == spark_rows(expected.select(*found.columns))
 
 
+def odd_trades(spark, *rows):
+    """Made-up trades: (tick_id, company_id, minute traded on 1 October, price, hours until received)."""
+    midnight = dt.datetime(2025, 10, 1)
+    traded = lambda minute: None if minute is None else midnight + dt.timedelta(minutes=minute)
+    received = lambda minute, hours: None if hours is None else midnight + dt.timedelta(minutes=minute or 0, hours=hours)
+    values = [(t, c, traded(m), None if p is None else Decimal(p), 10, None, received(m, h)) for t, c, m, p, h in rows]
+    return spark.createDataFrame(values, S.QUOTE_TICKS)
+
+
+def odd_batches(spark):
+    """Copies of one trade in two batches, NULLs in each field, a late trade that comes twice, and an empty batch."""
+    first = odd_trades(spark, (1, 7, 600, None, 0), (2, 7, 601, 5, 0), (3, None, 602, 6, 0), (4, 7, 700, 0, 1), (5, 7, 600, 9, 30), (5, 7, 600, 9, 30))
+    second = odd_trades(spark, (1, 7, 600, 4, 1), (6, 7, None, 8, 0), (7, 7, 603, 8, None), (8, 8, 1439, 3, 2), (8, 8, 1439, 3, 2))
+    return [first, odd_trades(spark), second]
+
+
+def test_odd_trades_of_a_backlog_reach_their_bar_or_the_late_table(spark, tmp_path):
+    sink = bars.DailyBarsSink(spark, str(tmp_path / "out"), backlog=True)
+    for i, batch in enumerate(odd_batches(spark)):
+        sink(batch, i)
+    sink.flush()
+    day = dt.date(2025, 10, 1)
+    found = {(r.company_id, r.session_date, r.open, r.close, r.volume, r.trades) for r in sink.bars().collect()}
+    assert found == {(7, day, 4, 5, 20, 2), (None, day, 6, 6, 10, 1), (8, day, 3, 3, 10, 1)}
+    late = sorted((r.tick_id, r.reason) for r in sink.late().collect())
+    assert late == [(5, "received late"), (5, "received late"), (6, "no time"), (7, "no time")]
+
+
+def test_a_backlog_is_stored_in_one_pass_over_each_batch(spark, data_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def write(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return feeds.write_batch(df, *args)
+
+    monkeypatch.setattr(bars, "write_batch", write)
+    bars.DailyBarsSink(spark, str(tmp_path / "out"), backlog=True)(raw_tables(spark, os.path.join(data_dir, "sf0.001")).quote_ticks, 0)
+    assert sum("quote_ticks.parquet" in plan for plan in plans) == 1
+    assert not any("InMemoryTableScan" in plan or "Exchange" in plan for plan in plans)
+
+
+def test_a_backlog_batch_cut_off_after_its_trades_were_stored_is_completed(spark, tmp_path, monkeypatch):
+    batch = odd_batches(spark)[0]
+    sink = bars.DailyBarsSink(spark, str(tmp_path / "out"), backlog=True)
+
+    def cut_off(df, base, *args):
+        if base.endswith("/late"):
+            raise OSError("cut off")
+        return feeds.write_batch(df, base, *args)
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(bars, "write_batch", cut_off)
+        sink(batch, 0)
+    sink(batch, 0)
+    assert sink.late().count() == 2
+    assert sink._previous_clock(1) == batch.agg(F.max("received_at")).first()[0]
+
+
 def test_quote_upserts_stream_restart_equals_batch(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "odd")
     raw = raw_tables(spark, source).key_metrics
