stream_trading_pauses: store only trades between which a pause can lie

Symptom: The job stored every trade of a finished table and read all of them again to find the pauses.
Evidence: Of 4.04 million trades, 4.01 million were written out and read back, though only the first and last of each company's half hour can border a pause. Writing them took 9 of the 12 s of task time.
Fix: While a backlog is read, its on-time trades are reduced to those two per half hour. Late trades are stored whole, as before, in the same pass. The search for pauses itself is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 432 -> 305 s, shuffle 1.88 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 0.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 1797 -> 647 s, shuffle 11.44 -> 2.12 GB, spill 0.13 -> 0.00 GB, read 22.46 -> 5.21 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 738 MB; with hot keys, at 1 GB of input CPU 540 -> 251 s, shuffle 1.84 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 0.87 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarterdeck.functions.dates import close_time, utc_date
 
 TRADE_FIELDS = ["company_id", "traded_at", "price", "volume", "venue"]
+PAUSE_MINUTES = 30
 
 
 def first_known(col: str, order: str = "received_at"):
@@ -79,15 +80,19 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
     return bars_from_trades(unique_trades(ticks))
 
 
-def trading_pauses(ticks: DataFrame, minutes: int = 30) -> DataFrame:
+def time_slot(minutes: int = PAUSE_MINUTES) -> Column:
+    """Number of the time slot of ``minutes`` that ``traded_at`` falls into."""
+    return F.floor(F.unix_micros("traded_at") / F.lit(minutes * 60_000_000))
+
+
+def trading_pauses(ticks: DataFrame, minutes: int = PAUSE_MINUTES) -> DataFrame:
     """``company_id, session_date, pause_start, pause_end``: successive trades of one company and UTC
     day that are more than ``minutes`` apart, whatever their prices.
 
     No such pause fits between two trades of one time slot of that length, so each slot is reduced to
     its first and last trade before any are put in order. Repeated rows of a trade change nothing.
     """
-    slot = F.floor(F.unix_micros("traded_at") / F.lit(minutes * 60_000_000))
-    slots = ticks.where(F.col("traded_at").isNotNull()).groupBy("company_id", utc_date("traded_at").alias("session_date"), slot.alias("_slot")).agg(
+    slots = ticks.where(F.col("traded_at").isNotNull()).groupBy("company_id", utc_date("traded_at").alias("session_date"), time_slot(minutes).alias("_slot")).agg(
         F.min("traded_at").alias("pause_end"), F.max("traded_at").alias("_last")
     )
     day = Window.partitionBy("company_id", "session_date").orderBy("_slot")

@@ -16,6 +16,7 @@ from quarterdeck.plans import upserts
 from quarterdeck.plans.raw import raw_tables
 from quarterdeck.streaming import bars, feeds
 from quarterdeck.streaming.bars import run_daily_bars
+from quarterdeck.streaming.pauses import TradingPausesSink
 from quarterdeck.streaming.upserts import run_quote_stream, run_report_stream
 from tests.compare import spark_rows
 
@@ -89,8 +90,8 @@ def test_daily_bars_of_a_backlog_do_not_depend_on_the_order_of_its_files(spark,
 
 
 def odd_trades(spark, *rows):
-    """Made-up trades: (tick_id, company_id, minute traded on 1 October, price, hours until received)."""
-    midnight = dt.datetime(2025, 10, 1)
+    """Trades made up for the test: (tick_id, company_id, minute traded on 1 October, price, hours until received)."""
+    midnight = dt.datetime(2025, 10, 1, tzinfo=dt.UTC)
     traded = lambda minute: None if minute is None else midnight + dt.timedelta(minutes=minute)
     received = lambda minute, hours: None if hours is None else midnight + dt.timedelta(minutes=minute or 0, hours=hours)
     values = [(t, c, traded(m), None if p is None else Decimal(p), 10, None, received(m, h)) for t, c, m, p, h in rows]
@@ -98,10 +99,10 @@ def odd_trades(spark, *rows):
 
 
 def odd_batches(spark):
-    """Copies of one trade in two batches, NULLs in each field, a late trade that comes twice, and an empty batch."""
+    """Copies of one trade in two batches, NULLs in each field, a late trade that comes twice, and empty batches."""
     first = odd_trades(spark, (1, 7, 600, None, 0), (2, 7, 601, 5, 0), (3, None, 602, 6, 0), (4, 7, 700, 0, 1), (5, 7, 600, 9, 30), (5, 7, 600, 9, 30))
     second = odd_trades(spark, (1, 7, 600, 4, 1), (6, 7, None, 8, 0), (7, 7, 603, 8, None), (8, 8, 1439, 3, 2), (8, 8, 1439, 3, 2))
-    return [first, odd_trades(spark), second]
+    return [first, odd_trades(spark), first.where("1 = 0"), second]
 
 
 def test_odd_trades_of_a_backlog_reach_their_bar_or_the_late_table(spark, tmp_path):
@@ -116,6 +117,33 @@ def test_odd_trades_of_a_backlog_reach_their_bar_or_the_late_table(spark, tmp_pa
     assert late == [(5, "received late"), (5, "received late"), (6, "no time"), (7, "no time")]
 
 
+def test_pauses_of_a_backlog_need_only_the_ends_of_each_half_hour(spark, tmp_path):
+    # Trades at 10:00 to 10:04, 10:29, 11:00 (31 minutes later) and 11:30 (30 minutes later), the first one again in a later batch.
+    batches = [[(i, 7, 600 + i, 5, 0) for i in range(5)], [(5, 7, 629, None, 0), (6, 7, 660, 0, 0), (7, 7, 690, 5, 0), (0, 7, 600, 5, 1)]]
+    sink = TradingPausesSink(spark, str(tmp_path / "out"), backlog=True)
+    for i, rows in enumerate(batches):
+        sink(odd_trades(spark, *rows), i)
+    assert sink._pending().count() == 2 + 4
+    sink.flush()
+    found = [(r.company_id, r.pause_start.astimezone(dt.UTC), r.pause_end.astimezone(dt.UTC)) for r in sink.results().collect()]
+    assert found == [(7, dt.datetime(2025, 10, 1, 10, 29, tzinfo=dt.UTC), dt.datetime(2025, 10, 1, 11, tzinfo=dt.UTC))]
+
+
+def test_odd_trades_of_a_backlog_give_the_same_pauses_and_late_trades_as_a_batch(spark, tmp_path):
+    sink = TradingPausesSink(spark, str(tmp_path / "out"), backlog=True)
+    whole = odd_trades(spark)
+    for i, batch in enumerate(odd_batches(spark)):
+        sink(batch, i)
+        whole = whole.union(batch)
+    sink.flush()
+    on_time = ticks.on_time(whole.withColumn("session_date", F.to_date("traded_at")))
+    assert spark_rows(sink.results()) == spark_rows(ticks.trading_pauses(on_time))
+    assert sink.results().count() > 0
+    late = whole.where("tick_id in (5, 6, 7)")
+    assert spark_rows(sink.late().select(*late.columns)) == spark_rows(late)
+    assert sink._previous_clock(9) == whole.agg(F.max("received_at")).first()[0]
+
+
 def test_a_backlog_is_stored_in_one_pass_over_each_batch(spark, data_dir, tmp_path, monkeypatch):
     plans = []
 
